@@ -34,9 +34,8 @@ def element_name(xml: Column) -> Column:
 
 def first_attribute(xml: Column) -> Column:
     """Value of the record's first attribute, whatever its name; NULL when it has none."""
-    double_quoted = F.regexp_extract(xml, _FIRST_ATTRIBUTE, 1)
-    single_quoted = F.regexp_extract(xml, _FIRST_ATTRIBUTE, 2)
-    value = F.when(xml.rlike(_FIRST_ATTRIBUTE + '"'), double_quoted).otherwise(single_quoted)
+    # Only one of the two quote groups takes part in a match; the other extracts as ''.
+    value = F.concat(F.regexp_extract(xml, _FIRST_ATTRIBUTE, 1), F.regexp_extract(xml, _FIRST_ATTRIBUTE, 2))
     return F.when(xml.rlike(_FIRST_ATTRIBUTE), xml_unescape(value))
 
 

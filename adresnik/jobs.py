@@ -12,8 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adresnik.operators import changes as C
+from adresnik.operators import flats as FL
+from adresnik.operators import lookup as L
 from adresnik.operators import normalize as N
+from adresnik.operators import profiles as P
 from adresnik.operators import quality as Q
+from adresnik.plans import address_sync as S
+from adresnik.plans import flat_sync as FS
+from adresnik.plans.store import Store, with_roles
+from adresnik.schemas import SNAPSHOT_TABLES
+from adresnik.session import new_run_folder
+from adresnik.sources import landing as LD
+from adresnik.sources import xml_records as X
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -104,5 +115,385 @@ def duplicate_address_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.duplicate_address_keys(N.coerce_address_lines(_lines(spark, tables_dir)))
 
 
-__all__ = [name for name, value in list(globals().items()) if callable(value) and not name.startswith("_")]
-_ = F
+
+
+# --- XML records and flat counts ----------------------------------------------------------------
+
+
+def _records(spark, tables_dir):
+    return table(spark, tables_dir, "xml_records")
+
+
+def _links(spark, tables_dir):
+    return X.scan_address_xml(_records(spark, tables_dir))
+
+
+def _buildings(spark, tables_dir):
+    return X.scan_building_xml(_records(spark, tables_dir))
+
+
+def scan_address_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address point records as (adresa_kod, objekt_kod) links."""
+    return _links(spark, tables_dir)
+
+
+def scan_building_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Building records that state a flat count."""
+    return _buildings(spark, tables_dir)
+
+
+def xml_record_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Element name, raw id and code of every XML record."""
+    return X.xml_record_ids(_records(spark, tables_dir))
+
+
+def count_parsed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and counted buildings per XML file."""
+    return X.count_parsed_records(_records(spark, tables_dir))
+
+
+def join_address_building(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each address point link with the flat count of its building."""
+    return FL.join_address_building(_links(spark, tables_dir), _buildings(spark, tables_dir))
+
+
+def _flats(spark, tables_dir):
+    """The flat-count table after merging all XML records (computed, not written)."""
+    return FS.merged_flat_counts(_records(spark, tables_dir), table(spark, tables_dir, "flat_counts"))
+
+
+def upsert_flat_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged flat-count table with each row's change, written as a new version and read back."""
+    records = _records(spark, tables_dir)
+    merged = FL.upsert_flat_counts(table(spark, tables_dir, "flat_counts"), FS.incoming_from_records(records))
+    path = f"{new_run_folder(spark, 'upsert-flat-counts')}/flat_counts"
+    merged.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(merged.schema).parquet(path)
+
+
+def sync_flat_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load all XML records into the flat-count table as a new version; returns that version."""
+    store = FS.flat_store(spark, new_run_folder(spark, "flat-counts"))
+    result, _ = FS.run_flat_sync(
+        store, _records(spark, tables_dir), table(spark, tables_dir, "flat_counts"), label="xml_records"
+    )
+    return result
+
+
+def flats_per_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buildings and flats per municipality, each building counted once."""
+    return FL.flats_per_municipality(X.xml_record_ids(_records(spark, tables_dir)), _buildings(spark, tables_dir))
+
+
+def building_address_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses per building, its flat count and flats per address."""
+    return FL.building_address_counts(_links(spark, tables_dir), _buildings(spark, tables_dir))
+
+
+def addresses_without_building(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address points naming no building, or one no record describes."""
+    records = _records(spark, tables_dir)
+    return FL.addresses_without_building(X.scan_address_xml(records), X.xml_record_ids(records))
+
+
+def duplicate_address_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address points recorded more than once, with the winning building."""
+    return FL.duplicate_address_points(_links(spark, tables_dir))
+
+
+def approx_flat_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of flats per building, per municipality."""
+    return FL.approx_flat_quantiles(_buildings(spark, tables_dir))
+
+
+# --- landing folder and versions ----------------------------------------------------------------
+
+
+def _listing(spark, tables_dir):
+    return table(spark, tables_dir, "archive_members")
+
+
+def _log(spark, tables_dir):
+    return table(spark, tables_dir, "publish_log")
+
+
+def select_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publisher archives in the landing folder with kind, version and municipality."""
+    return LD.select_deliveries(_listing(spark, tables_dir))
+
+
+def pending_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address archives whose version is not the live one."""
+    return LD.pending_deliveries(_listing(spark, tables_dir), _log(spark, tables_dir))
+
+
+def count_delivery_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CSV files per address archive, flagging empty deliveries."""
+    return LD.count_delivery_files(_listing(spark, tables_dir))
+
+
+def current_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live and previous versions of the publish log."""
+    return LD.current_version(_log(spark, tables_dir))
+
+
+def target_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default version for each arrival date in the landing folder."""
+    return LD.target_versions(_listing(spark, tables_dir))
+
+
+def delivery_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive names for each delivery and municipality."""
+    return LD.delivery_names(N.coerce_address_lines(_lines(spark, tables_dir)))
+
+
+# --- the address sync ---------------------------------------------------------------------------
+
+
+def _plan(spark, tables_dir) -> S.SyncOutcome:
+    return S.plan_address_sync(_lines(spark, tables_dir), _listing(spark, tables_dir), _log(spark, tables_dir))
+
+
+def drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row-count drift of each compared delivery against the snapshot live at that moment."""
+    return S.drift_frame(spark, _plan(spark, tables_dir))
+
+
+def drift_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per compared delivery: rejected or not, tables off limit, worst table."""
+    return Q.drift_verdict(drift_report(spark, tables_dir))
+
+
+def _run_sync(spark, tables_dir) -> tuple[Store, S.SyncOutcome]:
+    store = Store(spark, new_run_folder(spark, "address-sync"), SNAPSHOT_TABLES)
+    outcome = S.run_address_sync(store, _lines(spark, tables_dir), _listing(spark, tables_dir), _log(spark, tables_dir))
+    return store, outcome
+
+
+def sync_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the monthly address sync over every delivery; one row per version visited."""
+    _, outcome = _run_sync(spark, tables_dir)
+    return S.steps_frame(spark, outcome)
+
+
+def publish_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The publish log after the address sync, with live, previous and retired roles."""
+    store, _ = _run_sync(spark, tables_dir)
+    return with_roles(store.read_log())
+
+
+def stage_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage every delivery as a generation and report the row counts read back from it."""
+    store = Store(spark, new_run_folder(spark, "stage"), SNAPSHOT_TABLES)
+    lines = _lines(spark, tables_dir)
+    rows = []
+    for delivery in _deliveries(lines):
+        generation = S.stage_snapshot(store, lines, delivery)
+        rows.extend((delivery, t, store.count_table(generation, t)) for t in SNAPSHOT_TABLES)
+    return spark.createDataFrame(rows, "delivery string, table_name string, n_rows bigint")
+
+
+def _deliveries(lines: DataFrame) -> list[str]:
+    """Delivery versions present in the lines: one per month, a short list."""
+    return sorted(r["delivery"] for r in lines.select("delivery").distinct().collect())
+
+
+def stamp_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The version table row of each loaded delivery."""
+    return _lines(spark, tables_dir).select(F.col("delivery").alias("version")).distinct().select(
+        "version", F.current_timestamp().alias("importedAt")
+    )
+
+
+def publish_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage and publish, without a gate, every delivery newer than the live version."""
+    store = Store(spark, new_run_folder(spark, "publish"), SNAPSHOT_TABLES)
+    store.seed(_log(spark, tables_dir))
+    lines = _lines(spark, tables_dir)
+    live = store.live()
+    for delivery in _deliveries(lines):
+        if live is None or delivery > live["version"]:
+            store.append_log(delivery, S.stage_snapshot(store, lines, delivery))
+    store.retire()
+    return with_roles(store.read_log())
+
+
+def _live_after(spark, tables_dir) -> str | None:
+    return _plan(spark, tables_dir).live_after
+
+
+def _live_adresa(spark, tables_dir) -> DataFrame:
+    live = _live_after(spark, tables_dir)
+    return _published(spark, tables_dir).filter(F.col("delivery") == F.lit(live)).drop("delivery")
+
+
+def cluster_for_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live address table as the sync writes it, clustered for lookups, read back."""
+    store, _ = _run_sync(spark, tables_dir)
+    return store.read_live("adresa")
+
+
+# --- lookups ------------------------------------------------------------------------------------
+
+
+def _requests(spark, tables_dir):
+    return table(spark, tables_dir, "lookup_requests")
+
+
+def list_municipality_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every live address with its flat count and position in its municipality."""
+    return L.list_municipality_addresses(_live_adresa(spark, tables_dir), _flats(spark, tables_dir))
+
+
+def search_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers to every lookup request by exact street name."""
+    return L.search_addresses(_requests(spark, tables_dir), _live_adresa(spark, tables_dir), _flats(spark, tables_dir))
+
+
+def normalized_street_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers comparing street names without case, accents, Unicode form or trailing spaces."""
+    return L.normalized_street_search(
+        _requests(spark, tables_dir), _live_adresa(spark, tables_dir), _flats(spark, tables_dir)
+    )
+
+
+def fuzzy_street_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers tolerating one typing error in the street name."""
+    return L.fuzzy_street_search(_requests(spark, tables_dir), _live_adresa(spark, tables_dir), _flats(spark, tables_dir))
+
+
+def request_hit_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request: pairs asked and hits of the exact, normalised and tolerant searches."""
+    requests = _requests(spark, tables_dir)
+    adresa = _live_adresa(spark, tables_dir)
+    flats = _flats(spark, tables_dir)
+    return L.request_hit_rates(
+        requests,
+        L.search_addresses(requests, adresa, flats),
+        L.normalized_street_search(requests, adresa, flats),
+        L.fuzzy_street_search(requests, adresa, flats),
+    )
+
+
+def orphan_flat_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flat-count rows whose address is not in the live register after the syncs."""
+    records = _records(spark, tables_dir)
+    incoming = FS.incoming_from_records(records).select("adresa_kod", F.lit(True).alias("from_xml"))
+    flats = _flats(spark, tables_dir).join(incoming, "adresa_kod", "left")
+    live = _live_adresa(spark, tables_dir).select(F.col("adresa_kod").cast("long").alias("adresa_kod"))
+    orphans = flats.join(live, "adresa_kod", "left_anti")
+    return orphans.select("adresa_kod", "pocet_bytu", F.coalesce("from_xml", F.lit(False)).alias("from_xml"))
+
+
+# --- reports over the published tables ----------------------------------------------------------
+
+
+def municipality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One overview row per municipality and delivery."""
+    addresses = _addresses(spark, tables_dir)
+    published = N.normalize_addresses(addresses)
+    return P.municipality_summary(
+        N.derive_municipalities(addresses),
+        published,
+        N.derive_neighbourhoods(addresses),
+        N.derive_streets(published),
+    )
+
+
+def street_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streets of the live snapshot with address counts and house number ranges."""
+    return P.street_directory(_live_adresa(spark, tables_dir))
+
+
+def street_code_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Street codes spread over several street rows, and rows absorbing several codes."""
+    return P.street_code_conflicts(_published(spark, tables_dir))
+
+
+def neighbourhood_district_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbourhoods spanning several districts or municipalities."""
+    return P.neighbourhood_district_conflicts(_addresses(spark, tables_dir))
+
+
+def postcode_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses whose postcode differs from their neighbourhood's usual one."""
+    return P.postcode_outliers(_published(spark, tables_dir))
+
+
+def postcode_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses, municipalities and neighbourhoods per postcode and delivery."""
+    return P.postcode_summary(_published(spark, tables_dir))
+
+
+def municipality_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bounding box and mean position of each municipality's located addresses."""
+    return P.municipality_extent(_published(spark, tables_dir))
+
+
+def future_dated_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses valid only from after their delivery's date."""
+    return P.future_dated_addresses(_published(spark, tables_dir))
+
+
+def approx_distinct_streets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct street names per municipality and delivery."""
+    return P.approx_distinct_streets(_published(spark, tables_dir))
+
+
+def sample_addresses_for_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five random live addresses per municipality (all of them where there are fewer)."""
+    return P.sample_addresses(_live_adresa(spark, tables_dir))
+
+
+# --- change data --------------------------------------------------------------------------------
+
+
+def _initial_live(spark, tables_dir) -> str | None:
+    row = _log(spark, tables_dir).select(F.max_by("version", "seq").alias("v")).first()
+    return row["v"] if row else None
+
+
+def address_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Added, removed and changed addresses between the live snapshot and the newest delivery."""
+    published = _published(spark, tables_dir)
+    live = _initial_live(spark, tables_dir)
+    newest = _lines(spark, tables_dir).select(F.max("delivery").alias("d")).first()["d"]
+    old = published.filter(F.col("delivery") == F.lit(live)).drop("delivery")
+    new = published.filter(F.col("delivery") == F.lit(newest)).drop("delivery")
+    return C.address_changes(old, new)
+
+
+def address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validity runs of every address across the published snapshots."""
+    lines = _lines(spark, tables_dir)
+    plan = _plan(spark, tables_dir)
+    live = _initial_live(spark, tables_dir)
+    present = set(_deliveries(lines))
+    versions = ([live] if live in present else []) + [s[1] for s in plan.steps if s[3] == S.PUBLISHED]
+    published = _published(spark, tables_dir)
+    states = None
+    for i, v in enumerate(versions):
+        part = published.filter(F.col("delivery") == F.lit(v)).select(
+            F.lit(i).alias("_i"), F.col("delivery").alias("version"), *[c for c in published.columns if c != "delivery"]
+        )
+        states = part if states is None else states.unionByName(part)
+    if states is None:
+        states = published.select(
+            F.lit(0).alias("_i"), F.col("delivery").alias("version"), *[c for c in published.columns if c != "delivery"]
+        ).filter(F.lit(False))
+    return C.address_history(states, versions)
+
+
+def street_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Street rows appearing or disappearing between consecutive deliveries."""
+    lines = _lines(spark, tables_dir)
+    streets = N.derive_streets(N.normalize_addresses(N.dedup_addresses(N.coerce_address_lines(lines))))
+    return C.street_changes(streets, Q.previous_deliveries(lines))
+
+
+def missing_municipality_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Municipalities of the live delivery with no line in a newer delivery."""
+    lines = _lines(spark, tables_dir)
+    live = _initial_live(spark, tables_dir)
+    newer = [d for d in _deliveries(lines) if live is None or d > live]
+    return C.missing_municipality_files(N.coerce_address_lines(lines), live, newer)
