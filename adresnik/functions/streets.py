@@ -13,15 +13,17 @@ comparing all pairs; ``levenshtein(a, b, 1)`` then confirms it.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 
 def normal_form(name: str | None) -> str | None:
+    """Decompose, drop combining marks, lower-case fully, strip trailing white space."""
+    import unicodedata
+
     if name is None:
         return None
     decomposed = unicodedata.normalize("NFD", name)
@@ -29,14 +31,23 @@ def normal_form(name: str | None) -> str | None:
     return unmarked.lower().rstrip()
 
 
-@pandas_udf("string")
-def _street_key(names: pd.Series) -> pd.Series:
-    return names.map(normal_form, na_action="ignore")
+def _key_udf():
+    # Defined inside a function so the UDF ships by value: workers need not import this package.
+    def keys(names: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def one(name):
+            decomposed = unicodedata.normalize("NFD", name)
+            return "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M")).lower().rstrip()
+
+        return names.map(one, na_action="ignore")
+
+    return pandas_udf(keys, StringType())
 
 
 def street_key(name: Column) -> Column:
     """Case-, accent-, Unicode-form- and trailing-space-insensitive key of a street name."""
-    return _street_key(name)
+    return _key_udf()(name)
 
 
 def deletion_variants(text: Column) -> Column:

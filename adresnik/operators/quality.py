@@ -13,6 +13,7 @@ from adresnik.operators.normalize import (
     derive_municipalities,
     derive_neighbourhoods,
     derive_streets,
+    filled_street_name,
     normalize_addresses,
 )
 from adresnik.schemas import ADDRESS_FIELDS, GATED_TABLES, INT_RANGE, MEDIUMINT_RANGE, TEXT_LIMITS
@@ -33,20 +34,19 @@ def snapshot_tables(lines: DataFrame) -> dict[str, DataFrame]:
 def count_tables(lines: DataFrame) -> DataFrame:
     """Rows of adresa, ulice, cobce and obec per delivery; a table without rows counts 0.
 
-    The four tables share one deduplicated input, whose shuffle Spark reuses across the branches.
+    Each derived table has one row per distinct key of the deduplicated addresses, so all four
+    counts come from one aggregation over them: one shuffle to deduplicate, one to count.
     """
-    tables = snapshot_tables(lines)
-    counts = None
-    for name in GATED_TABLES:
-        part = tables[name].groupBy("delivery").agg(F.count(F.lit(1)).alias("n_rows"))
-        part = part.withColumn("table_name", F.lit(name))
-        counts = part if counts is None else counts.unionByName(part)
-    grid = lines.select("delivery").distinct().select(
-        "delivery", F.explode(F.array(*[F.lit(t) for t in GATED_TABLES])).alias("table_name")
-    )
-    return grid.join(counts, ["delivery", "table_name"], "left").select(
-        "delivery", "table_name", F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows")
+    addresses = dedup_addresses(coerce_address_lines(lines))
+    street = F.when(F.col("ulice_kod") > 0, F.struct("obec_kod", "cobce_kod", filled_street_name()))
+    counts = addresses.groupBy("delivery").agg(
+        F.count(F.lit(1)).alias("adresa"),
+        F.count_distinct(street).alias("ulice"),
+        F.count_distinct("cobce_kod").alias("cobce"),
+        F.count_distinct("obec_kod").alias("obec"),
     )
+    entries = [F.struct(F.lit(t).alias("table_name"), F.col(t).cast("long").alias("n_rows")) for t in GATED_TABLES]
+    return counts.select("delivery", F.explode(F.array(*entries)).alias("e")).select("delivery", "e.*")
 
 
 def drift_columns(n_before: Column, n_after: Column) -> list[Column]:

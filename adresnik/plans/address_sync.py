@@ -171,34 +171,34 @@ def snapshot_counts(store: Store, generation: str | None) -> dict[str, int]:
 
 
 def run_address_sync(store: Store, lines: DataFrame, listing: DataFrame, publish_log: DataFrame) -> SyncOutcome:
-    """The sync with its writes: stage, gate on the written counts, publish by one log append."""
+    """The sync with its writes.
+
+    The gate's counts for every candidate come from one aggregation over the lines. A version
+    that passes is staged as a new generation, its written row counts are checked against the
+    gate's, and only then is it published by one log append. Rejected and empty versions write
+    nothing to the log, so the published tables stay as they were.
+    """
     store.seed(publish_log)
     candidates = delivery_candidates(listing)
     live = store.live()
     live_version = live["version"] if live else None
-    staged: dict[str, str] = {}
-    # The snapshot live at the start may predate this store; then its counts come from its lines.
-    initial = None
-    if live is not None and not store.has_table(live["generation"], "adresa"):
-        initial = _counts_from_lines(lines, {live_version}).get(live_version, {})
-
-    def counts_of(version):
-        if version in staged:
-            return snapshot_counts(store, staged[version])
-        if initial is not None and version == live_version:
-            return initial
-        current = store.live()
-        if current is not None and current["version"] == version:
-            return snapshot_counts(store, current["generation"])
-        return {}
-
-    def visit(cand):
-        staged[cand.version] = stage_snapshot(store, lines, cand.version)
+    live_in_store = live is not None and store.has_table(live["generation"], "adresa")
+    needed = {c.version for c in candidates if c.n_files > 0}
+    if live_version is not None and not live_in_store:
+        needed.add(live_version)
+    counts = _counts_from_lines(lines, needed)
+    if live_in_store:
+        counts[live_version] = snapshot_counts(store, live["generation"])
 
     def publish(cand):
-        store.append_log(cand.version, staged[cand.version], source=cand.archive)
-
-    outcome = gate_versions(candidates, live_version, counts_of, publish=publish, visit=visit)
+        generation = stage_snapshot(store, lines, cand.version)
+        written = snapshot_counts(store, generation)
+        expected = {t: counts.get(cand.version, {}).get(t, 0) for t in GATED_TABLES}
+        if written != expected:
+            raise RuntimeError(f"staged {cand.version} holds {written}, the gate counted {expected}")
+        store.append_log(cand.version, generation, source=cand.archive)
+
+    outcome = gate_versions(candidates, live_version, lambda v: counts.get(v, {}), publish=publish)
     store.retire()
     return outcome
 
