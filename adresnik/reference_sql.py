@@ -1,14 +1,18 @@
 """Reference SQL of the queries whose results plain SQL can state, for checking the Spark jobs.
 
-Each statement runs in DuckDB (or any SQL engine with regular expressions) over the raw tables
-registered as views under their own names. They restate what a job returns, independently of
-how the job computes it.
+Each statement runs in DuckDB over the raw tables registered as views under their own names.
+They restate what a job returns, independently of how the job computes it; the statements live
+in ``*_sql`` modules beside the operators they check.
 """
 
 from __future__ import annotations
 
 
 def all_queries() -> dict[str, str]:
-    """Query name -> SQL text, gathered from the modules beside the jobs they check."""
+    """Query name -> SQL text."""
+    from adresnik.operators import normalize_sql
+
     out: dict[str, str] = {}
+    for module in (normalize_sql,):
+        out.update(module.QUERIES)
     return out
