@@ -126,8 +126,9 @@ def municipality_extent(published: DataFrame) -> DataFrame:
         F.max(when_located("souradnice_y")).alias("max_y"),
         F.min(when_located("souradnice_x")).alias("min_x"),
         F.max(when_located("souradnice_x")).alias("max_x"),
-        F.avg(when_located("souradnice_y").cast("double")).alias("mean_y"),
-        F.avg(when_located("souradnice_x").cast("double")).alias("mean_x"),
+        # Averaged as exact decimals, so the result does not depend on the order of summation.
+        F.avg(when_located("souradnice_y")).cast("double").alias("mean_y"),
+        F.avg(when_located("souradnice_x")).cast("double").alias("mean_x"),
     )
 
 

@@ -29,7 +29,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return float(f"{v:.10g}")
     if isinstance(v, decimal.Decimal):
         return v.normalize()
     if isinstance(v, dt.datetime):
