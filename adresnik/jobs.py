@@ -497,3 +497,137 @@ def missing_municipality_files(spark: SparkSession, tables_dir: str) -> DataFram
     live = _initial_live(spark, tables_dir)
     newer = [d for d in _deliveries(lines) if live is None or d > live]
     return C.missing_municipality_files(N.coerce_address_lines(lines), live, newer)
+
+
+# --- streaming ----------------------------------------------------------------------------------
+
+
+def _arrival_sync(spark, tables_dir, run: str, on_phase=None):
+    from adresnik.streaming.arrival import ArrivalSync
+
+    store = Store(spark, f"{run}/store", SNAPSHOT_TABLES)
+    store.seed(_log(spark, tables_dir))
+    return ArrivalSync(store, _lines(spark, tables_dir), f"{run}/ledger", on_phase=on_phase)
+
+
+def _run_arrival_stream(spark, tables_dir, run: str, sync) -> None:
+    from adresnik.schemas import ARCHIVE_MEMBERS
+    from adresnik.streaming.sources import read_table_stream, run_available
+
+    stream = read_table_stream(spark, tables_dir, "archive_members", ARCHIVE_MEMBERS)
+    run_available(stream.writeStream.foreachBatch(sync.handle_batch), f"{run}/checkpoint")
+
+
+def sync_on_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landing listing and sync each address archive once, as it arrives."""
+    run = new_run_folder(spark, "arrival-sync")
+    sync = _arrival_sync(spark, tables_dir, run)
+    _run_arrival_stream(spark, tables_dir, run, sync)
+    return sync.ledger()
+
+
+class _Stop(Exception):
+    """An interruption ordered by the recovery drill."""
+
+
+def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recovery drill: stop the arrival sync at its riskiest moments, restart it, return its ledger.
+
+    The run is stopped between two arrivals, after a snapshot is staged but before it is logged,
+    and after the log append but before the ledger records it; each time it restarts from the
+    same checkpoint and store. The result must equal an uninterrupted run.
+    """
+    run = new_run_folder(spark, "resume-drill")
+    stops = [("recorded", None), ("staged", None), ("logged", None)]
+    pending = list(stops)
+
+    def interrupt(phase, archive):
+        if pending and pending[0][0] == phase:
+            pending.pop(0)
+            raise _Stop(f"stopped at {phase} of {archive}")
+
+    for _ in range(len(stops) + 1):
+        sync = _arrival_sync(spark, tables_dir, run, on_phase=interrupt)
+        try:
+            _run_arrival_stream(spark, tables_dir, run, sync)
+            break
+        except Exception as error:
+            if "stopped at" not in str(error):
+                raise
+    return _arrival_sync(spark, tables_dir, run).ledger()
+
+
+def sync_flat_counts_on_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landing listing and merge each arrived XML archive into the flat-count table."""
+    from adresnik.schemas import ARCHIVE_MEMBERS
+    from adresnik.streaming.arrival import FlatArrivals
+    from adresnik.streaming.sources import read_table_stream, run_available
+
+    run = new_run_folder(spark, "flats-on-arrival")
+    store = FS.flat_store(spark, f"{run}/store")
+    arrivals = FlatArrivals(store, _records(spark, tables_dir), table(spark, tables_dir, "flat_counts"))
+    stream = read_table_stream(spark, tables_dir, "archive_members", ARCHIVE_MEMBERS)
+    run_available(stream.writeStream.foreachBatch(arrivals.handle_batch), f"{run}/checkpoint")
+    live = store.live()
+    return store.read_table(live["generation"], FS.FLATS_TABLE) if live else table(spark, tables_dir, "flat_counts")
+
+
+def delivery_arrival_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landing listing; per address version: archives, arrivals, files and lateness."""
+    from adresnik.schemas import ARCHIVE_MEMBERS
+    from adresnik.streaming.arrival import arrival_report, monitor_batch
+    from adresnik.streaming.sources import read_table_stream, run_available
+
+    run = new_run_folder(spark, "arrival-monitor")
+    stream = read_table_stream(spark, tables_dir, "archive_members", ARCHIVE_MEMBERS)
+    run_available(
+        stream.writeStream.foreachBatch(lambda batch, batch_id: monitor_batch(batch, f"{run}/seen", batch_id)),
+        f"{run}/checkpoint",
+    )
+    return arrival_report(spark, f"{run}/seen")
+
+
+_LOOKUP_REQUESTS = "request_id bigint, requested_at timestamp, obec_kod bigint, nazev_ulice string, cisla_domovni array<int>"
+
+
+def _request_stream(spark, tables_dir):
+    from pyspark.sql.types import StructType
+
+    from adresnik.streaming.sources import read_table_stream
+
+    return read_table_stream(spark, tables_dir, "lookup_requests", StructType.fromDDL(_LOOKUP_REQUESTS))
+
+
+def stream_address_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answer lookup requests as they stream in, against the live addresses and flat counts."""
+    from adresnik.streaming.requests import answered_requests, search_batch
+    from adresnik.streaming.sources import run_available
+
+    run = new_run_folder(spark, "request-stream")
+    # The fixed sides are written once, so every micro-batch reads tables instead of re-deriving them.
+    _live_adresa(spark, tables_dir).write.parquet(f"{run}/adresa")
+    _flats(spark, tables_dir).write.parquet(f"{run}/flats")
+    adresa = spark.read.parquet(f"{run}/adresa")
+    flats = spark.read.parquet(f"{run}/flats")
+    run_available(
+        _request_stream(spark, tables_dir).writeStream.foreachBatch(
+            lambda batch, batch_id: search_batch(batch, adresa, f"{run}/matches", batch_id)
+        ),
+        f"{run}/checkpoint",
+    )
+    return answered_requests(spark, f"{run}/matches", adresa, flats)
+
+
+def search_volume_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream lookup requests; distinct searches and rows per municipality and UTC hour."""
+    from adresnik.streaming.requests import search_volume, volume_batch
+    from adresnik.streaming.sources import run_available
+
+    run = new_run_folder(spark, "search-volume")
+    run_available(
+        _request_stream(spark, tables_dir).writeStream.foreachBatch(
+            lambda batch, batch_id: volume_batch(batch, f"{run}/seen", batch_id)
+        ),
+        f"{run}/checkpoint",
+    )
+    return search_volume(spark, f"{run}/seen")

@@ -41,17 +41,17 @@ def xml_record_ids(records: DataFrame) -> DataFrame:
     )
 
 
-def scan_address_xml(records: DataFrame) -> DataFrame:
+def scan_address_xml(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Links (adresa_kod, objekt_kod) of address points; no building gives objekt_kod 0."""
     points = _of_element(records, ADDRESS_POINT)
     adresa = to_code(strip_id_prefix(first_attribute(F.col("xml")), ADDRESS_ID_PREFIX))
     objekt = to_code(last_text(F.col("xml"), BUILDING_CODE, ignore_blank=False))
     return points.select(
-        "file_name", "record_no", adresa.cast("int").alias("adresa_kod"), objekt.cast("int").alias("objekt_kod")
+        "file_name", "record_no", adresa.cast("int").alias("adresa_kod"), objekt.cast("int").alias("objekt_kod"), *carry
     )
 
 
-def scan_building_xml(records: DataFrame) -> DataFrame:
+def scan_building_xml(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Buildings (objekt_kod, pocet_bytu) that state a flat count; 0 is a count, blank is not."""
     buildings = _of_element(records, BUILDING)
     count_text = last_text(F.col("xml"), FLAT_COUNT, ignore_blank=True)
@@ -63,6 +63,7 @@ def scan_building_xml(records: DataFrame) -> DataFrame:
             objekt.cast("int").alias("objekt_kod"),
             to_code(count_text, SMALLINT_MAX).cast("smallint").alias("pocet_bytu"),
             count_text.isNotNull().alias("_counted"),
+            *carry,
         )
         .filter("_counted")
         .drop("_counted")
