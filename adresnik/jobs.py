@@ -631,3 +631,36 @@ def search_volume_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{run}/checkpoint",
     )
     return search_volume(spark, f"{run}/seen")
+
+
+# --- imputation ---------------------------------------------------------------------------------
+
+
+def _building_features(spark, tables_dir) -> DataFrame:
+    from adresnik.operators import impute as IM
+
+    records = _records(spark, tables_dir)
+    features = IM.building_features(
+        X.xml_record_ids(records),
+        X.scan_address_xml(records),
+        X.scan_building_xml(records),
+        table(spark, tables_dir, "flat_counts"),
+        _live_adresa(spark, tables_dir),
+    )
+    # Training, prediction and evaluation all read the features, so they are written once.
+    path = f"{new_run_folder(spark, 'building-features')}/features"
+    features.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def impute_missing_flat_counts_with_holdout(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Predictions for buildings without a count, and the held-out evaluation rows."""
+    from adresnik.operators import impute as IM
+
+    return IM.impute_missing_flat_counts(_building_features(spark, tables_dir))
+
+
+def impute_missing_flat_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted flat counts of linked buildings whose record states none."""
+    predictions, _ = impute_missing_flat_counts_with_holdout(spark, tables_dir)
+    return predictions
