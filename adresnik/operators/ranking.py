@@ -8,7 +8,8 @@ per-(group, partition) table, which adaptive execution broadcasts when it is sma
 shuffle when it is not.
 
 The order must be total (end it with a unique column): ties would make positions depend on the
-physical order.
+physical order. The indexed rows are checkpointed, which cuts the lineage and makes the positions
+survive a lost executor unchanged.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adresnik.session import checkpoint_root
+
 # monotonically_increasing_id() puts the partition index above bit 33 and the row's index
 # within its partition in the low 33 bits.
 _ROW_BITS = 33
@@ -27,11 +30,15 @@ def rank_within(
 ) -> DataFrame:
     keys = [F.col(c) if isinstance(c, str) else c for c in [*group, *order]]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    checkpoint_root(df.sparkSession)
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     mid = F.monotonically_increasing_id()
+    # Range bounds come from a sample of the input, whose order after a shuffle can differ from
+    # one evaluation to the next; the indexed rows are therefore checkpointed once, to the shared
+    # checkpoint folder, so the offsets and the rows they apply to see the same partitions.
     indexed = ranged.select(
         "*", F.shiftright(mid, _ROW_BITS).alias("_pid"), mid.bitwiseAND(F.lit(_ROW_MASK)).alias("_row")
-    )
+    ).checkpoint(eager=True)
     spans = indexed.groupBy(*group, "_pid").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.select(*group, "_pid", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))

@@ -65,7 +65,8 @@ def drift_rows(version: str, before: dict[str, int], after: dict[str, int]) -> l
     for name in GATED_TABLES:
         b, a = int(before.get(name, 0)), int(after.get(name, 0))
         bp = truncated_bp(b, a)
-        rows.append((version, name, b, a, a - b, Decimal(bp) / Decimal(100), abs(bp) > DRIFT_LIMIT_BP))
+        pct = (Decimal(bp) / Decimal(100)).quantize(Decimal("0.01"))
+        rows.append((version, name, b, a, a - b, pct, abs(bp) > DRIFT_LIMIT_BP))
     return rows
 
 
