@@ -31,8 +31,19 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give row-by-row parsing at least one task per core.
+
+    Raw exports can arrive as few large files that Spark reads as a handful of splits; the
+    parsing after the scan is CPU-bound, so such inputs are spread round-robin first. Inputs that
+    already have enough splits, as any large delivery does, are left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def _lines(spark, tables_dir):
-    return table(spark, tables_dir, "address_lines")
+    return spread(table(spark, tables_dir, "address_lines"))
 
 
 def _addresses(spark, tables_dir):
@@ -121,7 +132,7 @@ def duplicate_address_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _records(spark, tables_dir):
-    return table(spark, tables_dir, "xml_records")
+    return spread(table(spark, tables_dir, "xml_records"))
 
 
 def _links(spark, tables_dir):
@@ -250,8 +261,10 @@ def delivery_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- the address sync ---------------------------------------------------------------------------
 
 
-def _plan(spark, tables_dir) -> S.SyncOutcome:
-    return S.plan_address_sync(_lines(spark, tables_dir), _listing(spark, tables_dir), _log(spark, tables_dir))
+def _plan(spark, tables_dir, addresses: DataFrame | None = None) -> S.SyncOutcome:
+    return S.plan_address_sync(
+        _lines(spark, tables_dir), _listing(spark, tables_dir), _log(spark, tables_dir), addresses=addresses
+    )
 
 
 def drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -318,13 +331,18 @@ def publish_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_roles(store.read_log())
 
 
-def _live_after(spark, tables_dir) -> str | None:
-    return _plan(spark, tables_dir).live_after
+def _live_adresa(spark, tables_dir) -> DataFrame:
+    """The address table live after the sync's decisions, computed without writing a snapshot.
 
+    The deduplicated addresses of every delivery feed both the gate's counts and the live table,
+    so they are checkpointed once to the shared checkpoint folder instead of computed twice.
+    """
+    from adresnik.session import checkpoint_root
 
-def _live_adresa(spark, tables_dir) -> DataFrame:
-    live = _live_after(spark, tables_dir)
-    return _published(spark, tables_dir).filter(F.col("delivery") == F.lit(live)).drop("delivery")
+    checkpoint_root(spark)
+    addresses = _addresses(spark, tables_dir).checkpoint(eager=True)
+    live = _plan(spark, tables_dir, addresses=addresses).live_after
+    return N.normalize_addresses(addresses).filter(F.col("delivery") == F.lit(live)).drop("delivery")
 
 
 def cluster_for_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -465,12 +483,16 @@ def address_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity runs of every address across the published snapshots."""
+    from adresnik.session import checkpoint_root
+
     lines = _lines(spark, tables_dir)
-    plan = _plan(spark, tables_dir)
+    checkpoint_root(spark)
+    addresses = _addresses(spark, tables_dir).checkpoint(eager=True)
+    plan = _plan(spark, tables_dir, addresses=addresses)
     live = _initial_live(spark, tables_dir)
     present = set(_deliveries(lines))
     versions = ([live] if live in present else []) + [s[1] for s in plan.steps if s[3] == S.PUBLISHED]
-    published = _published(spark, tables_dir)
+    published = N.normalize_addresses(addresses)
     states = None
     for i, v in enumerate(versions):
         part = published.filter(F.col("delivery") == F.lit(v)).select(

@@ -12,16 +12,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adresnik.functions.coerce import coerce_field
+from adresnik.functions.coerce import NUMERIC_KINDS, coerce_field, convert_parts, number_parts, number_text
 from adresnik.schemas import ADDRESS_COLUMNS, ADDRESS_FIELDS, PUBLISHED_ADDRESS_COLUMNS
 
 LINE_POSITION = ["delivery", "file_name", "line_no"]
 
 
 def coerce_address_lines(lines: DataFrame) -> DataFrame:
-    """Typed columns from the 19 text fields; every value converts, none fails the load."""
-    typed = [coerce_field(name, kind, F.col(name)).alias(name) for name, kind in ADDRESS_FIELDS]
-    return lines.select(*[F.col(c) for c in LINE_POSITION], *typed)
+    """Typed columns from the 19 text fields; every value converts, none fails the load.
+
+    Three projections: one regular expression per numeric field isolates its leading number,
+    cheap string functions split it into sign, digits and rounding digits, and integer arithmetic
+    builds the value. Spark keeps the projections apart because each step uses the previous
+    one's results several times, so nothing is computed twice.
+    """
+    position = [F.col(c) for c in LINE_POSITION]
+    first = []
+    for name, kind in ADDRESS_FIELDS:
+        expr = number_text(F.col(name)) if kind in NUMERIC_KINDS else coerce_field(name, kind, F.col(name))
+        first.append(expr.alias(name))
+    numbers = lines.select(*position, *first)
+    second = []
+    for name, kind in ADDRESS_FIELDS:
+        if kind in NUMERIC_KINDS:
+            second.extend(part.alias(f"{name}__{key}") for key, part in number_parts(F.col(name)).items())
+        else:
+            second.append(F.col(name))
+    parts = numbers.select(*position, *second)
+    third = [
+        convert_parts(k, *[F.col(f"{n}__{key}") for key in ("sign", "digits", "fraction")]).alias(n)
+        if k in NUMERIC_KINDS
+        else F.col(n)
+        for n, k in ADDRESS_FIELDS
+    ]
+    return parts.select(*position, *third)
 
 
 def _first_per_key(df: DataFrame, keys: list[str], order: list[str], carry: list[str]) -> DataFrame:

@@ -7,37 +7,21 @@ from pyspark.sql import functions as F
 
 from adresnik.functions.coerce import lenient_time
 from adresnik.functions.versions import basis_points, off_limit, pct_from_bp
-from adresnik.operators.normalize import (
-    coerce_address_lines,
-    dedup_addresses,
-    derive_municipalities,
-    derive_neighbourhoods,
-    derive_streets,
-    filled_street_name,
-    normalize_addresses,
-)
+from adresnik.operators.normalize import coerce_address_lines, dedup_addresses, filled_street_name
 from adresnik.schemas import ADDRESS_FIELDS, GATED_TABLES, INT_RANGE, MEDIUMINT_RANGE, TEXT_LIMITS
 
 
-def snapshot_tables(lines: DataFrame) -> dict[str, DataFrame]:
-    """The four gated tables of every delivery in ``lines``, each keyed by ``delivery``."""
-    addresses = dedup_addresses(coerce_address_lines(lines))
-    published = normalize_addresses(addresses)
-    return {
-        "adresa": published,
-        "ulice": derive_streets(published),
-        "cobce": derive_neighbourhoods(addresses),
-        "obec": derive_municipalities(addresses),
-    }
-
-
 def count_tables(lines: DataFrame) -> DataFrame:
     """Rows of adresa, ulice, cobce and obec per delivery; a table without rows counts 0.
 
     Each derived table has one row per distinct key of the deduplicated addresses, so all four
     counts come from one aggregation over them: one shuffle to deduplicate, one to count.
     """
-    addresses = dedup_addresses(coerce_address_lines(lines))
+    return count_snapshot_tables(dedup_addresses(coerce_address_lines(lines)))
+
+
+def count_snapshot_tables(addresses: DataFrame) -> DataFrame:
+    """The four gated counts per delivery of already deduplicated addresses."""
     street = F.when(F.col("ulice_kod") > 0, F.struct("obec_kod", "cobce_kod", filled_street_name()))
     counts = addresses.groupBy("delivery").agg(
         F.count(F.lit(1)).alias("adresa"),
@@ -49,15 +33,6 @@ def count_tables(lines: DataFrame) -> DataFrame:
     return counts.select("delivery", F.explode(F.array(*entries)).alias("e")).select("delivery", "e.*")
 
 
-def drift_columns(n_before: Column, n_after: Column) -> list[Column]:
-    bp = basis_points(n_before, n_after)
-    return [
-        (n_after - n_before).cast("long").alias("delta"),
-        pct_from_bp(bp).alias("pct"),
-        off_limit(bp).alias("off_limit"),
-    ]
-
-
 def percent_change(counts: DataFrame) -> DataFrame:
     """Per table, the truncated change of each delivery's count from the preceding delivery's."""
     w = Window.partitionBy("table_name").orderBy("delivery")
@@ -123,8 +98,10 @@ def _present(c: Column) -> Column:
 
 
 def _above(c: Column, hi: int) -> Column:
-    significant = F.regexp_replace(c, "^0+", "")
-    return (F.length(significant) > len(str(hi))) | (significant.try_cast("long") > F.lit(hi))
+    """An all-digit text's value exceeds ``hi``: compared as digit strings of equal length."""
+    significant = F.ltrim(c, F.lit("0"))
+    width = len(str(hi))
+    return (F.length(significant) > width) | ((F.length(significant) == width) & (significant > F.lit(str(hi))))
 
 
 def field_problems(name: str, kind: str) -> list[tuple[str, Column]]:

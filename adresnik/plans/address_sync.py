@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from adresnik.functions.versions import DRIFT_LIMIT_BP
 from adresnik.operators import normalize as N
-from adresnik.operators.quality import count_tables, quarantine_bad_lines
+from adresnik.operators.quality import count_snapshot_tables, count_tables, quarantine_bad_lines
 from adresnik.plans.store import Store
 from adresnik.schemas import DRIFT_REPORT, GATED_TABLES, SNAPSHOT_TABLES, SYNC_STEPS
+from adresnik.session import checkpoint_root
 from adresnik.sources.landing import csv_member_counts, select_deliveries
 
 SKIPPED, EMPTY, REJECTED, PUBLISHED = "skipped", "empty", "rejected", "published"
@@ -101,23 +102,31 @@ def gate_versions(candidates, live: str | None, counts_of, publish=None, visit=N
     return out
 
 
-def _counts_from_lines(lines: DataFrame, versions: set[str]) -> dict[str, dict[str, int]]:
+def _counts_from_lines(
+    lines: DataFrame, versions: set[str], addresses: DataFrame | None = None
+) -> dict[str, dict[str, int]]:
+    """Gate counts of the given versions; from already deduplicated addresses when supplied."""
     if not versions:
         return {}
-    counts = count_tables(lines.filter(F.col("delivery").isin(sorted(versions)))).collect()
+    if addresses is not None:
+        counts = count_snapshot_tables(addresses.filter(F.col("delivery").isin(sorted(versions)))).collect()
+    else:
+        counts = count_tables(lines.filter(F.col("delivery").isin(sorted(versions)))).collect()
     out: dict[str, dict[str, int]] = {}
     for r in counts:
         out.setdefault(r["delivery"], {})[r["table_name"]] = r["n_rows"]
     return out
 
 
-def plan_address_sync(lines: DataFrame, listing: DataFrame, publish_log: DataFrame) -> SyncOutcome:
+def plan_address_sync(
+    lines: DataFrame, listing: DataFrame, publish_log: DataFrame, addresses: DataFrame | None = None
+) -> SyncOutcome:
     """The sync's decisions without writing: every snapshot is counted straight from its lines."""
     candidates = delivery_candidates(listing)
     live_row = publish_log.select(F.max_by("version", "seq").alias("v")).first()
     live = live_row["v"] if live_row else None
     needed = {c.version for c in candidates if c.n_files > 0} | ({live} if live else set())
-    counts = _counts_from_lines(lines, needed)
+    counts = _counts_from_lines(lines, needed, addresses)
     return gate_versions(candidates, live, lambda v: counts.get(v, {}))
 
 
@@ -144,14 +153,16 @@ def cluster_for_lookup(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 
-def stage_snapshot(store: Store, lines: DataFrame, version: str) -> str:
+def stage_snapshot(store: Store, lines: DataFrame, version: str, deduplicated: DataFrame | None = None) -> str:
     """Write a version's five tables (and its quarantined lines) into a fresh generation.
 
     The deduplicated addresses feed all four tables, so they are persisted once; if an executor
-    is lost, Spark recomputes the missing blocks from the lines.
+    is lost, Spark recomputes the missing blocks from their lineage. A caller that already holds
+    the deduplicated addresses of several versions passes them in.
     """
     own = lines.filter(F.col("delivery") == F.lit(version))
-    addresses = N.dedup_addresses(N.coerce_address_lines(own)).persist()
+    source = N.dedup_addresses(N.coerce_address_lines(own)) if deduplicated is None else deduplicated
+    addresses = source.filter(F.col("delivery") == F.lit(version)).persist()
     try:
         generation = store.new_generation()
         published = N.normalize_addresses(addresses)
@@ -187,12 +198,17 @@ def run_address_sync(store: Store, lines: DataFrame, listing: DataFrame, publish
     needed = {c.version for c in candidates if c.n_files > 0}
     if live_version is not None and not live_in_store:
         needed.add(live_version)
-    counts = _counts_from_lines(lines, needed)
+    # Every candidate is deduplicated once, checkpointed to the shared checkpoint folder, and both
+    # counted for the gate and staged from there.
+    checkpoint_root(store.spark)
+    wanted = lines.filter(F.col("delivery").isin(sorted(needed))) if needed else lines.filter(F.lit(False))
+    addresses = N.dedup_addresses(N.coerce_address_lines(wanted)).checkpoint(eager=True)
+    counts = _counts_from_lines(lines, needed, addresses)
     if live_in_store:
         counts[live_version] = snapshot_counts(store, live["generation"])
 
     def publish(cand):
-        generation = stage_snapshot(store, lines, cand.version)
+        generation = stage_snapshot(store, lines, cand.version, addresses)
         written = snapshot_counts(store, generation)
         expected = {t: counts.get(cand.version, {}).get(t, 0) for t in GATED_TABLES}
         if written != expected:
