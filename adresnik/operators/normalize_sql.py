@@ -202,3 +202,59 @@ QUERIES = {
     "duplicate_address_keys": DUPLICATE_ADDRESS_KEYS,
     "delivery_name": DELIVERY_NAME,
 }
+
+
+# --- line validation ------------------------------------------------------------------------------
+
+_INT_MAX = {"int": INT_RANGE[1], "mediumint": MEDIUMINT_RANGE[1]}
+
+
+def _problem_cases(name: str, kind: str) -> list[tuple[str, str]]:
+    """(problem code, SQL condition) for one raw field; empty fields have no problem."""
+    present = f"({name} IS NOT NULL AND {name} <> '')"
+    if kind in _INT_MAX:
+        digits = f"regexp_matches({name}, '^[0-9]+$')"
+        significant = f"ltrim({name}, '0')"
+        hi = str(_INT_MAX[kind])
+        above = f"(length({significant}) > {len(hi)} OR (length({significant}) = {len(hi)} AND {significant} > '{hi}'))"
+        return [
+            (f"bad_number:{name}", f"{present} AND NOT {digits}"),
+            (f"out_of_range:{name}", f"{present} AND {digits} AND {above}"),
+        ]
+    if kind == "coord":
+        return [(f"bad_number:{name}", rf"{present} AND NOT regexp_matches({name}, '^[0-9]+(\.[0-9]{{1,2}})?$')")]
+    if kind == "time":
+        return [("bad_time", f"{present} AND ({_time(name)}) IS NULL")]
+    return [(f"too_long:{name}", f"{name} IS NOT NULL AND length({name}) > {TEXT_LIMITS[kind]}")]
+
+
+_SHORT = " OR ".join(f"{name} IS NULL" for name, _ in ADDRESS_FIELDS)
+_CASES = [("short_line", _SHORT)] + [case for name, kind in ADDRESS_FIELDS for case in _problem_cases(name, kind)]
+_PROBLEM_LIST = ", ".join(f"CASE WHEN {cond} THEN '{code}' END" for code, cond in _CASES)
+
+QUARANTINE_BAD_LINES = f"""
+SELECT delivery, file_name, line_no, adresa_kod, problems
+FROM (
+  SELECT delivery, file_name, line_no, adresa_kod,
+         list_sort(list_distinct(list_filter([{_PROBLEM_LIST}], lambda p: p IS NOT NULL))) AS problems
+  FROM address_lines
+)
+WHERE len(problems) > 0
+"""
+
+
+def _repaired(name: str, kind: str) -> str:
+    return " OR ".join(f"({cond})" for _, cond in _problem_cases(name, kind))
+
+
+COLUMN_QUALITY_PROFILE = "\nUNION ALL\n".join(
+    f"""SELECT delivery, '{name}' AS column_name, CAST(count(*) AS BIGINT) AS n_lines,
+       CAST(count(*) FILTER (WHERE {name} IS NULL) AS BIGINT) AS n_null,
+       CAST(count(*) FILTER (WHERE {name} = '') AS BIGINT) AS n_empty,
+       CAST(count(*) FILTER (WHERE coalesce({_repaired(name, kind)}, false)) AS BIGINT) AS n_repaired,
+       CAST(count(DISTINCT {name}) AS BIGINT) AS n_distinct
+FROM address_lines GROUP BY delivery"""
+    for name, kind in ADDRESS_FIELDS
+)
+
+QUERIES.update({"quarantine_bad_lines": QUARANTINE_BAD_LINES, "column_quality_profile": COLUMN_QUALITY_PROFILE})
