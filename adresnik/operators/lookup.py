@@ -8,7 +8,7 @@ so it never pairs every request with every street of a municipality.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adresnik.functions.streets import deletion_variants, street_key
@@ -58,9 +58,19 @@ def _request_numbers(requests: DataFrame, name_col: str) -> DataFrame:
     )
 
 
+def rank_in_request(rows: DataFrame) -> DataFrame:
+    """Positions within each request in lookup order.
+
+    A request's matches are bounded by what it names (a few streets and house numbers), so a
+    window per request is small; listings of whole municipalities use ``rank_within`` instead.
+    """
+    order = Window.partitionBy("request_id").orderBy(*LOOKUP_ORDER)
+    return rows.withColumn("position", F.row_number().over(order))
+
+
 def _answer(matches: DataFrame, adresa: DataFrame, flats: DataFrame, extra: list[str]) -> DataFrame:
     rows = with_flat_counts(matches.join(adresa, "adresa_kod"), flats)
-    return rank_within(rows.select("request_id", *RESULT_COLUMNS, *extra), ["request_id"], LOOKUP_ORDER)
+    return rank_in_request(rows.select("request_id", *RESULT_COLUMNS, *extra))
 
 
 def search_addresses(requests: DataFrame, adresa: DataFrame, flats: DataFrame) -> DataFrame:

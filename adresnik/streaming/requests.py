@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
 
-from adresnik.operators.lookup import LOOKUP_ORDER, RESULT_COLUMNS, _request_numbers, with_flat_counts
-from adresnik.operators.ranking import rank_within
+from adresnik.operators.lookup import RESULT_COLUMNS, _request_numbers, rank_in_request, with_flat_counts
 from adresnik.streaming.sources import read_batches, write_batch
 
 MATCHES = StructType(
@@ -56,7 +55,7 @@ def answered_requests(spark: SparkSession, root: str, adresa: DataFrame, flats:
         .agg(F.min("requested_at").alias("requested_at"))
     )
     rows = with_flat_counts(matches.join(adresa, "adresa_kod"), flats)
-    ranked = rank_within(rows.select("request_id", "requested_at", *RESULT_COLUMNS), ["request_id"], LOOKUP_ORDER)
+    ranked = rank_in_request(rows.select("request_id", "requested_at", *RESULT_COLUMNS))
     return ranked.select("request_id", "requested_at", *RESULT_COLUMNS, "position")
 
 
