@@ -218,7 +218,3 @@ def run_address_sync(store: Store, lines: DataFrame, listing: DataFrame, publish
     outcome = gate_versions(candidates, live_version, lambda v: counts.get(v, {}), publish=publish)
     store.retire()
     return outcome
-
-
-def new_snapshot_schemas() -> dict:
-    return dict(SNAPSHOT_TABLES)

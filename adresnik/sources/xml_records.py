@@ -90,3 +90,34 @@ def count_parsed_records(records: DataFrame) -> DataFrame:
 def municipality_of_file(file_name):
     """The municipality code written after '_OB_' in an export's file name."""
     return F.regexp_extract(file_name, r"_OB_([0-9]+)", 1).try_cast("int")
+
+
+# Every record, and every wrapper around records, is an element of the 'vf' namespace, and no
+# record nests another 'vf' element, so the closing-tag prefix splits a file between records.
+RECORD_DELIMITER = "</vf:"
+_LAST_OPENING = r"(?s)^.*(<vf:[^\s/>]+(?:\s[^>]*)?>.*)$"
+
+
+def read_xml_records(spark, paths, elements: tuple[str, ...] = (ADDRESS_POINT, BUILDING)) -> DataFrame:
+    """Top-level records of XML export files as (file_name, record_no, xml).
+
+    The text source splits each file at ``</vf:`` (a split boundary inside a record is handled by
+    the reader), so a large file is parsed by many tasks. Each piece holds the opening part of at
+    most one record, which is completed with its closing tag. Record numbers follow the position
+    in the file: split offset, then order within the split, ranked per file without sending a
+    whole file to one task.
+    """
+    from adresnik.operators.ranking import rank_within
+
+    pieces = spark.read.option("lineSep", RECORD_DELIMITER).text(paths).select(
+        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.regexp_extract(F.col("value"), _LAST_OPENING, 1).alias("_open"),
+    )
+    name = F.regexp_extract(F.col("_open"), r"^<([^\s/>]+)", 1)
+    records = pieces.select(
+        "file_name", "_split", "_seq", F.concat(F.col("_open"), F.lit("</"), name, F.lit(">")).alias("xml"), name.alias("_el")
+    ).filter(F.col("_el").isin(list(elements)))
+    ranked = rank_within(records.drop("_el"), ["file_name"], ["_split", "_seq"], name="record_no")
+    return ranked.select("file_name", F.col("record_no").cast("long"), "xml")
