@@ -37,6 +37,25 @@ def with_flat_counts(adresa: DataFrame, flats: DataFrame) -> DataFrame:
     return joined.drop("_k")
 
 
+def sort_addresses(df: DataFrame) -> DataFrame:
+    """Lookup order: street name (bytes), house number, number within the street, then code."""
+    return df.orderBy(*LOOKUP_ORDER)
+
+
+def lookup_addresses(
+    adresa: DataFrame, flats: DataFrame, obec_kod: int, street_numbers: list[tuple[str, list[int]]] | None = None
+) -> DataFrame:
+    """List one municipality, or search it for (street, house numbers) pairs, with flat counts, sorted.
+
+    The municipality filter reaches the Parquet scan of a published address table, whose layout
+    keeps each municipality's rows together.
+    """
+    rows = filter_municipality(adresa, obec_kod)
+    if street_numbers:
+        rows = filter_street_numbers(rows, street_numbers)
+    return sort_addresses(with_flat_counts(rows, flats).select(*RESULT_COLUMNS))
+
+
 def list_municipality_addresses(adresa: DataFrame, flats: DataFrame) -> DataFrame:
     """All addresses with flat counts, positioned within their municipality in lookup order."""
     rows = with_flat_counts(adresa, flats).select("obec_kod", *RESULT_COLUMNS)

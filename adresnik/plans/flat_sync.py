@@ -7,6 +7,8 @@ generation. The old version stays readable until the new one is logged.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from adresnik.plans.store import Store
 from adresnik.schemas import FLAT_COUNTS
 from adresnik.sources.xml_records import count_parsed_records, scan_address_xml, scan_building_xml
 
+LOG = logging.getLogger(__name__)
+
 FLATS_TABLE = "flat_counts"
 FLAT_SCHEMAS = {FLATS_TABLE: FLAT_COUNTS}
 
@@ -46,6 +50,7 @@ def run_flat_sync(store: Store, records: DataFrame, initial: DataFrame, label: s
     live = store.live()
     existing = store.read_table(live["generation"], FLATS_TABLE) if live else initial
     totals = parsed_record_totals(records)
+    LOG.info("parsed %d links and %d counted buildings", totals.get("links", 0), totals.get("buildings", 0))
     generation = store.new_generation()
     store.write_table(generation, FLATS_TABLE, merged_flat_counts(records, existing))
     store.append_log(label, generation, source=label)

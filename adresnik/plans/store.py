@@ -131,3 +131,8 @@ def with_roles(log: DataFrame) -> DataFrame:
     r = F.row_number().over(Window.orderBy(F.desc("seq")))
     role = F.when(r == 1, F.lit("live")).when(r == 2, F.lit("previous")).otherwise(F.lit("retired"))
     return log.select(*LOG_COLUMNS, role.alias("role"))
+
+
+def read_or_empty(store: Store, table: str) -> DataFrame:
+    """The live generation's table, or an empty one with its schema before the first publication."""
+    return store.read_live(table)

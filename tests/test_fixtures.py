@@ -16,7 +16,7 @@ from adresnik.operators import flats as FL
 from adresnik.operators import lookup as L
 from adresnik.operators import normalize as N
 from adresnik.plans import address_sync as S
-from adresnik.plans.store import Store
+from adresnik.plans.store import Store, read_or_empty
 from adresnik.schemas import ARCHIVE_MEMBERS, PUBLISH_LOG, SNAPSHOT_TABLES
 from adresnik.sources.address_csv import scan_address_csv
 from adresnik.sources.xml_records import scan_address_xml, scan_building_xml
@@ -130,6 +130,10 @@ def test_listing_and_search(spark, delivery, records):
     assert sorted(r["adresa_kod"] for r in found.collect()) == [1, 2, 4]
     picked = L.filter_street_numbers(addresses, [("Lípová", [136, 137]), ("Zálesí", [21])])
     assert sorted(r["adresa_kod"] for r in picked.collect()) == [1, 2, 4]
+    listed = L.lookup_addresses(addresses, incoming, 100)
+    assert [(r["adresa_kod"], r["pocet_bytu"]) for r in listed.collect()] == [(3, None), (1, 12), (2, 12), (4, 0)]
+    searched = L.lookup_addresses(addresses, incoming, 100, [("Lípová", [136, 137]), ("Zálesí", [21])])
+    assert [r["adresa_kod"] for r in searched.collect()] == [1, 2, 4]
     tolerant = L.normalized_street_search(requests, addresses, incoming)
     assert sorted((r["request_id"], r["adresa_kod"]) for r in tolerant.collect()) == [(1, 1), (1, 2), (1, 4), (2, 1)]
 
@@ -159,6 +163,7 @@ def test_publishing_sequence(spark, delivery):
     assert run("20240229", a_only, ["CSV/a.csv"]) == ("rejected", ["20240131"])
     assert run("20240229", full, ["CSV/a.csv", "CSV/b.csv"]) == ("published", ["20240131", "20240229"])
     assert run("20240131", full, ["CSV/a.csv", "CSV/b.csv"]) == ("published", ["20240131", "20240229", "20240131"])
+    assert read_or_empty(store, "adresa").count() == 7
     live, previous = store.log_rows()[-1], store.log_rows()[-2]
     assert store.count_table(live["generation"], "adresa") == 7
     assert store.count_table(previous["generation"], "adresa") == 7
