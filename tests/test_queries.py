@@ -231,13 +231,22 @@ def test_orphans_are_flat_rows_outside_the_live_register(spark, sf001, live_adre
 def test_flat_counts_on_arrival_merge_in_arrival_order(spark, sf001):
     got = jobs.sync_flat_counts_on_arrival(spark, sf001).toPandas()
     members = pd.read_parquet(f"{sf001}/archive_members.parquet")
-    arrived = set(members.loc[members["member"].fillna("").str.endswith(".xml"), "member"])
-    initial = pd.read_parquet(f"{sf001}/flat_counts.parquet")
-    assert got["adresa_kod"].is_unique
-    assert set(initial["adresa_kod"]) <= set(got["adresa_kod"])
+    xml = members[members["member"].fillna("").str.endswith(".xml")]
+    arrivals = xml.groupby(["archive", "member"], as_index=False)["archive_modified"].max()
     links = jobs.scan_address_xml(spark, sf001).toPandas()
-    expected_new = set(links.loc[links["file_name"].isin(arrived), "adresa_kod"])
-    assert expected_new <= set(got["adresa_kod"])
+    buildings = jobs.scan_building_xml(spark, sf001).toPandas()
+    table = dict(zip(pd.read_parquet(f"{sf001}/flat_counts.parquet")["adresa_kod"], pd.read_parquet(f"{sf001}/flat_counts.parquet")["pocet_bytu"]))
+    for _, group in sorted(arrivals.groupby("archive"), key=lambda kv: (kv[1]["archive_modified"].max(), kv[0])):
+        files = set(group["member"])
+        own_links = links[links["file_name"].isin(files)].sort_values(["file_name", "record_no"])
+        own_buildings = buildings[buildings["file_name"].isin(files)].sort_values(["file_name", "record_no"])
+        counts = dict(zip(own_buildings["objekt_kod"], own_buildings["pocet_bytu"]))
+        last = own_links.groupby("adresa_kod").tail(1)
+        for a, o in zip(last["adresa_kod"], last["objekt_kod"]):
+            table[int(a)] = None if o == 0 else counts.get(o)
+    want = {k: (None if v is None or pd.isna(v) else int(v)) for k, v in table.items()}
+    have = {int(k): (None if pd.isna(v) else int(v)) for k, v in zip(got["adresa_kod"], got["pocet_bytu"])}
+    assert have == want
 
 
 def test_imputation_beats_municipality_median(spark, sf001):
