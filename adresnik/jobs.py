@@ -482,7 +482,11 @@ def address_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validity runs of every address across the published snapshots."""
+    """Validity runs of every address across the published snapshots.
+
+    The history is kept as a table: each published version's changes are appended to it in
+    publication order, and every step is written as a new version of the table.
+    """
     from adresnik.session import checkpoint_root
 
     lines = _lines(spark, tables_dir)
@@ -493,17 +497,14 @@ def address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     present = set(_deliveries(lines))
     versions = ([live] if live in present else []) + [s[1] for s in plan.steps if s[3] == S.PUBLISHED]
     published = N.normalize_addresses(addresses)
-    states = None
-    for i, v in enumerate(versions):
-        part = published.filter(F.col("delivery") == F.lit(v)).select(
-            F.lit(i).alias("_i"), F.col("delivery").alias("version"), *[c for c in published.columns if c != "delivery"]
-        )
-        states = part if states is None else states.unionByName(part)
-    if states is None:
-        states = published.select(
-            F.lit(0).alias("_i"), F.col("delivery").alias("version"), *[c for c in published.columns if c != "delivery"]
-        ).filter(F.lit(False))
-    return C.address_history(states, versions)
+    run = new_run_folder(spark, "address-history")
+    history = C.empty_history(published.drop("delivery"))
+    for step, version in enumerate(versions):
+        snapshot = published.filter(F.col("delivery") == F.lit(version)).drop("delivery")
+        path = f"{run}/history/{step:06d}"
+        C.append_to_history(history, snapshot, version).write.parquet(path)
+        history = spark.read.parquet(path)
+    return history
 
 
 def street_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

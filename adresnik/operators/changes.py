@@ -100,3 +100,44 @@ def missing_municipality_files(typed_lines: DataFrame, live: str, newer: list[st
     return expanded.join(present, ["delivery", "obec_kod"], "left_anti").select(
         "delivery", "obec_kod", "n_live_lines", "n_live_files"
     )
+
+
+HISTORY_COLUMNS = ["adresa_kod", "valid_from", "valid_to", *ADDRESS_VALUE_COLUMNS]
+
+
+def empty_history(snapshot: DataFrame) -> DataFrame:
+    """A history table with no runs, typed like the address table it follows."""
+    return snapshot.select(
+        "adresa_kod",
+        F.lit(None).cast("string").alias("valid_from"),
+        F.lit(None).cast("string").alias("valid_to"),
+        *ADDRESS_VALUE_COLUMNS,
+    ).filter(F.lit(False))
+
+
+def append_to_history(history: DataFrame, snapshot: DataFrame, version: str) -> DataFrame:
+    """Add one newly published snapshot to the validity history.
+
+    Closed runs stay as they are. An open run whose address is unchanged stays open; one whose
+    address changed or disappeared ends at ``version``; a changed or new address opens a run
+    from ``version``. One full outer join of the open runs with the snapshot, on the address key.
+    """
+    closed = history.filter(F.col("valid_to").isNotNull())
+    open_runs = history.filter(F.col("valid_to").isNull()).select(
+        "adresa_kod", "valid_from", F.struct(*ADDRESS_VALUE_COLUMNS).alias("_old")
+    )
+    now = snapshot.select("adresa_kod", F.struct(*ADDRESS_VALUE_COLUMNS).alias("_new"))
+    both = open_runs.join(now, "adresa_kod", "full")
+    same = F.col("_old").eqNullSafe(F.col("_new"))
+    ended = both.filter(F.col("_old").isNotNull() & ~same).select(
+        "adresa_kod", "valid_from", F.lit(version).alias("valid_to"), *[F.col(f"_old.{c}").alias(c) for c in ADDRESS_VALUE_COLUMNS]
+    )
+    kept = both.filter(F.col("_old").isNotNull() & same).select(
+        "adresa_kod", "valid_from", F.lit(None).cast("string").alias("valid_to"),
+        *[F.col(f"_old.{c}").alias(c) for c in ADDRESS_VALUE_COLUMNS],
+    )
+    opened = both.filter(F.col("_new").isNotNull() & (F.col("_old").isNull() | ~same)).select(
+        "adresa_kod", F.lit(version).alias("valid_from"), F.lit(None).cast("string").alias("valid_to"),
+        *[F.col(f"_new.{c}").alias(c) for c in ADDRESS_VALUE_COLUMNS],
+    )
+    return closed.select(*HISTORY_COLUMNS).unionByName(ended).unionByName(kept).unionByName(opened)

@@ -262,3 +262,20 @@ def test_imputation_beats_municipality_median(spark, sf001):
 def test_gate_examples():
     rows = S.drift_rows("v", {"adresa": 100000, "ulice": 100000, "cobce": 3, "obec": 0}, {"adresa": 105009, "ulice": 94990, "cobce": 4, "obec": 7})
     assert [(str(r[5]), r[6]) for r in rows] == [("5.00", False), ("-5.01", True), ("33.33", True), ("0.00", False)]
+
+
+def test_incremental_history_equals_batch_history(spark, sf001):
+    from adresnik.operators import changes as C
+
+    published = jobs.normalize_addresses(spark, sf001)
+    versions = ["20260131", "20260228", "20260331"]
+    states = None
+    history = C.empty_history(published.drop("delivery"))
+    for i, v in enumerate(versions):
+        snap = published.filter(F.col("delivery") == v)
+        part = snap.select(F.lit(i).alias("_i"), F.col("delivery").alias("version"), *[c for c in snap.columns if c != "delivery"])
+        states = part if states is None else states.unionByName(part)
+        history = C.append_to_history(history, snap.drop("delivery"), v)
+    batch = C.address_history(states, versions).select(*C.HISTORY_COLUMNS)
+    assert history.select(*C.HISTORY_COLUMNS).exceptAll(batch).count() == 0
+    assert batch.exceptAll(history.select(*C.HISTORY_COLUMNS)).count() == 0
