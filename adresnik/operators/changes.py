@@ -66,7 +66,9 @@ def address_history(states: DataFrame, versions: list[str]) -> DataFrame:
 def street_changes(streets: DataFrame, order: DataFrame) -> DataFrame:
     """Street rows present in exactly one of two consecutive deliveries."""
     key = ["obec_kod", "cobce_kod", "nazev"]
-    pairs = order.filter(F.col("previous").isNotNull())
+    # One row per delivery: broadcast, so no delivery's streets meet in one task on a join key
+    # they all share.
+    pairs = F.broadcast(order.filter(F.col("previous").isNotNull()))
     now = pairs.join(streets, "delivery").select("delivery", *key, F.col("ulice_kod").alias("_now"))
     before = pairs.join(streets.withColumnRenamed("delivery", "previous"), "previous").select(
         "delivery", *key, F.col("ulice_kod").alias("_before")

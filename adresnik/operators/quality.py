@@ -68,7 +68,9 @@ def previous_deliveries(lines: DataFrame) -> DataFrame:
 def municipality_drift(published: DataFrame, lines: DataFrame) -> DataFrame:
     """Per (delivery, obec_kod): addresses now and in the preceding delivery, with the gate's change."""
     counts = published.groupBy("delivery", "obec_kod").agg(F.count(F.lit(1)).alias("n"))
-    order = previous_deliveries(lines)
+    # One row per delivery: broadcast, so the join on a delivery key shared by all its rows stays
+    # map-side.
+    order = F.broadcast(previous_deliveries(lines))
     after = counts.select("delivery", "obec_kod", F.col("n").alias("n_after"))
     before = order.filter(F.col("previous").isNotNull()).join(
         counts.select(F.col("delivery").alias("previous"), "obec_kod", F.col("n").alias("n_before")), "previous"

@@ -186,6 +186,9 @@ class FlatArrivals:
         ranked = arrived.select(
             "member", F.dense_rank().over(_ARRIVAL_ORDER).alias("_rank")
         )
+        # One row per arrived XML member: broadcast, since one municipality's file can hold a large
+        # share of all records and must not meet in one task on its file name.
+        ranked = F.broadcast(ranked)
         records = self.records.join(ranked, self.records["file_name"] == ranked["member"]).drop("member")
         live = self.store.live()
         existing = self.store.read_table(live["generation"], FLATS_TABLE) if live else self.initial
