@@ -17,6 +17,12 @@ def live_adresa(spark, sf001):
     return jobs._live_adresa(spark, sf001).toPandas()
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, sf001, odd):
+    """Both the regular tables and the odd-rows copy (nulls, repeats, duplicate keys)."""
+    return sf001 if request.param == "sf0.01" else odd
+
+
 @pytest.fixture(scope="module")
 def flats(spark, sf001):
     return jobs._flats(spark, sf001).toPandas()
@@ -63,8 +69,10 @@ def test_stage_snapshot_counts(spark, sf001):
     assert all(n == 1 for (d, t), n in staged.items() if t == "version")
 
 
-def test_listing_positions_match_a_full_sort(spark, sf001, live_adresa, flats):
-    got = jobs.list_municipality_addresses(spark, sf001).toPandas()
+def test_listing_positions_match_a_full_sort(spark, tables):
+    live_adresa = jobs._live_adresa(spark, tables).toPandas()
+    flats = jobs._flats(spark, tables).toPandas()
+    got = jobs.list_municipality_addresses(spark, tables).toPandas()
     assert len(got) == len(live_adresa)
     expected = live_adresa.copy()
     expected["key"] = expected["nazev_ulice"].map(lambda s: s.encode("utf-8"))
@@ -118,9 +126,9 @@ def _brute_force(requests, adresa, match):
         ("fuzzy_street_search", lambda q, s: (lambda d: d if d <= 1 else None)(_lev(_norm(q), _norm(s)))),
     ],
 )
-def test_searches_match_brute_force(spark, sf001, live_adresa, name, match):
-    got = getattr(jobs, name)(spark, sf001).toPandas()
-    want = _brute_force(_requests(sf001), live_adresa, match)
+def test_searches_match_brute_force(spark, tables, name, match):
+    got = getattr(jobs, name)(spark, tables).toPandas()
+    want = _brute_force(_requests(tables), jobs._live_adresa(spark, tables).toPandas(), match)
     assert set(zip(got["request_id"], got["adresa_kod"])) == set(want)
     if name == "fuzzy_street_search":
         assert {(r, a): d for r, a, d in zip(got["request_id"], got["adresa_kod"], got["distance"])} == want
