@@ -126,9 +126,9 @@ def municipality_extent(published: DataFrame) -> DataFrame:
         F.max(when_located("souradnice_y")).alias("max_y"),
         F.min(when_located("souradnice_x")).alias("min_x"),
         F.max(when_located("souradnice_x")).alias("max_x"),
-        # Averaged as exact decimals, so the result does not depend on the order of summation.
-        F.avg(when_located("souradnice_y")).cast("double").alias("mean_y"),
-        F.avg(when_located("souradnice_x")).cast("double").alias("mean_x"),
+        # The exact decimal sum, divided once as doubles: independent of the order of summation.
+        (F.sum(when_located("souradnice_y")).cast("double") / F.count(when_located("souradnice_y"))).alias("mean_y"),
+        (F.sum(when_located("souradnice_x")).cast("double") / F.count(when_located("souradnice_x"))).alias("mean_x"),
     )
 
 

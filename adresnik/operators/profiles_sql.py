@@ -77,8 +77,10 @@ SELECT delivery, obec_kod,
        max(souradnice_y) FILTER (WHERE souradnice_y <> 0 AND souradnice_x <> 0) AS max_y,
        min(souradnice_x) FILTER (WHERE souradnice_y <> 0 AND souradnice_x <> 0) AS min_x,
        max(souradnice_x) FILTER (WHERE souradnice_y <> 0 AND souradnice_x <> 0) AS max_x,
-       avg(CAST(souradnice_y AS DOUBLE)) FILTER (WHERE souradnice_y <> 0 AND souradnice_x <> 0) AS mean_y,
-       avg(CAST(souradnice_x AS DOUBLE)) FILTER (WHERE souradnice_y <> 0 AND souradnice_x <> 0) AS mean_x
+       CAST(sum(souradnice_y) FILTER (WHERE souradnice_y <> 0 AND souradnice_x <> 0) AS DOUBLE)
+         / count(*) FILTER (WHERE souradnice_y <> 0 AND souradnice_x <> 0) AS mean_y,
+       CAST(sum(souradnice_x) FILTER (WHERE souradnice_y <> 0 AND souradnice_x <> 0) AS DOUBLE)
+         / count(*) FILTER (WHERE souradnice_y <> 0 AND souradnice_x <> 0) AS mean_x
 FROM ({NORMALIZE_ADDRESSES}) GROUP BY delivery, obec_kod
 """
 
