@@ -184,7 +184,7 @@ class FlatArrivals:
             return
         # Within a batch, archives merge in arrival order: a later archive wins for an address.
         ranked = arrived.select(
-            "member", F.dense_rank().over(_ARRIVAL_ORDER).alias("_rank")
+            "member", F.dense_rank().over(arrival_order()).alias("_rank")
         )
         # One row per arrived XML member: broadcast, since one municipality's file can hold a large
         # share of all records and must not meet in one task on its file name.
@@ -199,8 +199,9 @@ class FlatArrivals:
         self.store.retire()
 
 
-# The window runs over one batch's archive list, one row per arrived archive member.
-_ARRIVAL_ORDER = Window.orderBy("arrived", "archive")
+def arrival_order():
+    """Arrival order of archives; the window runs over one batch's list of arrived members."""
+    return Window.orderBy("arrived", "archive")
 
 
 MONITOR_ROWS = StructType(

@@ -126,3 +126,17 @@ def test_deletion_variants_find_every_pair_within_one_edit(spark, pairs):
         assert (r["d"] >= 0) == close
         if close:
             assert r["shared"] > 0
+
+
+def test_every_module_imports_without_a_session():
+    import subprocess
+    import sys
+
+    code = (
+        "import importlib, pkgutil, adresnik\n"
+        "for m in pkgutil.walk_packages(adresnik.__path__, 'adresnik.'):\n"
+        "    importlib.import_module(m.name)\n"
+    )
+    root = __file__.rsplit("/tests/", 1)[0]
+    result = subprocess.run([sys.executable, "-c", code], cwd=root, capture_output=True, text=True, timeout=300)
+    assert result.returncode == 0, result.stderr[-2000:]
