@@ -98,7 +98,9 @@ RECORD_DELIMITER = "</vf:"
 _LAST_OPENING = r"(?s)^.*(<vf:[^\s/>]+(?:\s[^>]*)?>.*)$"
 
 
-def read_xml_records(spark, paths, elements: tuple[str, ...] = (ADDRESS_POINT, BUILDING)) -> DataFrame:
+def read_xml_records(
+    spark, paths, elements: tuple[str, ...] = (ADDRESS_POINT, BUILDING), check_complete: bool = True
+) -> DataFrame:
     """Top-level records of XML export files as (file_name, record_no, xml).
 
     The text source splits each file at ``</vf:`` (a split boundary inside a record is handled by
@@ -106,6 +108,10 @@ def read_xml_records(spark, paths, elements: tuple[str, ...] = (ADDRESS_POINT, B
     most one record, which is completed with its closing tag. Record numbers follow the position
     in the file: split offset, then order within the split, ranked per file without sending a
     whole file to one task.
+
+    With ``check_complete`` a cut file fails the read instead of loading silently: every piece
+    that opens an element must be followed by a piece that starts by closing that element, and
+    the last piece of a file must close its root.
     """
     from adresnik.operators.ranking import rank_within
 
@@ -113,11 +119,45 @@ def read_xml_records(spark, paths, elements: tuple[str, ...] = (ADDRESS_POINT, B
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]*)$", 1).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_seq"),
-        F.regexp_extract(F.col("value"), _LAST_OPENING, 1).alias("_open"),
+        F.col("value"),
+    )
+    opened = F.regexp_extract(F.col("value"), _LAST_OPENING, 1)
+    name = F.regexp_extract(opened, r"^<([^\s/>]+)", 1)
+    pieces = pieces.select(
+        "file_name",
+        "_split",
+        "_seq",
+        opened.alias("_open"),
+        name.alias("_el"),
+        F.regexp_extract(F.col("value"), r"^([^\s/>]+)>", 1).alias("_closes"),
+    )
+    ranked = rank_within(pieces, ["file_name"], ["_split", "_seq"], name="_piece")
+    if check_complete:
+        _check_complete(ranked, elements)
+    records = ranked.filter(F.col("_el").isin(list(elements))).select(
+        "file_name", "_piece", F.concat(F.col("_open"), F.lit("</"), F.col("_el"), F.lit(">")).alias("xml")
+    )
+    numbered = rank_within(records, ["file_name"], ["_piece"], name="record_no")
+    return numbered.select("file_name", F.col("record_no").cast("long"), "xml")
+
+
+def _check_complete(pieces: DataFrame, elements: tuple[str, ...]) -> None:
+    """Raise when a record or a file was cut: compares each piece with the next one of its file."""
+    following = pieces.select(
+        "file_name", (F.col("_piece") - 1).alias("_piece"), F.col("_closes").alias("_next_closes")
+    )
+    paired = pieces.join(following, ["file_name", "_piece"], "left")
+    unclosed = paired.filter(
+        (F.col("_el") != F.lit(""))
+        & (F.col("_next_closes").isNull() | (F.concat(F.lit("vf:"), F.col("_next_closes")) != F.col("_el")))
+    )
+    last = pieces.groupBy("file_name").agg(F.max("_piece").alias("_piece"))
+    ends_early = pieces.join(last, ["file_name", "_piece"]).filter(
+        (F.col("_el") != F.lit(""))
+        | (F.col("_closes") == F.lit(""))
+        | F.concat(F.lit("vf:"), F.col("_closes")).isin(list(elements))
     )
-    name = F.regexp_extract(F.col("_open"), r"^<([^\s/>]+)", 1)
-    records = pieces.select(
-        "file_name", "_split", "_seq", F.concat(F.col("_open"), F.lit("</"), name, F.lit(">")).alias("xml"), name.alias("_el")
-    ).filter(F.col("_el").isin(list(elements)))
-    ranked = rank_within(records.drop("_el"), ["file_name"], ["_split", "_seq"], name="record_no")
-    return ranked.select("file_name", F.col("record_no").cast("long"), "xml")
+    # One name per damaged file: the list is as long as the number of files, not of records.
+    bad = sorted(r["file_name"] for r in unclosed.select("file_name").union(ends_early.select("file_name")).distinct().collect())
+    if bad:
+        raise ValueError("XML export cut short: " + ", ".join(bad))
