@@ -299,13 +299,22 @@ def stage_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage every delivery as a generation and report the row counts read back from it."""
     store = Store(spark, new_run_folder(spark, "stage"), SNAPSHOT_TABLES)
     lines = _lines(spark, tables_dir)
+    addresses = _checkpointed_addresses(spark, tables_dir)
     rows = []
     for delivery in _deliveries(lines):
-        generation = S.stage_snapshot(store, lines, delivery)
+        generation = S.stage_snapshot(store, lines, delivery, addresses)
         rows.extend((delivery, t, store.count_table(generation, t)) for t in SNAPSHOT_TABLES)
     return spark.createDataFrame(rows, "delivery string, table_name string, n_rows bigint")
 
 
+def _checkpointed_addresses(spark, tables_dir) -> DataFrame:
+    """Deduplicated addresses of every delivery, checkpointed once to the shared checkpoint folder."""
+    from adresnik.session import checkpoint_root
+
+    checkpoint_root(spark)
+    return _addresses(spark, tables_dir).checkpoint(eager=True)
+
+
 def _deliveries(lines: DataFrame) -> list[str]:
     """Delivery versions present in the lines: one per month, a short list."""
     return sorted(r["delivery"] for r in lines.select("delivery").distinct().collect())
@@ -323,10 +332,11 @@ def publish_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = Store(spark, new_run_folder(spark, "publish"), SNAPSHOT_TABLES)
     store.seed(_log(spark, tables_dir))
     lines = _lines(spark, tables_dir)
+    addresses = _checkpointed_addresses(spark, tables_dir)
     live = store.live()
     for delivery in _deliveries(lines):
         if live is None or delivery > live["version"]:
-            store.append_log(delivery, S.stage_snapshot(store, lines, delivery))
+            store.append_log(delivery, S.stage_snapshot(store, lines, delivery, addresses))
     store.retire()
     return with_roles(store.read_log())
 
@@ -337,10 +347,7 @@ def _live_adresa(spark, tables_dir) -> DataFrame:
     The deduplicated addresses of every delivery feed both the gate's counts and the live table,
     so they are checkpointed once to the shared checkpoint folder instead of computed twice.
     """
-    from adresnik.session import checkpoint_root
-
-    checkpoint_root(spark)
-    addresses = _addresses(spark, tables_dir).checkpoint(eager=True)
+    addresses = _checkpointed_addresses(spark, tables_dir)
     live = _plan(spark, tables_dir, addresses=addresses).live_after
     return N.normalize_addresses(addresses).filter(F.col("delivery") == F.lit(live)).drop("delivery")
 
@@ -487,11 +494,8 @@ def address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     The history is kept as a table: each published version's changes are appended to it in
     publication order, and every step is written as a new version of the table.
     """
-    from adresnik.session import checkpoint_root
-
     lines = _lines(spark, tables_dir)
-    checkpoint_root(spark)
-    addresses = _addresses(spark, tables_dir).checkpoint(eager=True)
+    addresses = _checkpointed_addresses(spark, tables_dir)
     plan = _plan(spark, tables_dir, addresses=addresses)
     live = _initial_live(spark, tables_dir)
     present = set(_deliveries(lines))

@@ -114,6 +114,8 @@ def impute_missing_flat_counts(features: DataFrame) -> tuple[DataFrame, DataFram
     train, holdout = split_labelled(features)
     train = train.persist()
     model, medians = fit_flat_model(train)
+    medians = medians.checkpoint(eager=True)
+    train.unpersist()
     targets = features.filter(F.col("pocet_bytu").isNull())
     predictions = predict_flats(model, medians, targets).select("objekt_kod", "pocet_bytu_pred")
     evaluation = predict_flats(model, medians, holdout).join(
