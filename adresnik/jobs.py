@@ -365,6 +365,13 @@ def _requests(spark, tables_dir):
     return table(spark, tables_dir, "lookup_requests")
 
 
+def _flats_of_matches(spark, tables_dir):
+    """Flat counts computed for the matched addresses only (see ``flat_counts_for``)."""
+    records = _records(spark, tables_dir)
+    existing = table(spark, tables_dir, "flat_counts")
+    return lambda keys: FS.flat_counts_for(keys, records, existing)
+
+
 def list_municipality_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every live address with its flat count and position in its municipality."""
     return L.list_municipality_addresses(_live_adresa(spark, tables_dir), _flats(spark, tables_dir))
@@ -372,26 +379,30 @@ def list_municipality_addresses(spark: SparkSession, tables_dir: str) -> DataFra
 
 def search_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answers to every lookup request by exact street name."""
-    return L.search_addresses(_requests(spark, tables_dir), _live_adresa(spark, tables_dir), _flats(spark, tables_dir))
+    return L.search_addresses(
+        _requests(spark, tables_dir), _live_adresa(spark, tables_dir), _flats_of_matches(spark, tables_dir)
+    )
 
 
 def normalized_street_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answers comparing street names without case, accents, Unicode form or trailing spaces."""
     return L.normalized_street_search(
-        _requests(spark, tables_dir), _live_adresa(spark, tables_dir), _flats(spark, tables_dir)
+        _requests(spark, tables_dir), _live_adresa(spark, tables_dir), _flats_of_matches(spark, tables_dir)
     )
 
 
 def fuzzy_street_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answers tolerating one typing error in the street name."""
-    return L.fuzzy_street_search(_requests(spark, tables_dir), _live_adresa(spark, tables_dir), _flats(spark, tables_dir))
+    return L.fuzzy_street_search(
+        _requests(spark, tables_dir), _live_adresa(spark, tables_dir), _flats_of_matches(spark, tables_dir)
+    )
 
 
 def request_hit_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request: pairs asked and hits of the exact, normalised and tolerant searches."""
     requests = _requests(spark, tables_dir)
     adresa = _live_adresa(spark, tables_dir)
-    flats = _flats(spark, tables_dir)
+    flats = _flats_of_matches(spark, tables_dir)
     return L.request_hit_rates(
         requests,
         L.search_addresses(requests, adresa, flats),

@@ -87,8 +87,14 @@ def rank_in_request(rows: DataFrame) -> DataFrame:
     return rows.withColumn("position", F.row_number().over(order))
 
 
-def _answer(matches: DataFrame, adresa: DataFrame, flats: DataFrame, extra: list[str]) -> DataFrame:
-    rows = with_flat_counts(matches.join(adresa, "adresa_kod"), flats)
+def flats_of(flats, keys: DataFrame) -> DataFrame:
+    """``flats`` is a flat-count table, or a function giving the flat counts of the addresses in ``keys``."""
+    return flats(keys) if callable(flats) else flats
+
+
+def _answer(matches: DataFrame, adresa: DataFrame, flats, extra: list[str]) -> DataFrame:
+    found = matches.join(adresa, "adresa_kod")
+    rows = with_flat_counts(found, flats_of(flats, matches.select("adresa_kod")))
     return rank_in_request(rows.select("request_id", *RESULT_COLUMNS, *extra))
 
 

@@ -36,6 +36,23 @@ def merged_flat_counts(records: DataFrame, existing: DataFrame) -> DataFrame:
     return upsert_flat_counts(existing, incoming_from_records(records)).select("adresa_kod", "pocet_bytu")
 
 
+def flat_counts_for(keys: DataFrame, records: DataFrame, existing: DataFrame) -> DataFrame:
+    """The merged flat counts of just the addresses in ``keys`` (a column ``adresa_kod``).
+
+    Equal to the full merge restricted to those addresses: links are kept for those addresses
+    only, buildings for the buildings their links name, and the kept table for those addresses,
+    each by a semi-join, so a lookup touches work in proportion to its answer.
+    """
+    wanted = keys.select(F.col("adresa_kod").cast("long").alias("_k")).distinct()
+    links = scan_address_xml(records)
+    links = links.join(wanted, links["adresa_kod"].cast("long") == wanted["_k"], "left_semi")
+    named = links.select(F.col("objekt_kod").alias("_o")).distinct()
+    buildings = scan_building_xml(records)
+    buildings = buildings.join(named, buildings["objekt_kod"] == named["_o"], "left_semi")
+    kept = existing.join(wanted, existing["adresa_kod"].cast("long") == wanted["_k"], "left_semi")
+    return upsert_flat_counts(kept, incoming_flat_counts(links, buildings)).select("adresa_kod", "pocet_bytu")
+
+
 def parsed_record_totals(records: DataFrame) -> dict[str, int]:
     """Records extracted per kind over all files; a two-row result on the driver."""
     rows = count_parsed_records(records).groupBy("kind").agg(F.sum("n_records").alias("n")).collect()

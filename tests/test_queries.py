@@ -287,3 +287,15 @@ def test_incremental_history_equals_batch_history(spark, sf001):
     batch = C.address_history(states, versions).select(*C.HISTORY_COLUMNS)
     assert history.select(*C.HISTORY_COLUMNS).exceptAll(batch).count() == 0
     assert batch.exceptAll(history.select(*C.HISTORY_COLUMNS)).count() == 0
+
+
+def test_flat_counts_for_some_addresses_equal_the_full_merge(spark, tables):
+    from adresnik.plans import flat_sync as FS
+
+    records = jobs.table(spark, tables, "xml_records")
+    existing = jobs.table(spark, tables, "flat_counts")
+    full = FS.merged_flat_counts(records, existing)
+    keys = full.select("adresa_kod").filter(F.col("adresa_kod") % 7 == 3).union(spark.createDataFrame([(-1,)], "adresa_kod long"))
+    part = FS.flat_counts_for(keys, records, existing)
+    want = full.join(keys, "adresa_kod", "left_semi")
+    assert part.exceptAll(want).count() == 0 and want.exceptAll(part).count() == 0
