@@ -153,7 +153,9 @@ def cluster_for_lookup(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 
-def stage_snapshot(store: Store, lines: DataFrame, version: str, deduplicated: DataFrame | None = None) -> str:
+def stage_snapshot(
+    store: Store, lines: DataFrame, version: str, deduplicated: DataFrame | None = None, generation: str | None = None
+) -> str:
     """Write a version's five tables (and its quarantined lines) into a fresh generation.
 
     The deduplicated addresses feed all four tables, so they are persisted once; if an executor
@@ -164,7 +166,7 @@ def stage_snapshot(store: Store, lines: DataFrame, version: str, deduplicated: D
     source = N.dedup_addresses(N.coerce_address_lines(own)) if deduplicated is None else deduplicated
     addresses = source.filter(F.col("delivery") == F.lit(version)).persist()
     try:
-        generation = store.new_generation()
+        generation = generation or store.new_generation()
         published = N.normalize_addresses(addresses)
         store.write_table(generation, "adresa", cluster_for_lookup(published.drop("delivery"), ADDRESS_LAYOUT))
         store.write_table(generation, "obec", N.derive_municipalities(addresses))
@@ -206,6 +208,10 @@ def run_address_sync(store: Store, lines: DataFrame, listing: DataFrame, publish
     counts = _counts_from_lines(lines, needed, addresses)
     if live_in_store:
         counts[live_version] = snapshot_counts(store, live["generation"])
+    elif live is not None and counts.get(live_version):
+        # The live snapshot predates this store but its delivery is at hand: rebuild it under the
+        # generation the log names, so it stays readable as the previous snapshot after a publish.
+        stage_snapshot(store, lines, live_version, addresses, generation=live["generation"])
 
     def publish(cand):
         generation = stage_snapshot(store, lines, cand.version, addresses)

@@ -43,6 +43,16 @@ def test_sync_decisions(spark, sf001):
     assert [tuple(s) for s in plan.steps] == [tuple(r) for r in steps]
 
 
+def test_previous_snapshot_stays_readable(spark, sf001):
+    store, outcome = jobs._run_sync(spark, sf001)
+    live, previous = store.log_rows()[-1], store.log_rows()[-2]
+    assert (live["version"], previous["version"]) == ("20260331", "20260131")
+    counts = {(r["delivery"], r["table_name"]): r["n_rows"] for r in jobs.count_tables(spark, sf001).collect()}
+    for row in (live, previous):
+        assert store.count_table(row["generation"], "adresa") == counts[(row["version"], "adresa")]
+        assert store.count_table(row["generation"], "ulice") == counts[(row["version"], "ulice")]
+
+
 def test_publish_history_roles(spark, sf001):
     log = jobs.publish_history(spark, sf001).orderBy("seq").collect()
     assert [r["seq"] for r in log] == [1, 2, 3, 4]
