@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adresnik.llm import (
-    boosted_quality, decontamination, host_rules, license_scan, personal_data, repeated_lines, simhash, toxicity,
+    boosted_quality, compression_model, decontamination, host_rules, license_scan, packing, personal_data, repeated_lines, simhash, toxicity,
 )
 
 
@@ -107,3 +109,19 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as pieces of token sequences that mix the sources evenly.
+
+    The tokenizer is ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    packed = packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer, end_id=2)
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "source")
+
+
+def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of every document under a byte model and under word counts, from six sevenths of the texts."""
+    scores = compression_model.score_texts(table(spark, tables_dir, "documents"), id_remainder(7) != 2)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -155,8 +155,8 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 6, batch: int = 64
 
 
 def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The threshold with the highest F1 value; of equally good ones the middle."""
-    candidates = np.linspace(0.05, 0.95, 19)
+    """The threshold from 0.2 to 0.8 with the highest F1 value; of equally good ones the middle."""
+    candidates = np.linspace(0.2, 0.8, 13)
     f1 = np.array([2 * (labels * (scores >= t)).sum() / max(1, (scores >= t).sum() + labels.sum()) for t in candidates])
     return float(np.median(candidates[f1 >= f1.max() - 1e-12]))
 
