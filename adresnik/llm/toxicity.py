@@ -141,12 +141,14 @@ class Network:
         self.step("offset", self.offset, error.sum(keepdims=True), rate)
 
 
-def train(texts: list[str], labels: np.ndarray, epochs: int = 6, batch: int = 64, seed: int = 7) -> Network:
+def train(texts: list[str], labels: np.ndarray, epochs: int = 6, batch: int = 64, min_steps: int = 200, seed: int = 7) -> Network:
+    """Fit a network in at least ``epochs`` passes and ``min_steps`` steps; with one label only, it keeps its start."""
     network, random = Network.new(seed), np.random.default_rng(seed)
     share = np.clip(labels.mean(), 0.001, 0.999) if len(labels) else 0.5
     network.offset[:] = np.log(share / (1 - share))
     column = pa.array(texts, pa.large_string())
-    for _ in range(epochs if 0 < labels.sum() < len(labels) else 0):
+    passes = max(epochs, -(-min_steps * batch // max(1, len(texts))))
+    for _ in range(passes if 0 < labels.sum() < len(labels) else 0):
         order = random.permutation(len(texts))
         for rows in np.split(order, np.arange(batch, len(order), batch)):
             [chunk] = chunks(column.take(pa.array(rows)), chunk_bytes=1 << 62)
