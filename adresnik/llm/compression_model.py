@@ -25,7 +25,9 @@ ORDER = 4
 SYMBOLS = 256
 #: Ends every text and stands for what is before its first byte; UTF-8 text never has this byte.
 END = 0xFF
-BLOCK_BYTES = 24_000_000
+BLOCK_BYTES = 16_000_000
+#: Bytes worked on at once; a byte takes about a hundred bytes of arrays.
+CHUNK_BYTES = 1 << 20
 
 
 def byte_sequences(texts: Texts) -> np.ndarray:
@@ -56,7 +58,7 @@ def count_block(documents: pa.Table) -> pa.Table:
     The end of a text is a word without letters.
     """
     training, at, parts = documents["training"].to_numpy(), 0, []
-    for chunk in chunks(documents["text"].combine_chunks()):
+    for chunk in chunks(documents["text"].combine_chunks(), CHUNK_BYTES):
         own = training[at : at + len(chunk)].astype(float)
         at += len(chunk)
         sequences, words = encoded(chunk)
@@ -163,7 +165,7 @@ def score_texts(
         spelled, count = by_word["word"].combine_chunks(), by_word["value"].to_numpy()
         end_count = count[pc.index(spelled, b"").as_py()] if len(texts) else 0
         columns: list[list[np.ndarray]] = [[], [], [], []]
-        for chunk in chunks(texts["text"].combine_chunks()):
+        for chunk in chunks(texts["text"].combine_chunks(), CHUNK_BYTES):
             sequences, words = encoded(chunk)
             priced = price[np.searchsorted(keys, sequences.dictionary.to_numpy())][sequences.indices.to_numpy()]
             counts = count[pc.index_in(words.distinct.cast(pa.binary()), spelled).to_numpy()][words.codes]
