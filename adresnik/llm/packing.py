@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from adresnik.llm.storage import stored
-from adresnik.llm.words import WHITESPACE, Texts, chunks, runs
+from adresnik.llm.words import NOT_ALPHANUMERIC, WHITESPACE, Texts, chunks, runs
 
 WINDOW = 4096
 #: Characters of text in one lane, and lanes whose ends are packed together.
@@ -29,51 +29,96 @@ LANE_CHARS = 8_000_000
 LANES_PER_END = 1024
 SPECIAL = b"<|"
 SEPARATOR = "<|endoftext|>"
-CACHED_WORDS = 400_000
+WORD_END = "</w>"
+REMEMBERED_PARTS = 500_000
+
+ALPHANUMERIC = ~NOT_ALPHANUMERIC & (np.arange(256) < 128)
+PUNCTUATION = NOT_ALPHANUMERIC & ~WHITESPACE & (np.arange(256) > 0x20) & (np.arange(256) != ord("'")) & (np.arange(256) != 0x7F)
+
+
+def part_breaks(data: np.ndarray) -> np.ndarray:
+    """Bytes between a letter or digit and ASCII punctuation, in either order.
+
+    The tokenizer never joins the two, except for an apostrophe, which is therefore no punctuation
+    here. Letters are those of ASCII and the accented ones from U+00C0 to U+00FF.
+    """
+    accented = np.zeros(len(data), bool)
+    accented[1:] = (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    ends_letter = ALPHANUMERIC[data] | accented
+    starts_letter = ALPHANUMERIC[data]
+    starts_letter[:-1] |= accented[1:]
+    mark, out = PUNCTUATION[data], np.zeros(len(data), bool)
+    out[1:] = (ends_letter[:-1] & mark[1:]) | (mark[:-1] & starts_letter[1:])
+    return out
 
 
 class WordTokenizer:
-    """Token ids of texts whose tokenizer never joins characters across white space.
+    """Token ids of texts whose tokenizer ignores case and never joins characters across white space.
 
-    Each different word is tokenized once and remembered, up to a fixed number of words.
+    Each different part of a word is tokenized once and remembered. Parts live in two generations:
+    when the younger one is full it becomes the older one, whose parts not used since are forgotten.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED_PARTS):
         self.tokenizer = Tokenizer.from_file(path)
         self.separator = self.tokenizer.token_to_id(SEPARATOR)
-        self.known: dict[bytes, np.ndarray] = {}
-
-    def learn(self, words: list[bytes]) -> None:
-        if len(self.known) + len(words) > CACHED_WORDS:
-            self.known.clear()
-        plain = [w for w in words if SPECIAL not in w]
-        for word in (w for w in words if SPECIAL in w):
-            self.known[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.uint32)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+        self.remembered = remembered
+        self.young: dict[bytes, bytes] = {}
+        self.old: dict[bytes, bytes] = {}
+
+    def learn(self, parts: list[bytes]) -> None:
+        """Tokenize parts and remember their ids as little-endian 32-bit numbers."""
+        spelled = [(w, w.decode()) for w in parts]
+        letters = [x for x in spelled if x[1].isalpha()]
+        others = [x for x in spelled if not x[1].isalpha()]
+        for at in range(0, len(letters), 2000):
+            some = letters[at : at + 2000]
+            ids = self.ids(" ".join([w for _, w in some]))
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) == len(some):  # so each part has exactly one last token
+                self.remember(some, ids, np.append(0, ends[:-1]), ends)
+            else:
+                others += some
+        for word, text in (x for x in others if SPECIAL in x[0]):
+            self.young[word] = self.ids(text).tobytes()
+        plain = [x for x in others if SPECIAL not in x[0]]
         for at in range(0, len(plain), 2000):
-            part = plain[at : at + 2000]
-            joined = SEPARATOR.join(w.decode() for w in part)
-            [encoded] = self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)
-            ids = np.array(encoded.ids, np.uint32)
-            for word, own in zip(part, np.split(ids, np.flatnonzero(ids == self.separator))):
-                self.known[word] = own[1:] if len(own) and own[0] == self.separator else own
+            some = plain[at : at + 2000]
+            ids = np.append(self.ids(SEPARATOR.join([w for _, w in some])), np.uint32(self.separator))
+            ends = np.flatnonzero(ids == self.separator)
+            self.remember(some, ids, np.append(0, ends[:-1] + 1), ends)
+
+    def ids(self, text: str) -> np.ndarray:
+        [encoded] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, "<u4")
+
+    def remember(self, parts: list[tuple[bytes, str]], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        data = ids.tobytes()
+        self.young.update([(w, data[a:b]) for (w, _), a, b in zip(parts, (4 * starts).tolist(), (4 * ends).tolist())])
 
     def encode(self, texts: Texts, end: int) -> list[np.ndarray]:
         """The ids of each text, followed by the id ``end``."""
-        words = runs(texts, WHITESPACE)
-        different = words.distinct.to_pylist()
-        missing = [w for w in different if w not in self.known]
-        if missing:
-            kept = {w: self.known[w] for w in different if w in self.known}
-            self.learn(missing)
-            self.known.update(kept)
-        ids = [self.known[w] for w in different] + [np.array([end], np.uint32)]
-        lengths = np.array([len(i) for i in ids])
-        codes = np.insert(words.codes, words.first[1:], len(different))
-        flat, begins = np.concatenate(ids), np.cumsum(lengths) - lengths
+        if SPECIAL in texts.data.tobytes():  # special tokens count with their case and as a whole
+            parts = runs(texts, WHITESPACE)
+        else:
+            parts = runs(texts.lowered(), WHITESPACE, part_breaks(texts.data))
+        different = parts.distinct.to_pylist()
+        if len(self.young) + len(different) > self.remembered:
+            self.young, self.old = {}, self.young
+        young, old = self.young, self.old
+        missing = [w for w in different if w not in young]
+        young.update([(w, old[w]) for w in missing if w in old])
+        self.learn([w for w in missing if w not in old])
+        found = [young[w] for w in different] + [np.array([end], "<u4").tobytes()]
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        codes = np.insert(parts.codes, parts.first[1:], len(different))
+        flat, begins = np.frombuffer(b"".join(found), "<u4"), np.cumsum(lengths) - lengths
         sizes = lengths[codes]
         ends = np.cumsum(sizes)
         tokens = flat[np.repeat(begins[codes] - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
-        bounds = ends[words.first[1:] + np.arange(len(texts))]
+        bounds = ends[parts.first[1:] + np.arange(len(texts))]
         return np.split(tokens, bounds[:-1])
 
 
@@ -81,7 +126,7 @@ _tokenizers: dict[str, WordTokenizer] = {}
 
 
 def word_tokenizer(path: str) -> WordTokenizer:
-    """The process's tokenizer for a file, kept between tasks together with the words it knows."""
+    """The process's tokenizer for a file, kept between tasks together with what it remembers."""
     if path not in _tokenizers:
         _tokenizers[path] = WordTokenizer(path)
     return _tokenizers[path]

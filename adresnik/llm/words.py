@@ -110,7 +110,8 @@ class Runs:
         return self.encoded.dictionary
 
 
-def runs(texts: Texts, separators: np.ndarray) -> Runs:
+def runs(texts: Texts, separators: np.ndarray, breaks: np.ndarray | None = None) -> Runs:
+    """The runs of all texts. ``breaks`` marks bytes that begin a run of their own without a separator."""
     data, offsets = texts.data, texts.offsets
     inside = ~separators[data]
     opens, closes = inside.copy(), inside.copy()
@@ -119,6 +120,9 @@ def runs(texts: Texts, separators: np.ndarray) -> Runs:
     filled = np.flatnonzero(np.diff(offsets))
     opens[offsets[filled]] = inside[offsets[filled]]
     closes[offsets[filled + 1] - 1] = inside[offsets[filled + 1] - 1]
+    if breaks is not None:
+        opens |= breaks & inside
+        closes[:-1] |= breaks[1:] & inside[:-1]
     return Runs(texts, inside, np.flatnonzero(opens), np.flatnonzero(closes) + 1)
 
 
