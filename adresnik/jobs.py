@@ -22,7 +22,7 @@ from adresnik.plans import address_sync as S
 from adresnik.plans import flat_sync as FS
 from adresnik.plans.store import Store, with_roles
 from adresnik.schemas import SNAPSHOT_TABLES
-from adresnik.session import new_run_folder
+from adresnik.session import checkpoint_root, new_run_folder
 from adresnik.sources import landing as LD
 from adresnik.sources import xml_records as X
 
@@ -31,27 +31,17 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give row-by-row parsing at least one task per core.
-
-    Raw exports can arrive as few large files that Spark reads as a handful of splits; the
-    parsing after the scan is CPU-bound, so such inputs are spread round-robin first. Inputs that
-    already have enough splits, as any large delivery does, are left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def _lines(spark, tables_dir):
-    return spread(table(spark, tables_dir, "address_lines"))
+    return table(spark, tables_dir, "address_lines")
 
 
-def _addresses(spark, tables_dir):
-    return N.dedup_addresses(N.coerce_address_lines(_lines(spark, tables_dir)))
+def _addresses(spark, tables_dir, *columns: str):
+    """Deduplicated addresses with the given columns beside their key, or with all."""
+    return N.dedup_addresses(N.coerce_address_lines(_lines(spark, tables_dir)), list(columns) or None)
 
 
-def _published(spark, tables_dir):
-    return N.normalize_addresses(_addresses(spark, tables_dir))
+def _published(spark, tables_dir, *columns: str):
+    return N.normalize_addresses(_addresses(spark, tables_dir, *columns))
 
 
 # --- normalisation ------------------------------------------------------------------------------
@@ -69,7 +59,7 @@ def dedup_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fill_street_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Street names after the neighbourhood-name fallback, flagged where it applied."""
-    return N.fill_street_name(_addresses(spark, tables_dir))
+    return N.fill_street_name(_addresses(spark, tables_dir, "ulice_kod", "nazev_ulice", "nazev_cobce"))
 
 
 def normalize_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,17 +69,21 @@ def normalize_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def derive_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The municipality table of every delivery."""
-    return N.derive_municipalities(_addresses(spark, tables_dir))
+    return N.derive_municipalities(_addresses(spark, tables_dir, "obec_kod", "nazev_obce"))
 
 
 def derive_neighbourhoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The neighbourhood table of every delivery."""
-    return N.derive_neighbourhoods(_addresses(spark, tables_dir))
+    return N.derive_neighbourhoods(
+        _addresses(spark, tables_dir, "cobce_kod", "obec_kod", "nazev_cobce", "nazev_momc", "nazev_mop")
+    )
 
 
 def derive_streets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The street table of every delivery."""
-    return N.derive_streets(_published(spark, tables_dir))
+    return N.derive_streets(
+        _published(spark, tables_dir, "ulice_kod", "obec_kod", "cobce_kod", "nazev_ulice", "nazev_cobce")
+    )
 
 
 # --- quality and drift --------------------------------------------------------------------------
@@ -132,7 +126,7 @@ def duplicate_address_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _records(spark, tables_dir):
-    return spread(table(spark, tables_dir, "xml_records"))
+    return table(spark, tables_dir, "xml_records")
 
 
 def _links(spark, tables_dir):
@@ -309,8 +303,6 @@ def stage_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _checkpointed_addresses(spark, tables_dir) -> DataFrame:
     """Deduplicated addresses of every delivery, checkpointed once to the shared checkpoint folder."""
-    from adresnik.session import checkpoint_root
-
     checkpoint_root(spark)
     return _addresses(spark, tables_dir).checkpoint(eager=True)
 
@@ -344,12 +336,13 @@ def publish_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _live_adresa(spark, tables_dir) -> DataFrame:
     """The address table live after the sync's decisions, computed without writing a snapshot.
 
-    The deduplicated addresses of every delivery feed both the gate's counts and the live table,
-    so they are checkpointed once to the shared checkpoint folder instead of computed twice.
+    The live version is decided on the few columns that the gate counts; only that delivery's lines
+    are then read in full. They are checkpointed because searches use them several times.
     """
-    addresses = _checkpointed_addresses(spark, tables_dir)
-    live = _plan(spark, tables_dir, addresses=addresses).live_after
-    return N.normalize_addresses(addresses).filter(F.col("delivery") == F.lit(live)).drop("delivery")
+    checkpoint_root(spark)
+    live = _plan(spark, tables_dir).live_after
+    own = _lines(spark, tables_dir).filter(F.col("delivery") == F.lit(live))
+    return N.normalize_addresses(N.dedup_addresses(N.coerce_address_lines(own))).drop("delivery").checkpoint(eager=True)
 
 
 def cluster_for_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -458,12 +451,12 @@ def postcode_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def postcode_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses, municipalities and neighbourhoods per postcode and delivery."""
-    return P.postcode_summary(_published(spark, tables_dir))
+    return P.postcode_summary(_published(spark, tables_dir, "psc", "obec_kod", "cobce_kod"))
 
 
 def municipality_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bounding box and mean position of each municipality's located addresses."""
-    return P.municipality_extent(_published(spark, tables_dir))
+    return P.municipality_extent(_published(spark, tables_dir, "obec_kod", "souradnice_y", "souradnice_x"))
 
 
 def future_dated_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:

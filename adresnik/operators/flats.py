@@ -7,7 +7,7 @@ two fields, which Spark aggregates partially before shuffling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adresnik.sources.xml_records import BUILDING, municipality_of_file
@@ -150,17 +150,22 @@ def duplicate_address_points(links: DataFrame) -> DataFrame:
     return grouped.filter(F.col("n_rows") > 1)
 
 
-def approx_flat_quantiles(buildings: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Approximate median and 90th percentile of flats per counted building, per municipality.
+def approx_flat_quantiles(buildings: DataFrame) -> DataFrame:
+    """Median and 90th percentile of flats per counted building, per municipality, by nearest rank.
 
-    ``percentile_approx`` keeps a mergeable sketch per group, so no group is ever collected whole;
-    ``accuracy`` bounds the rank error at 1/accuracy.
+    Flat counts take at most 32,768 values, so a municipality's buildings are counted by value
+    first; the running totals over those few rows give the ranks exactly.
     """
     last = last_per_key(buildings, "objekt_kod", ["pocet_bytu"]).withColumn(
         "obec_kod", municipality_of_file(F.col("file_name"))
     )
-    q = F.percentile_approx(F.col("pocet_bytu").cast("int"), [0.5, 0.9], accuracy)
-    grouped = last.groupBy("obec_kod").agg(F.count(F.lit(1)).alias("n_counted"), q.alias("q"))
-    return grouped.select(
-        "obec_kod", "n_counted", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90")
+    values = last.groupBy("obec_kod", F.col("pocet_bytu").cast("int").alias("flats")).agg(F.count(F.lit(1)).alias("n"))
+    municipality = Window.partitionBy("obec_kod")
+    ranked = values.select(
+        "obec_kod", "flats", "n", F.sum("n").over(municipality.orderBy("flats")).alias("up_to"), F.sum("n").over(municipality).alias("all")
+    )
+    return ranked.groupBy("obec_kod").agg(
+        F.sum("n").alias("n_counted"),
+        F.min(F.when(2 * F.col("up_to") >= F.col("all"), F.col("flats"))).alias("p50"),
+        F.min(F.when(10 * F.col("up_to") >= 9 * F.col("all"), F.col("flats"))).alias("p90"),
     )

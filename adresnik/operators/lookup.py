@@ -68,7 +68,7 @@ def _request_numbers(requests: DataFrame, name_col: str) -> DataFrame:
         requests.filter(F.col(name_col).isNotNull() & (F.size("cisla_domovni") > 0))
         .select(
             "request_id",
-            F.col("obec_kod").cast("int").alias("obec_kod"),
+            F.col("obec_kod").cast("long").alias("obec_kod"),
             F.col(name_col).alias("_name"),
             F.explode("cisla_domovni").alias("cislo_domovni"),
         )
@@ -136,7 +136,7 @@ def normalized_street_search(requests: DataFrame, adresa: DataFrame, flats: Data
 def fuzzy_street_search(requests: DataFrame, adresa: DataFrame, flats: DataFrame) -> DataFrame:
     """As the normalised search, tolerating one inserted, deleted or substituted character."""
     keyed = _keyed_requests(requests)
-    req_names = keyed.select(F.col("obec_kod").cast("int").alias("obec_kod"), "_req_key").distinct()
+    req_names = keyed.select(F.col("obec_kod").cast("long").alias("obec_kod"), "_req_key").distinct()
     streets = street_keys(adresa)
     req_variants = req_names.select("obec_kod", "_req_key", F.explode(deletion_variants(F.col("_req_key"))).alias("_v"))
     street_variants = streets.select(

@@ -55,12 +55,17 @@ def _first_per_key(df: DataFrame, keys: list[str], order: list[str], carry: list
     return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in carry])
 
 
-def dedup_addresses(typed: DataFrame) -> DataFrame:
-    """Keep, per (delivery, adresa_kod), the first line by file_name then line_no."""
-    carry = [c for c in ADDRESS_COLUMNS if c != "adresa_kod"]
+def dedup_addresses(typed: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Keep, per (delivery, adresa_kod), the first line by file_name then line_no.
+
+    ``columns`` names the fields that the caller needs beside the key (default: all). Only those are
+    read, converted and shuffled: Spark can't tell which parts of the compared struct go unused.
+    """
+    wanted = ADDRESS_COLUMNS if columns is None else [c for c in ADDRESS_COLUMNS if c in columns or c == "adresa_kod"]
+    carry = [c for c in wanted if c != "adresa_kod"]
     best = F.min(F.struct("file_name", "line_no", *carry)).alias("_best")
     return typed.groupBy("delivery", "adresa_kod").agg(best).select(
-        "delivery", *[F.col(f"_best.{c}").alias(c) if c != "adresa_kod" else F.col(c) for c in ADDRESS_COLUMNS]
+        "delivery", *[F.col(f"_best.{c}").alias(c) if c != "adresa_kod" else F.col(c) for c in wanted]
     )
 
 
@@ -80,8 +85,12 @@ def fill_street_name(addresses: DataFrame) -> DataFrame:
 
 
 def normalize_addresses(addresses: DataFrame) -> DataFrame:
-    """The published address table: street names filled, the four dimension names dropped."""
-    cols = [filled_street_name().alias(c) if c == "nazev_ulice" else F.col(c) for c in PUBLISHED_ADDRESS_COLUMNS]
+    """The published address table: street names filled, the four dimension names dropped.
+
+    Addresses that carry only some of the columns keep those.
+    """
+    present = [c for c in PUBLISHED_ADDRESS_COLUMNS if c in addresses.columns]
+    cols = [filled_street_name().alias(c) if c == "nazev_ulice" else F.col(c) for c in present]
     return addresses.select("delivery", *cols)
 
 

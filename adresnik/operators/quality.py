@@ -11,13 +11,17 @@ from adresnik.operators.normalize import coerce_address_lines, dedup_addresses,
 from adresnik.schemas import ADDRESS_FIELDS, GATED_TABLES, INT_RANGE, MEDIUMINT_RANGE, TEXT_LIMITS
 
 
+#: What the keys of the four counted tables consist of.
+COUNTED_COLUMNS = ["obec_kod", "cobce_kod", "ulice_kod", "nazev_ulice", "nazev_cobce"]
+
+
 def count_tables(lines: DataFrame) -> DataFrame:
     """Rows of adresa, ulice, cobce and obec per delivery; a table without rows counts 0.
 
     Each derived table has one row per distinct key of the deduplicated addresses, so all four
     counts come from one aggregation over them: one shuffle to deduplicate, one to count.
     """
-    return count_snapshot_tables(dedup_addresses(coerce_address_lines(lines)))
+    return count_snapshot_tables(dedup_addresses(coerce_address_lines(lines), COUNTED_COLUMNS))
 
 
 def count_snapshot_tables(addresses: DataFrame) -> DataFrame:

@@ -59,6 +59,10 @@ def truncated_bp(n_before: int, n_after: int) -> int:
     return q if n_after >= n_before else -q
 
 
+#: The largest change a report can show, 99,999.99 percent; a larger one is off limit without a figure.
+MAX_REPORTED_BP = 9_999_999
+
+
 def drift_rows(version: str, before: dict[str, int], after: dict[str, int]) -> list[tuple]:
     from decimal import Decimal
 
@@ -66,7 +70,7 @@ def drift_rows(version: str, before: dict[str, int], after: dict[str, int]) -> l
     for name in GATED_TABLES:
         b, a = int(before.get(name, 0)), int(after.get(name, 0))
         bp = truncated_bp(b, a)
-        pct = (Decimal(bp) / Decimal(100)).quantize(Decimal("0.01"))
+        pct = (Decimal(bp) / Decimal(100)).quantize(Decimal("0.01")) if abs(bp) <= MAX_REPORTED_BP else None
         rows.append((version, name, b, a, a - b, pct, abs(bp) > DRIFT_LIMIT_BP))
     return rows
 
@@ -154,7 +158,7 @@ def cluster_for_lookup(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def stage_snapshot(
-    store: Store, lines: DataFrame, version: str, deduplicated: DataFrame | None = None, generation: str | None = None
+    store: Store, lines: DataFrame, version: str, deduplicated: DataFrame | None = None
 ) -> str:
     """Write a version's five tables (and its quarantined lines) into a fresh generation.
 
@@ -166,7 +170,7 @@ def stage_snapshot(
     source = N.dedup_addresses(N.coerce_address_lines(own)) if deduplicated is None else deduplicated
     addresses = source.filter(F.col("delivery") == F.lit(version)).persist()
     try:
-        generation = generation or store.new_generation()
+        generation = store.new_generation()
         published = N.normalize_addresses(addresses)
         store.write_table(generation, "adresa", cluster_for_lookup(published.drop("delivery"), ADDRESS_LAYOUT))
         store.write_table(generation, "obec", N.derive_municipalities(addresses))
@@ -177,6 +181,7 @@ def stage_snapshot(
     finally:
         addresses.unpersist()
     quarantine_bad_lines(own).write.mode("errorifexists").parquet(store.generation_path(generation, "_quarantine"))
+    store.mark_complete(generation)
     return generation
 
 
@@ -209,9 +214,10 @@ def run_address_sync(store: Store, lines: DataFrame, listing: DataFrame, publish
     if live_in_store:
         counts[live_version] = snapshot_counts(store, live["generation"])
     elif live is not None and counts.get(live_version):
-        # The live snapshot predates this store but its delivery is at hand: rebuild it under the
-        # generation the log names, so it stays readable as the previous snapshot after a publish.
-        stage_snapshot(store, lines, live_version, addresses, generation=live["generation"])
+        # The live snapshot predates this store but its delivery is at hand: rebuild it in a new
+        # folder, and let the generation the log names stand for it once it is complete. It then
+        # stays readable as the previous snapshot after a publish.
+        store.mark_complete(live["generation"], stage_snapshot(store, lines, live_version, addresses))
 
     def publish(cand):
         generation = stage_snapshot(store, lines, cand.version, addresses)

@@ -73,7 +73,12 @@ class Store:
         return {r["source"] for r in self.log_rows() if r["source"]}
 
     def append_log(self, version: str, generation: str, source: str | None = None) -> int:
-        """Publish ``generation`` as ``version``: one atomic append of one log row."""
+        """Publish ``generation`` as ``version``: one atomic append of one log row.
+
+        The entry is named by its number alone, so of two runs that publish at once the second fails.
+        """
+        if self.folder_of(generation) is None:
+            self.mark_complete(generation)
         rows = self.log_rows()
         seq = (rows[-1]["seq"] + 1) if rows else 1
         entry = self.spark.range(1).select(
@@ -83,7 +88,7 @@ class Store:
             F.lit(generation).alias("generation"),
             F.lit(source).cast("string").alias("source"),
         )
-        entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.log_path}/{seq:012d}-{uuid.uuid4().hex[:8]}")
+        entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.log_path}/{seq:012d}")
         return seq
 
     # -- generations -------------------------------------------------------------------------
@@ -98,15 +103,29 @@ class Store:
         out.write.mode("errorifexists").parquet(self.generation_path(generation, table))
         self._written.add(generation)
 
+    def mark_complete(self, generation: str, folder: str | None = None) -> None:
+        """State that all tables of a generation are written, in its own folder or in another's."""
+        self.fs.write_text(f"{self.root}/complete/{generation}", folder or generation)
+
+    def folder_of(self, generation: str) -> str | None:
+        """The folder that holds a complete generation; None while it is unfinished or unknown."""
+        marker = f"{self.root}/complete/{generation}"
+        return self.spark.read.text(marker).first()[0] if self.fs.exists(marker) else None
+
     def has_table(self, generation: str, table: str) -> bool:
-        return self.fs.exists(self.generation_path(generation, table))
+        folder = self.folder_of(generation)
+        return folder is not None and self.fs.exists(self.generation_path(folder, table))
 
     def read_table(self, generation: str | None, table: str) -> DataFrame:
-        """A generation's table, or an empty table with the right schema when it does not exist."""
+        """A generation's table, or an empty one when the generation was never completed here.
+
+        A table missing from a complete generation is an error.
+        """
         schema = self.schemas[table]
-        if generation is None or not self.has_table(generation, table):
+        folder = self.folder_of(generation) if generation is not None else None
+        if folder is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.generation_path(generation, table))
+        return self.spark.read.schema(schema).parquet(self.generation_path(folder, table))
 
     def count_table(self, generation: str | None, table: str) -> int:
         return self.read_table(generation, table).count()
@@ -119,7 +138,7 @@ class Store:
     def retire(self) -> None:
         """Drop generations this store wrote in this run that are neither live nor previous."""
         rows = self.log_rows()
-        keep = {r["generation"] for r in rows[-2:]}
+        keep = {self.folder_of(r["generation"]) for r in rows[-2:]}
         for generation in sorted(self._written - keep):
             self.fs.delete(self.generation_path(generation))
             self._written.discard(generation)

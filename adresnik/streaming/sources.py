@@ -13,12 +13,15 @@ from pyspark.sql.types import StructType
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema: StructType, files_per_batch: int = 1):
-    """Stream the Parquet files ``<name>.parquet`` (or ``<name>*.parquet``) dropped into ``folder``."""
+    """Stream the Parquet files ``<name>.parquet`` (or ``<name>*.parquet``) dropped into ``folder``.
+
+    Each may be a single file or a folder of part files; the pattern is part of the path, since a
+    filter on file names would skip the parts.
+    """
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{name}*.parquet")
     )
 
 
