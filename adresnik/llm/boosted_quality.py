@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from adresnik.llm.host_rules import measured
-from adresnik.llm.storage import stored
+from adresnik.llm.storage import labelled_sample, stored
 from adresnik.llm.words import WHITESPACE, Texts, chunks, runs
 
 MAX_TRAINING_ROWS = 20_000
@@ -118,7 +118,7 @@ def score_quality(
 ) -> DataFrame:
     """Each document's id, whether it was held out of training, and its score from 0 to 1.
 
-    ``in_training`` is a condition on ``doc_id``; other documents' labels are never read. At most
+    ``in_training`` is a condition on ``doc_id``; other documents' labels are never read. About
     ``max_training_rows`` labelled documents, chosen by a hash of their id, train the trees. One row
     per input row; a null text counts as empty; null labels and ids are not used for training.
     """
@@ -127,8 +127,8 @@ def score_quality(
     )
     rows = stored(rows.withColumn("held_out", ~F.coalesce(in_training, F.lit(False))), "quality-statistics")
     labels = labels.select("doc_id", F.col(label_column).alias("label")).filter("label IS NOT NULL").filter(in_training)
-    sample = rows.join(labels, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows).select("x", "label")
-    sample = sample.toPandas()
+    chosen = labelled_sample(labels, max_training_rows)
+    sample = rows.join(chosen, "doc_id").select("doc_id", "x", "label").toPandas().sort_values("doc_id", kind="stable")
     x = np.stack(sample["x"]) if len(sample) else np.zeros((0, 1), np.float32)
     trees = fit(x, sample["label"].to_numpy(float))
 

@@ -1,8 +1,9 @@
-"""Working tables that jobs write once and read several times."""
+"""Working tables that jobs write once and read several times, and samples small enough for the driver."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adresnik.session import new_run_folder
 
@@ -17,3 +18,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_run_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def labelled_sample(labels: DataFrame, max_rows: int) -> DataFrame:
+    """All labels, or about ``max_rows`` of them chosen by a hash of their ``doc_id`` if there are more.
+
+    Whether a label is chosen depends on its id alone, so no task sends more than its share.
+    """
+    buckets = 1 << 30
+    share = min(1.0, max_rows / max(1, labels.count()))
+    return labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(buckets)) < int(share * buckets))

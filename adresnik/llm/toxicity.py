@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from adresnik.llm.storage import labelled_sample
 from adresnik.llm.words import NOT_ALPHANUMERIC, Texts, chunks, runs, word_hashes
 
 MAX_TRAINING_ROWS = 10_000
@@ -202,11 +203,11 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit the network and its thresholds on labelled documents for which ``in_training`` holds.
 
-    At most ``max_training_rows`` documents, chosen by a hash of their id, are brought to the driver;
+    At most about ``max_training_rows`` documents, chosen by a hash of their id, are brought to the driver;
     a fifth of them only calibrates thresholds. Without labels every score is a half.
     """
     labels = labels.select("doc_id", F.col(label_column).alias("label")).filter("label IS NOT NULL").filter(in_training)
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_training_rows)
+    chosen = labelled_sample(labels, max_training_rows)
     rows = documents.select(
         F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),
         F.col(language_column).alias("language"),
