@@ -50,6 +50,11 @@ def street_key(name: Column) -> Column:
     return _key_udf()(name)
 
 
+def text_key(text: Column) -> Column:
+    """``street_key`` that also takes each run of white space as one space and none at either end."""
+    return F.trim(F.regexp_replace(street_key(text), r"(?U)\s+", " "))
+
+
 def deletion_variants(text: Column) -> Column:
     """Array of ``text`` and every string obtained by deleting one of its characters."""
     positions = F.sequence(F.lit(0), F.length(text))

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from adresnik.operators import changes as C
 from adresnik.operators import flats as FL
 from adresnik.operators import lookup as L
+from adresnik.operators import nearest as NA
 from adresnik.operators import normalize as N
 from adresnik.operators import profiles as P
 from adresnik.operators import quality as Q
+from adresnik.operators import reconcile as R
 from adresnik.plans import address_sync as S
 from adresnik.plans import flat_sync as FS
 from adresnik.plans.store import Store, with_roles
@@ -110,6 +112,18 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.quarantine_bad_lines(_lines(spark, tables_dir))
 
 
+def quarantine_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined lines per delivery and municipality file, with the commonest problem."""
+    return Q.quarantine_by_municipality(_lines(spark, tables_dir))
+
+
+def reconcile_address_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses that the CSV delivery and the XML exports of one version don't state alike."""
+    lines, records = _lines(spark, tables_dir), _records(spark, tables_dir)
+    deliveries = lines.select("delivery").intersect(records.select("delivery"))
+    return R.reconcile_address_sources(_published(spark, tables_dir, *R.SHARED_FIELDS), records, deliveries)
+
+
 def column_quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing, empty, repaired and distinct values per delivery and raw column."""
     return Q.column_quality_profile(_lines(spark, tables_dir))
@@ -185,6 +199,22 @@ def sync_flat_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result
 
 
+def flat_count_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load flat counts behind a gate per municipality; returns the gate's report."""
+    store = FS.flat_store(spark, new_run_folder(spark, "gated-flat-counts"))
+    previous = table(spark, tables_dir, "previous_building_counts")
+    _, drift = FS.run_gated_flat_sync(store, _records(spark, tables_dir), previous, table(spark, tables_dir, "flat_counts"))
+    return drift
+
+
+def sync_municipality_flat_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the flat counts of the municipalities that people search; the others stay as they are."""
+    store = Store(spark, new_run_folder(spark, "municipality-flat-counts"), FS.LOCATED_SCHEMAS)
+    chosen = _requests(spark, tables_dir).select("obec_kod")
+    initial = table(spark, tables_dir, "flat_counts")
+    return FS.run_municipality_flat_sync(store, _records(spark, tables_dir), chosen, initial)
+
+
 def flats_per_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Buildings and flats per municipality, each building counted once."""
     return FL.flats_per_municipality(X.xml_record_ids(_records(spark, tables_dir)), _buildings(spark, tables_dir))
@@ -289,6 +319,20 @@ def publish_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_roles(store.read_log())
 
 
+def publish_rollback(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The publish log after the address sync's newest publication was withdrawn again."""
+    store, _ = _run_sync(spark, tables_dir)
+    S.roll_back(store, _lines(spark, tables_dir))
+    return with_roles(store.read_log())
+
+
+def sync_scheduled_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The address sync as scheduled: each day's run tries last month's version only."""
+    store = Store(spark, new_run_folder(spark, "scheduled-syncs"), SNAPSHOT_TABLES)
+    runs = S.run_scheduled_syncs(store, _lines(spark, tables_dir), _listing(spark, tables_dir), _log(spark, tables_dir))
+    return spark.createDataFrame(runs, "day date, version string, archive string, status string, live_after string")
+
+
 def stage_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage every delivery as a generation and report the row counts read back from it."""
     store = Store(spark, new_run_folder(spark, "stage"), SNAPSHOT_TABLES)
@@ -391,6 +435,24 @@ def fuzzy_street_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def geocode_address_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses written as plain text, here those of every delivery, matched to the live register.
+
+    The texts are checkpointed with their keys: the live delivery's are the register they are matched to.
+    """
+    names = ["nazev_ulice", "nazev_cobce", "nazev_obce", "cislo_domovni", "cislo_orientacni", "znak_cisla_orientacniho", "psc"]
+    checkpoint_root(spark)
+    texts = L.with_text_key(_addresses(spark, tables_dir, *names, "souradnice_y", "souradnice_x")).checkpoint()
+    live = _plan(spark, tables_dir).live_after
+    return L.geocode(texts, texts.filter(F.col("delivery") == F.lit(live)))
+
+
+def nearest_address_per_building(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live address nearest to each building's point, and whether it is one of the building's own."""
+    located = _live_adresa(spark, tables_dir).filter("souradnice_y != 0 AND souradnice_x != 0")
+    return NA.nearest_address_per_building(NA.building_points(_records(spark, tables_dir)), located, _links(spark, tables_dir))
+
+
 def request_hit_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request: pairs asked and hits of the exact, normalised and tolerant searches."""
     requests = _requests(spark, tables_dir)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adresnik.functions.versions import basis_points, off_limit
 from adresnik.sources.xml_records import BUILDING, municipality_of_file
 
 NO_BUILDING = 0
@@ -51,27 +52,37 @@ def join_address_building(links: DataFrame, buildings: DataFrame) -> DataFrame:
     return joined.select(*cols).unionByName(unmatched.select(*cols))
 
 
-def incoming_flat_counts(links: DataFrame, buildings: DataFrame) -> DataFrame:
-    """One row per address: its last link's building and that building's last count (or NULL)."""
+def located_flat_counts(links: DataFrame, buildings: DataFrame) -> DataFrame:
+    """One row per address: the last count of its last link's building (or NULL), and that link's municipality."""
     last_link = last_per_key(links, "adresa_kod", ["objekt_kod"])
     last_building = last_per_key(buildings, "objekt_kod", ["pocet_bytu"]).select("objekt_kod", "pocet_bytu")
     coded = last_link.filter(F.col("objekt_kod") != NO_BUILDING).join(last_building, "objekt_kod", "left")
     uncoded = last_link.filter(F.col("objekt_kod") == NO_BUILDING).withColumn(
         "pocet_bytu", F.lit(None).cast("smallint")
     )
-    cols = [F.col("adresa_kod").cast("long").alias("adresa_kod"), F.col("pocet_bytu").cast("smallint")]
+    cols = [
+        F.col("adresa_kod").cast("long").alias("adresa_kod"),
+        F.col("pocet_bytu").cast("smallint"),
+        municipality_of_file(F.col("file_name")).alias("obec_kod"),
+    ]
     return coded.select(*cols).unionByName(uncoded.select(*cols))
 
 
-def upsert_flat_counts(existing: DataFrame, incoming: DataFrame) -> DataFrame:
+def incoming_flat_counts(links: DataFrame, buildings: DataFrame) -> DataFrame:
+    """One row per address: its last link's building and that building's last count (or NULL)."""
+    return located_flat_counts(links, buildings).select("adresa_kod", "pocet_bytu")
+
+
+def upsert_flat_counts(existing: DataFrame, incoming: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Existing rows without an incoming row are kept; incoming rows win, NULL included.
 
-    One full outer join on the unique key; ``change`` tells what happened to each row.
+    One full outer join on the unique key; ``change`` tells what happened to each row. Columns of
+    ``incoming`` named in ``carry`` come along, NULL on kept rows.
     """
     old = existing.select(
         F.col("adresa_kod").cast("long").alias("adresa_kod"), F.col("pocet_bytu").alias("_old"), F.lit(True).alias("_had")
     )
-    new = incoming.select("adresa_kod", F.col("pocet_bytu").alias("_new"), F.lit(True).alias("_in"))
+    new = incoming.select("adresa_kod", F.col("pocet_bytu").alias("_new"), F.lit(True).alias("_in"), *carry)
     merged = old.join(new, "adresa_kod", "full")
     was_there = F.col("_had")
     change = (
@@ -81,7 +92,7 @@ def upsert_flat_counts(existing: DataFrame, incoming: DataFrame) -> DataFrame:
         .otherwise(F.lit("updated"))
     )
     value = F.when(F.col("_in"), F.col("_new")).otherwise(F.col("_old")).cast("smallint")
-    return merged.select("adresa_kod", value.alias("pocet_bytu"), change.alias("change"))
+    return merged.select("adresa_kod", value.alias("pocet_bytu"), change.alias("change"), *carry)
 
 
 def building_codes(ids: DataFrame) -> DataFrame:
@@ -169,3 +180,32 @@ def approx_flat_quantiles(buildings: DataFrame) -> DataFrame:
         F.min(F.when(2 * F.col("up_to") >= F.col("all"), F.col("flats"))).alias("p50"),
         F.min(F.when(10 * F.col("up_to") >= 9 * F.col("all"), F.col("flats"))).alias("p90"),
     )
+
+
+def flat_count_drift(previous: DataFrame, buildings: DataFrame) -> DataFrame:
+    """Per municipality, counted buildings and flats of the preceding load and of this one.
+
+    The changes are truncated and limited as in the address sync's gate. A municipality that was
+    never loaded before passes; one that vanished from the exports is off limit.
+    """
+    sides = {
+        "before": previous.filter(F.col("pocet_bytu").isNotNull()),
+        "after": last_per_key(buildings, "objekt_kod", ["pocet_bytu"]),
+    }
+    totals = [
+        rows.groupBy(municipality_of_file(F.col("file_name")).alias("obec_kod")).agg(
+            F.count(F.lit(1)).alias(f"n_buildings_{side}"), F.sum("pocet_bytu").cast("long").alias(f"n_flats_{side}")
+        )
+        for side, rows in sides.items()
+    ]
+    counts = [f"{what}_{side}" for what in ("n_buildings", "n_flats") for side in sides]
+    both = totals[0].join(totals[1], "obec_kod", "full").select("obec_kod", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
+    changes = [basis_points(F.col(f"{what}_before"), F.col(f"{what}_after")) for what in ("n_buildings", "n_flats")]
+    percent = [(bp.cast("decimal(20,0)") / F.lit(100)).cast("decimal(18,2)") for bp in changes]
+    return both.select(
+        "obec_kod",
+        *counts,
+        percent[0].alias("buildings_pct"),
+        percent[1].alias("flats_pct"),
+        (off_limit(changes[0]) | off_limit(changes[1])).alias("off_limit"),
+    )

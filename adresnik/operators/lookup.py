@@ -8,10 +8,11 @@ so it never pairs every request with every street of a municipality.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adresnik.functions.streets import deletion_variants, street_key
+from adresnik.functions.streets import deletion_variants, street_key, text_key
+from adresnik.operators.normalize import filled_street_name
 from adresnik.operators.ranking import rank_within
 
 LOOKUP_ORDER = ["nazev_ulice", "cislo_domovni", "cislo_orientacni", "adresa_kod"]
@@ -178,3 +179,36 @@ def request_hit_rates(requests: DataFrame, exact: DataFrame, normalized: DataFra
         "n_rows",
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_pairs", "n_exact", "n_normalized", "n_fuzzy")],
     )
+
+
+def address_text() -> Column:
+    """An address as people write it: street, house number, postcode and municipality."""
+    within_street = F.when(
+        F.col("cislo_orientacni") != 0, F.concat(F.lit("/"), "cislo_orientacni", "znak_cisla_orientacniho")
+    ).otherwise(F.lit(""))
+    return F.concat(
+        filled_street_name(), F.lit(" "), "cislo_domovni", within_street, F.lit(", "), "psc", F.lit(" "), "nazev_obce"
+    )
+
+
+def geocode(listed: DataFrame, register: DataFrame) -> DataFrame:
+    """Each row of ``listed`` with the number of register addresses whose text matches, and the first one.
+
+    Both sides have the key that ``text_key`` makes of an ``address_text``. The register is reduced to
+    one row per key first, so that a text shared by very many rows joins a single one.
+    """
+    first = F.min(F.struct("adresa_kod", "souradnice_y", "souradnice_x"))
+    known = register.groupBy("key").agg(F.count(F.lit(1)).alias("n"), first.alias("first"))
+    return listed.join(known, "key", "left").select(
+        *[c for c in ("delivery", "adresa_kod", "address_text") if c in listed.columns],
+        F.coalesce("n", F.lit(0)).alias("n_matches"),
+        F.col("first.adresa_kod").alias("match_kod"),
+        "first.souradnice_y",
+        "first.souradnice_x",
+    )
+
+
+def with_text_key(addresses: DataFrame) -> DataFrame:
+    """Deduplicated addresses with their text and its key; both names and numbers must be present."""
+    texts = addresses.select("delivery", "adresa_kod", "souradnice_y", "souradnice_x", address_text().alias("address_text"))
+    return texts.withColumn("key", text_key(F.col("address_text")))

@@ -258,3 +258,25 @@ FROM address_lines GROUP BY delivery"""
 )
 
 QUERIES.update({"quarantine_bad_lines": QUARANTINE_BAD_LINES, "column_quality_profile": COLUMN_QUALITY_PROFILE})
+
+QUARANTINE_BY_MUNICIPALITY = f"""
+WITH checked AS (
+  SELECT delivery,
+         coalesce(try_cast(nullif(regexp_extract(file_name, '_OB_([0-9]+)', 1), '') AS INTEGER), 0) AS obec_kod,
+         list_filter([{_PROBLEM_LIST}], lambda p: p IS NOT NULL) AS problems
+  FROM address_lines
+), single AS (
+  SELECT delivery, obec_kod, unnest(list_distinct(problems)) AS problem FROM checked
+), ranked AS (
+  SELECT delivery, obec_kod, problem, count(*) AS n,
+         row_number() OVER (PARTITION BY delivery, obec_kod ORDER BY count(*) DESC, problem) AS place
+  FROM single GROUP BY delivery, obec_kod, problem
+), totals AS (
+  SELECT delivery, obec_kod, count(*) AS n_lines, count(*) FILTER (len(problems) > 0) AS n_quarantined
+  FROM checked GROUP BY ALL
+)
+SELECT t.*, n_quarantined / n_lines AS share, problem AS top_problem, coalesce(n, 0) AS n_top
+FROM totals t LEFT JOIN ranked r ON t.delivery = r.delivery AND t.obec_kod = r.obec_kod AND r.place = 1
+"""
+
+QUERIES["quarantine_by_municipality"] = QUARANTINE_BY_MUNICIPALITY

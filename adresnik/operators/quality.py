@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adresnik.functions.codes import to_code
 from adresnik.functions.coerce import lenient_time
 from adresnik.functions.versions import basis_points, off_limit, pct_from_bp
 from adresnik.operators.normalize import coerce_address_lines, dedup_addresses, filled_street_name
@@ -144,6 +145,37 @@ def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
     return checked.filter(F.size("problems") > 0)
 
 
+def quarantine_by_municipality(lines: DataFrame) -> DataFrame:
+    """Per delivery and municipality: lines, quarantined lines, and the problem most of them have.
+
+    The municipality is that of the file, since a broken line may carry a wrong code. Lines are first
+    counted by their list of problems, of which there are few, so a large municipality shrinks before
+    its problems are taken apart.
+    """
+    municipality = to_code(F.regexp_extract("file_name", r"(?s)^.*?_OB_(.*)$", 1)).cast("int")
+    checked = lines.select("delivery", municipality.alias("obec_kod"), line_problems(lines).alias("problems"))
+    lists = checked.groupBy("delivery", "obec_kod", "problems").agg(F.count(F.lit(1)).alias("n"))
+    single = lists.select("delivery", "obec_kod", "n", F.posexplode_outer("problems").alias("place", "problem"))
+    # Each list counts once for its lines, at its first problem or where it has none.
+    by_problem = single.groupBy("delivery", "obec_kod", "problem").agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.coalesce("place", F.lit(0)) == 0, F.col("n")).otherwise(0)).alias("lines")
+    )
+    has_problem = F.col("problem").isNotNull()
+    top = F.min(F.when(has_problem, F.struct((-F.col("n")).alias("n"), "problem")))
+    totals = by_problem.groupBy("delivery", "obec_kod").agg(
+        F.sum("lines").alias("n_lines"), F.sum(F.when(has_problem, F.col("lines")).otherwise(0)).alias("n_quarantined"), top.alias("top")
+    )
+    return totals.select(
+        "delivery",
+        "obec_kod",
+        "n_lines",
+        "n_quarantined",
+        (F.col("n_quarantined").cast("double") / F.col("n_lines")).alias("share"),
+        F.col("top.problem").alias("top_problem"),
+        F.coalesce(-F.col("top.n"), F.lit(0)).alias("n_top"),
+    )
+
+
 def column_quality_profile(lines: DataFrame) -> DataFrame:
     """Per delivery and raw column: lines, NULLs, empty values, repaired values, distinct values.
 

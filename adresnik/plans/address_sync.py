@@ -17,15 +17,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adresnik.functions.versions import DRIFT_LIMIT_BP
+from adresnik.functions.versions import DRIFT_LIMIT_BP, target_version
 from adresnik.operators import normalize as N
 from adresnik.operators.quality import count_snapshot_tables, count_tables, quarantine_bad_lines
 from adresnik.plans.store import Store
 from adresnik.schemas import DRIFT_REPORT, GATED_TABLES, SNAPSHOT_TABLES, SYNC_STEPS
 from adresnik.session import checkpoint_root
-from adresnik.sources.landing import csv_member_counts, select_deliveries
+from adresnik.sources.landing import csv_member_counts, select_deliveries, target_versions, utc_date
 
-SKIPPED, EMPTY, REJECTED, PUBLISHED = "skipped", "empty", "rejected", "published"
+SKIPPED, MISSING, EMPTY, REJECTED, PUBLISHED = "skipped", "missing", "empty", "rejected", "published"
 
 
 @dataclass
@@ -189,20 +189,12 @@ def snapshot_counts(store: Store, generation: str | None) -> dict[str, int]:
     return {t: store.count_table(generation, t) for t in GATED_TABLES}
 
 
-def run_address_sync(store: Store, lines: DataFrame, listing: DataFrame, publish_log: DataFrame) -> SyncOutcome:
-    """The sync with its writes.
-
-    The gate's counts for every candidate come from one aggregation over the lines. A version
-    that passes is staged as a new generation, its written row counts are checked against the
-    gate's, and only then is it published by one log append. Rejected and empty versions write
-    nothing to the log, so the published tables stay as they were.
-    """
-    store.seed(publish_log)
-    candidates = delivery_candidates(listing)
+def _prepare_sync(store: Store, lines: DataFrame, versions: set[str]):
+    """The live version, the gate's counts for it and for ``versions``, and the step that publishes one."""
     live = store.live()
     live_version = live["version"] if live else None
     live_in_store = live is not None and store.has_table(live["generation"], "adresa")
-    needed = {c.version for c in candidates if c.n_files > 0}
+    needed = set(versions)
     if live_version is not None and not live_in_store:
         needed.add(live_version)
     # Every candidate is deduplicated once, checkpointed to the shared checkpoint folder, and both
@@ -227,6 +219,69 @@ def run_address_sync(store: Store, lines: DataFrame, listing: DataFrame, publish
             raise RuntimeError(f"staged {cand.version} holds {written}, the gate counted {expected}")
         store.append_log(cand.version, generation, source=cand.archive)
 
+    return live_version, counts, publish
+
+
+def run_address_sync(store: Store, lines: DataFrame, listing: DataFrame, publish_log: DataFrame) -> SyncOutcome:
+    """The sync with its writes.
+
+    The gate's counts for every candidate come from one aggregation over the lines. A version
+    that passes is staged as a new generation, its written row counts are checked against the
+    gate's, and only then is it published by one log append. Rejected and empty versions write
+    nothing to the log, so the published tables stay as they were.
+    """
+    store.seed(publish_log)
+    candidates = delivery_candidates(listing)
+    live_version, counts, publish = _prepare_sync(store, lines, {c.version for c in candidates if c.n_files > 0})
     outcome = gate_versions(candidates, live_version, lambda v: counts.get(v, {}), publish=publish)
     store.retire()
     return outcome
+
+
+def run_scheduled_syncs(
+    store: Store, lines: DataFrame, listing: DataFrame, publish_log: DataFrame, version: str | None = None
+) -> list[tuple]:
+    """One sync at the end of each day on which archives arrived: (day, version, archive, status, live version after).
+
+    Each run tries one version, last month's unless another is named, from the latest archive that had
+    arrived by then. It is ``missing`` until one has; other archives are left alone. A version that
+    was missing, empty or rejected is tried again by the next run. The driver handles one row per day
+    and per address archive.
+    """
+    store.seed(publish_log)
+    override = F.lit(version) if version is not None else None
+    day = F.col("day")
+    days = sorted(target_versions(listing).select(day, target_version(day, override).alias("version")).collect())
+    address = select_deliveries(listing).filter(F.col("kind") == F.lit("address"))
+    arrivals = address.join(csv_member_counts(listing), "archive").select("*", utc_date(F.col("arrived")).alias("day")).collect()
+    targets = {target for _, target in days}
+    with_files = {a["version"] for a in arrivals if a["version"] in targets and a["n_files"] > 0}
+    live, counts, publish = _prepare_sync(store, lines, with_files)
+    runs = []
+    for today, target in days:
+        arrived = [a for a in arrivals if a["version"] == target and a["day"] <= today]
+        if target == live:
+            runs.append((today, target, None, SKIPPED, live))
+        elif not arrived:
+            runs.append((today, target, None, MISSING, live))
+        else:
+            latest = max(arrived, key=lambda a: (a["arrived"], a["archive"]))
+            candidate = Candidate(target, latest["archive"], latest["n_files"])
+            outcome = gate_versions([candidate], live, lambda v: counts.get(v, {}), publish=publish)
+            live = outcome.live_after
+            runs.append((today, target, candidate.archive, outcome.steps[0][3], live))
+    store.retire()
+    return runs
+
+
+def roll_back(store: Store, lines: DataFrame) -> int | None:
+    """Withdraw the newest publication: the previous snapshot is live again.
+
+    A previous snapshot that predates the store is first rebuilt from its delivery, if ``lines`` has it.
+    """
+    rows = store.log_rows()
+    if len(rows) > 1 and store.folder_of(rows[-2]["generation"]) is None:
+        version = rows[-2]["version"]
+        if not lines.filter(F.col("delivery") == F.lit(version)).isEmpty():
+            store.mark_complete(rows[-2]["generation"], stage_snapshot(store, lines, version))
+    return store.rollback()

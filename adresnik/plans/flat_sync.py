@@ -11,16 +11,24 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from adresnik.operators.flats import incoming_flat_counts, upsert_flat_counts
+from adresnik.operators.flats import flat_count_drift, incoming_flat_counts, located_flat_counts, upsert_flat_counts
 from adresnik.plans.store import Store
 from adresnik.schemas import FLAT_COUNTS
-from adresnik.sources.xml_records import count_parsed_records, scan_address_xml, scan_building_xml
+from adresnik.sources.xml_records import (
+    count_parsed_records,
+    municipality_of_file,
+    scan_address_xml,
+    scan_building_xml,
+)
 
 LOG = logging.getLogger(__name__)
 
 FLATS_TABLE = "flat_counts"
 FLAT_SCHEMAS = {FLATS_TABLE: FLAT_COUNTS}
+#: The table with the municipality whose export gave each count.
+LOCATED_SCHEMAS = {FLATS_TABLE: StructType(list(FLAT_COUNTS.fields)).add("obec_kod", "integer")}
 
 
 def flat_store(spark, root: str) -> Store:
@@ -73,3 +81,55 @@ def run_flat_sync(store: Store, records: DataFrame, initial: DataFrame, label: s
     store.append_log(label, generation, source=label)
     store.retire()
     return store.read_table(generation, FLATS_TABLE), totals
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def run_gated_flat_sync(store: Store, records: DataFrame, previous: DataFrame, initial: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The flat-count load behind a drift gate per municipality.
+
+    The gate compares this load's buildings with ``previous``, those of the preceding one, before
+    any count is written. Addresses whose winning link comes from an off-limit municipality keep
+    the counts they had. Returns the new version and the gate's report.
+    """
+    live = store.live()
+    existing = store.read_table(live["generation"], FLATS_TABLE) if live else initial
+    generation = store.new_generation()
+    links, buildings = scan_address_xml(records), scan_building_xml(records)
+    drift = _written(flat_count_drift(previous, buildings), store.generation_path(generation, "_drift"))
+    # One row per municipality, small whatever the load's size.
+    stopped = F.broadcast(drift.filter("off_limit").select("obec_kod"))
+    incoming = located_flat_counts(links, buildings).join(stopped, "obec_kod", "left_anti")
+    store.write_table(generation, FLATS_TABLE, upsert_flat_counts(existing, incoming))
+    store.append_log("gated", generation)
+    store.retire()
+    return store.read_table(generation, FLATS_TABLE), drift
+
+
+def run_municipality_flat_sync(store: Store, records: DataFrame, chosen: DataFrame, initial: DataFrame) -> DataFrame:
+    """Load the flat counts of the municipalities in ``chosen`` (``obec_kod``); all others stay as they are.
+
+    Only the chosen municipalities' exports are parsed. Beside the new version of the table stand
+    two reports: ``_parsed``, records by kind and municipality, and ``_without_export``, the chosen
+    municipalities that have no export.
+    """
+    live = store.live()
+    existing = store.read_table(live["generation"], FLATS_TABLE) if live else initial
+    generation = store.new_generation()
+    wanted = chosen.select(F.col("obec_kod").cast("long").alias("obec_kod")).distinct()
+    exported = records.select("file_name").distinct().withColumn("obec_kod", municipality_of_file(F.col("file_name")).cast("long"))
+    without = wanted.join(exported, "obec_kod", "left_anti")
+    _written(without, store.generation_path(generation, "_without_export"))
+    # The names of export files: a few for each municipality.
+    files = F.broadcast(exported.join(wanted, "obec_kod", "left_semi").select("file_name"))
+    own = records.join(files, "file_name", "left_semi")
+    parsed = count_parsed_records(own).groupBy(municipality_of_file(F.col("file_name")).alias("obec_kod"), "kind")
+    _written(parsed.agg(F.sum("n_records").alias("n_records")), store.generation_path(generation, "_parsed"))
+    incoming = located_flat_counts(scan_address_xml(own), scan_building_xml(own))
+    store.write_table(generation, FLATS_TABLE, upsert_flat_counts(existing, incoming, carry=("obec_kod",)))
+    store.append_log("municipalities", generation)
+    store.retire()
+    return store.read_table(generation, FLATS_TABLE)

@@ -81,16 +81,31 @@ class Store:
             self.mark_complete(generation)
         rows = self.log_rows()
         seq = (rows[-1]["seq"] + 1) if rows else 1
+        imported_at = F.current_timestamp()
+        if rows:
+            # Clocks differ between machines; the log's times never run backwards.
+            imported_at = F.greatest(imported_at, F.lit(rows[-1]["imported_at"]).cast("timestamp"))
         entry = self.spark.range(1).select(
             F.lit(seq).cast("long").alias("seq"),
             F.lit(version).alias("version"),
-            F.current_timestamp().alias("imported_at"),
+            imported_at.alias("imported_at"),
             F.lit(generation).alias("generation"),
             F.lit(source).cast("string").alias("source"),
         )
         entry.coalesce(1).write.mode("errorifexists").parquet(f"{self.log_path}/{seq:012d}")
         return seq
 
+    def rollback(self) -> int | None:
+        """Make the previous generation live again by one log append; no table is written.
+
+        The withdrawn generation becomes the previous one, so a second rollback restores it. Returns
+        None, and changes nothing, when there is no previous generation or its tables are not here.
+        """
+        rows = self.log_rows()
+        if len(rows) < 2 or self.folder_of(rows[-2]["generation"]) is None:
+            return None
+        return self.append_log(rows[-2]["version"], rows[-2]["generation"])
+
     # -- generations -------------------------------------------------------------------------
 
     def new_generation(self) -> str:

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 def all_queries() -> dict[str, str]:
     """Query name -> SQL text."""
-    from adresnik.operators import normalize_sql, profiles_sql
+    from adresnik.operators import normalize_sql, profiles_sql, reconcile_sql
     from adresnik.sources import landing_sql, xml_records_sql
 
     out: dict[str, str] = {}
-    for module in (normalize_sql, profiles_sql, xml_records_sql, landing_sql):
+    for module in (normalize_sql, profiles_sql, reconcile_sql, xml_records_sql, landing_sql):
         out.update(module.QUERIES)
     return out

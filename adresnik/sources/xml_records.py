@@ -29,7 +29,7 @@ def _of_element(records: DataFrame, name: str) -> DataFrame:
     return records.filter(F.col("xml").contains(f"<{name}") & (element_name(F.col("xml")) == F.lit(name)))
 
 
-def xml_record_ids(records: DataFrame) -> DataFrame:
+def xml_record_ids(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Element name, raw first-attribute id and numeric code of every record."""
     raw_id = first_attribute(F.col("xml"))
     return records.select(
@@ -38,6 +38,7 @@ def xml_record_ids(records: DataFrame) -> DataFrame:
         element_name(F.col("xml")).alias("element"),
         raw_id.alias("raw_id"),
         to_code(strip_id_prefix(raw_id, ADDRESS_ID_PREFIX, BUILDING_ID_PREFIX)).cast("int").alias("code"),
+        *carry,
     )
 
 

@@ -168,3 +168,48 @@ QUERIES = {
     "addresses_without_building": ADDRESSES_WITHOUT_BUILDING,
     "duplicate_address_points": DUPLICATE_ADDRESS_POINTS,
 }
+
+
+_DRIFT = "CASE WHEN {0}_before = 0 THEN 0 ELSE trunc(CAST({0}_after - {0}_before AS DOUBLE) * 10000 / {0}_before) END"
+_BUILDINGS_BP, _FLATS_BP = _DRIFT.format("n_buildings"), _DRIFT.format("n_flats")
+
+FLAT_COUNT_DRIFT = rf"""
+WITH counted AS (
+  SELECT * FROM ({SCAN_BUILDING_XML}) QUALIFY row_number() OVER (PARTITION BY objekt_kod ORDER BY file_name DESC, record_no DESC) = 1
+), sides AS (
+  SELECT file_name, pocet_bytu, 0 AS later FROM previous_building_counts WHERE pocet_bytu IS NOT NULL
+  UNION ALL SELECT file_name, pocet_bytu, 1 FROM counted
+), totals AS (
+  SELECT CAST(regexp_extract(file_name, '_OB_([0-9]+)', 1) AS INTEGER) AS obec_kod,
+         count(*) FILTER (later = 0) AS n_buildings_before, count(*) FILTER (later = 1) AS n_buildings_after,
+         CAST(coalesce(sum(pocet_bytu) FILTER (later = 0), 0) AS BIGINT) AS n_flats_before,
+         CAST(coalesce(sum(pocet_bytu) FILTER (later = 1), 0) AS BIGINT) AS n_flats_after
+  FROM sides GROUP BY 1
+)
+SELECT *, CAST({_BUILDINGS_BP} / 100 AS DECIMAL(18,2)) AS buildings_pct, CAST({_FLATS_BP} / 100 AS DECIMAL(18,2)) AS flats_pct,
+       abs({_BUILDINGS_BP}) > 500 OR abs({_FLATS_BP}) > 500 AS off_limit
+FROM totals
+"""
+
+_FROM_CHOSEN = r"""
+SELECT * FROM xml_records
+WHERE CAST(regexp_extract(file_name, '_OB_([0-9]+)', 1) AS BIGINT) IN (SELECT obec_kod FROM lookup_requests)
+"""
+
+SYNC_MUNICIPALITY_FLAT_COUNTS = f"""
+WITH own AS ({_FROM_CHOSEN}),
+links AS (
+  SELECT * FROM ({SCAN_ADDRESS_XML.replace("xml_records", "own")})
+  QUALIFY row_number() OVER (PARTITION BY adresa_kod ORDER BY file_name DESC, record_no DESC) = 1
+), buildings AS (
+  SELECT * FROM ({SCAN_BUILDING_XML.replace("xml_records", "own")})
+  QUALIFY row_number() OVER (PARTITION BY objekt_kod ORDER BY file_name DESC, record_no DESC) = 1
+)
+SELECT CAST(l.adresa_kod AS BIGINT) AS adresa_kod, b.pocet_bytu, CAST(regexp_extract(l.file_name, '_OB_([0-9]+)', 1) AS INTEGER) AS obec_kod
+FROM links l LEFT JOIN buildings b ON l.objekt_kod = b.objekt_kod AND l.objekt_kod <> 0
+UNION ALL
+SELECT adresa_kod, pocet_bytu, NULL FROM flat_counts WHERE adresa_kod NOT IN (SELECT adresa_kod FROM links)
+"""
+
+QUERIES["flat_count_drift"] = FLAT_COUNT_DRIFT
+QUERIES["sync_municipality_flat_counts"] = SYNC_MUNICIPALITY_FLAT_COUNTS

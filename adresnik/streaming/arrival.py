@@ -173,6 +173,16 @@ class FlatArrivals:
         self.records = records
         self.initial = initial
 
+    def _files_path(self, generation: str) -> str:
+        return f"{self.store.root}/merged/{generation}"
+
+    def _merged_files(self) -> DataFrame:
+        """Archive members merged by logged batches: one listed again must not undo later counts."""
+        schema = "archive string, member string"
+        paths = [self._files_path(r["generation"]) for r in self.store.log_rows() if (r["source"] or "").startswith("batch-")]
+        spark = self.store.spark
+        return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         source = f"batch-{batch_id}"
         if source in self.store.published_sources():
@@ -180,6 +190,7 @@ class FlatArrivals:
         arrived = batch.filter(F.col("member").endswith(".xml")).groupBy("archive", "member").agg(
             F.max("archive_modified").alias("arrived")
         )
+        arrived = arrived.join(self._merged_files(), ["archive", "member"], "left_anti")
         if arrived.isEmpty():
             return
         # Within a batch, archives merge in arrival order: a later archive wins for an address.
@@ -195,6 +206,7 @@ class FlatArrivals:
         merged = upsert_flat_counts(existing, flat_incoming_by_archive(records)).select("adresa_kod", "pocet_bytu")
         generation = self.store.new_generation()
         self.store.write_table(generation, FLATS_TABLE, merged)
+        arrived.select("archive", "member").write.mode("errorifexists").parquet(self._files_path(generation))
         self.store.append_log(source, generation, source=source)
         self.store.retire()
 

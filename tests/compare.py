@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ["address_lines", "xml_records", "flat_counts", "archive_members", "publish_log", "lookup_requests"]
+RAW_TABLES = ["address_lines", "xml_records", "flat_counts", "previous_building_counts", "archive_members", "publish_log", "lookup_requests"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
