@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adresnik.operators import changes as C
 from adresnik.operators import flats as FL
@@ -108,8 +109,11 @@ def municipality_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw lines that needed repair, with the reasons."""
-    return Q.quarantine_bad_lines(_lines(spark, tables_dir))
+    """Raw lines that needed repair, with the reasons, written to one folder per delivery and read back."""
+    bad = Q.quarantine_bad_lines(_lines(spark, tables_dir))
+    path = f"{new_run_folder(spark, 'quarantine')}/quarantine"
+    bad.write.partitionBy("delivery").parquet(path)
+    return spark.read.schema(bad.schema).parquet(path).select(bad.columns)
 
 
 def quarantine_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -390,9 +394,22 @@ def _live_adresa(spark, tables_dir) -> DataFrame:
 
 
 def cluster_for_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The live address table as the sync writes it, clustered for lookups, read back."""
+    """How the live address and street tables lie in their files once the sync has clustered them.
+
+    One row per table, file and municipality, with the neighbourhoods and streets found there: a
+    lookup opens only the files that list its municipality.
+    """
     store, _ = _run_sync(spark, tables_dir)
-    return store.read_live("adresa")
+    addresses = store.read_live("adresa").select(
+        F.lit("adresa").alias("table_name"), "obec_kod", "cobce_kod", F.col("nazev_ulice").alias("street"), "_metadata.file_name"
+    )
+    streets = store.read_live("ulice").select(
+        F.lit("ulice").alias("table_name"), "obec_kod", "cobce_kod", F.col("nazev").alias("street"), "_metadata.file_name"
+    )
+    return addresses.unionByName(streets).groupBy("table_name", "file_name", "obec_kod").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("cobce_kod").alias("n_neighbourhoods"),
+        F.min("street").alias("first_street"), F.max("street").alias("last_street"),
+    )
 
 
 # --- lookups ------------------------------------------------------------------------------------
@@ -457,23 +474,18 @@ def request_hit_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request: pairs asked and hits of the exact, normalised and tolerant searches."""
     requests = _requests(spark, tables_dir)
     adresa = _live_adresa(spark, tables_dir)
-    flats = _flats_of_matches(spark, tables_dir)
     return L.request_hit_rates(
-        requests,
-        L.search_addresses(requests, adresa, flats),
-        L.normalized_street_search(requests, adresa, flats),
-        L.fuzzy_street_search(requests, adresa, flats),
+        requests, L.exact_matches(requests, adresa), L.normalized_matches(requests, adresa), L.fuzzy_matches(requests, adresa)
     )
 
 
 def orphan_flat_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat-count rows whose address is not in the live register after the syncs."""
-    records = _records(spark, tables_dir)
-    incoming = FS.incoming_from_records(records).select("adresa_kod", F.lit(True).alias("from_xml"))
-    flats = _flats(spark, tables_dir).join(incoming, "adresa_kod", "left")
+    incoming = FS.incoming_from_records(_records(spark, tables_dir))
+    flats = FL.upsert_flat_counts(table(spark, tables_dir, "flat_counts"), incoming)
     live = _live_adresa(spark, tables_dir).select(F.col("adresa_kod").cast("long").alias("adresa_kod"))
     orphans = flats.join(live, "adresa_kod", "left_anti")
-    return orphans.select("adresa_kod", "pocet_bytu", F.coalesce("from_xml", F.lit(False)).alias("from_xml"))
+    return orphans.select("adresa_kod", "pocet_bytu", (F.col("change") != "kept").alias("from_xml"))
 
 
 # --- reports over the published tables ----------------------------------------------------------
@@ -558,7 +570,7 @@ def address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity runs of every address across the published snapshots.
 
     The history is kept as a table: each published version's changes are appended to it in
-    publication order, and every step is written as a new version of the table.
+    publication order. Ended runs are written once and never again; only open runs are carried on.
     """
     lines = _lines(spark, tables_dir)
     addresses = _checkpointed_addresses(spark, tables_dir)
@@ -567,14 +579,19 @@ def address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     present = set(_deliveries(lines))
     versions = ([live] if live in present else []) + [s[1] for s in plan.steps if s[3] == S.PUBLISHED]
     published = N.normalize_addresses(addresses)
-    run = new_run_folder(spark, "address-history")
-    history = C.empty_history(published.drop("delivery"))
+    path = f"{new_run_folder(spark, 'address-history')}/history"
+    open_runs = C.empty_history(published.drop("delivery"))
+    columns, ended = open_runs.columns, open_runs
+    stored = StructType(list(open_runs.schema.fields)).add("step", "integer").add("state", "string")
     for step, version in enumerate(versions):
         snapshot = published.filter(F.col("delivery") == F.lit(version)).drop("delivery")
-        path = f"{run}/history/{step:06d}"
-        C.append_to_history(history, snapshot, version).write.parquet(path)
-        history = spark.read.parquet(path)
-    return history
+        runs = C.append_to_history(open_runs, snapshot, version)
+        state = F.when(F.col("valid_to").isNull(), F.lit("open")).otherwise(F.lit("ended"))
+        runs.withColumn("state", state).write.partitionBy("state").parquet(f"{path}/step={step}")
+        history = spark.read.schema(stored).parquet(path)
+        open_runs = history.filter((F.col("step") == step) & (F.col("state") == "open")).select(columns)
+        ended = history.filter("state = 'ended'").select(columns)
+    return ended.unionByName(open_runs)
 
 
 def street_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,12 +99,16 @@ def _answer(matches: DataFrame, adresa: DataFrame, flats, extra: list[str]) -> D
     return rank_in_request(rows.select("request_id", *RESULT_COLUMNS, *extra))
 
 
-def search_addresses(requests: DataFrame, adresa: DataFrame, flats: DataFrame) -> DataFrame:
-    """Addresses whose municipality, exact street name and house number a request asks for."""
+def exact_matches(requests: DataFrame, adresa: DataFrame) -> DataFrame:
+    """(request_id, adresa_kod) where municipality, exact street name and house number agree."""
     wanted = _request_numbers(requests, "nazev_ulice")
     keys = adresa.select("adresa_kod", "obec_kod", F.col("nazev_ulice").alias("_name"), "cislo_domovni")
-    matches = wanted.join(keys, ["obec_kod", "_name", "cislo_domovni"]).select("request_id", "adresa_kod").distinct()
-    return _answer(matches, adresa, flats, [])
+    return wanted.join(keys, ["obec_kod", "_name", "cislo_domovni"]).select("request_id", "adresa_kod").distinct()
+
+
+def search_addresses(requests: DataFrame, adresa: DataFrame, flats: DataFrame) -> DataFrame:
+    """Addresses whose municipality, exact street name and house number a request asks for."""
+    return _answer(exact_matches(requests, adresa), adresa, flats, [])
 
 
 def street_keys(adresa: DataFrame) -> DataFrame:
@@ -119,23 +123,27 @@ def _keyed_requests(requests: DataFrame) -> DataFrame:
     return requests.join(keyed, requests["nazev_ulice"] == keyed["_raw"]).drop("_raw")
 
 
-def normalized_street_search(requests: DataFrame, adresa: DataFrame, flats: DataFrame) -> DataFrame:
-    """As the exact search, comparing street names in their normal form."""
+def normalized_matches(requests: DataFrame, adresa: DataFrame) -> DataFrame:
+    """As ``exact_matches``, comparing street names in their normal form."""
     wanted = _request_numbers(_keyed_requests(requests), "_req_key")
     streets = street_keys(adresa)
     keyed = adresa.select("adresa_kod", "obec_kod", "nazev_ulice", "cislo_domovni").join(
         streets, ["obec_kod", "nazev_ulice"]
     )
-    matches = (
+    return (
         wanted.join(keyed.withColumnRenamed("_key", "_name"), ["obec_kod", "_name", "cislo_domovni"])
         .select("request_id", "adresa_kod")
         .distinct()
     )
-    return _answer(matches, adresa, flats, [])
 
 
-def fuzzy_street_search(requests: DataFrame, adresa: DataFrame, flats: DataFrame) -> DataFrame:
-    """As the normalised search, tolerating one inserted, deleted or substituted character."""
+def normalized_street_search(requests: DataFrame, adresa: DataFrame, flats: DataFrame) -> DataFrame:
+    """As the exact search, comparing street names in their normal form."""
+    return _answer(normalized_matches(requests, adresa), adresa, flats, [])
+
+
+def fuzzy_matches(requests: DataFrame, adresa: DataFrame) -> DataFrame:
+    """As ``normalized_matches``, within one edit of the street name, with the smallest ``distance``."""
     keyed = _keyed_requests(requests)
     req_names = keyed.select(F.col("obec_kod").cast("long").alias("obec_kod"), "_req_key").distinct()
     streets = street_keys(adresa)
@@ -149,16 +157,20 @@ def fuzzy_street_search(requests: DataFrame, adresa: DataFrame, flats: DataFrame
     wanted = _request_numbers(keyed, "_req_key")
     candidates = wanted.join(close.withColumnRenamed("_req_key", "_name"), ["obec_kod", "_name"])
     located = adresa.select("adresa_kod", "obec_kod", "nazev_ulice", "cislo_domovni")
-    matches = (
+    return (
         candidates.join(located, ["obec_kod", "nazev_ulice", "cislo_domovni"])
         .groupBy("request_id", "adresa_kod")
         .agg(F.min("distance").cast("int").alias("distance"))
     )
-    return _answer(matches, adresa, flats, ["distance"])
+
+
+def fuzzy_street_search(requests: DataFrame, adresa: DataFrame, flats: DataFrame) -> DataFrame:
+    """As the normalised search, tolerating one inserted, deleted or substituted character."""
+    return _answer(fuzzy_matches(requests, adresa), adresa, flats, ["distance"])
 
 
 def request_hit_rates(requests: DataFrame, exact: DataFrame, normalized: DataFrame, fuzzy: DataFrame) -> DataFrame:
-    """Per request: rows, distinct (street, number) pairs asked, and hits of each search."""
+    """Per request: rows, distinct (street, number) pairs asked, and the matches of each search."""
     pairs = (
         requests.filter(F.col("nazev_ulice").isNotNull())
         .select("request_id", "nazev_ulice", F.explode("cisla_domovni").alias("n"))

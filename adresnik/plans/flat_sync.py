@@ -18,7 +18,9 @@ from adresnik.plans.store import Store
 from adresnik.schemas import FLAT_COUNTS
 from adresnik.sources.xml_records import (
     count_parsed_records,
+    links_and_buildings,
     municipality_of_file,
+    parse_records,
     scan_address_xml,
     scan_building_xml,
 )
@@ -61,23 +63,19 @@ def flat_counts_for(keys: DataFrame, records: DataFrame, existing: DataFrame) ->
     return upsert_flat_counts(kept, incoming_flat_counts(links, buildings)).select("adresa_kod", "pocet_bytu")
 
 
-def parsed_record_totals(records: DataFrame) -> dict[str, int]:
-    """Records extracted per kind over all files; a two-row result on the driver."""
-    rows = count_parsed_records(records).groupBy("kind").agg(F.sum("n_records").alias("n")).collect()
-    return {r["kind"]: int(r["n"]) for r in rows}
-
-
 def run_flat_sync(store: Store, records: DataFrame, initial: DataFrame, label: str) -> tuple[DataFrame, dict]:
     """Merge ``records`` into the live flat-count version (``initial`` when the store is new).
 
-    Returns the new version read back from storage and the parsed record counts.
+    The records' text is parsed once, into a narrow table beside the new version. Returns the new
+    version read back from storage and the parsed record counts.
     """
     live = store.live()
     existing = store.read_table(live["generation"], FLATS_TABLE) if live else initial
-    totals = parsed_record_totals(records)
-    LOG.info("parsed %d links and %d counted buildings", totals.get("links", 0), totals.get("buildings", 0))
     generation = store.new_generation()
-    store.write_table(generation, FLATS_TABLE, merged_flat_counts(records, existing))
+    links, buildings = links_and_buildings(_written(parse_records(records), store.generation_path(generation, "_parsed")))
+    totals = {"links": links.count(), "buildings": buildings.count()}
+    LOG.info("parsed %d links and %d counted buildings", totals["links"], totals["buildings"])
+    store.write_table(generation, FLATS_TABLE, upsert_flat_counts(existing, incoming_flat_counts(links, buildings)))
     store.append_log(label, generation, source=label)
     store.retire()
     return store.read_table(generation, FLATS_TABLE), totals
@@ -98,7 +96,7 @@ def run_gated_flat_sync(store: Store, records: DataFrame, previous: DataFrame, i
     live = store.live()
     existing = store.read_table(live["generation"], FLATS_TABLE) if live else initial
     generation = store.new_generation()
-    links, buildings = scan_address_xml(records), scan_building_xml(records)
+    links, buildings = links_and_buildings(_written(parse_records(records), store.generation_path(generation, "_parsed")))
     drift = _written(flat_count_drift(previous, buildings), store.generation_path(generation, "_drift"))
     # One row per municipality, small whatever the load's size.
     stopped = F.broadcast(drift.filter("off_limit").select("obec_kod"))

@@ -71,21 +71,45 @@ def scan_building_xml(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFr
     )
 
 
+def parse_records(records: DataFrame) -> DataFrame:
+    """Links and counted buildings from one pass over the records' text.
+
+    A link has ``adresa_kod`` and ``objekt_kod``; a building has no ``adresa_kod``, and a ``pocet_bytu``.
+    """
+    xml, element = F.col("xml"), element_name(F.col("xml"))
+    texts = records.select(
+        "file_name",
+        "record_no",
+        (element == F.lit(ADDRESS_POINT)).alias("_link"),
+        first_attribute(xml).alias("_id"),
+        F.when(element == F.lit(ADDRESS_POINT), last_text(xml, BUILDING_CODE, ignore_blank=False)).alias("_building"),
+        F.when(element == F.lit(BUILDING), last_text(xml, FLAT_COUNT, ignore_blank=True)).alias("_flats"),
+    )
+    address_code = to_code(strip_id_prefix(F.col("_id"), ADDRESS_ID_PREFIX))
+    building_code = to_code(strip_id_prefix(F.col("_id"), BUILDING_ID_PREFIX))
+    return texts.filter(F.col("_link") | F.col("_flats").isNotNull()).select(
+        "file_name",
+        "record_no",
+        F.when(F.col("_link"), address_code).cast("int").alias("adresa_kod"),
+        F.when(F.col("_link"), to_code(F.col("_building"))).otherwise(building_code).cast("int").alias("objekt_kod"),
+        F.when(~F.col("_link"), to_code(F.col("_flats"), SMALLINT_MAX)).cast("smallint").alias("pocet_bytu"),
+    )
+
+
+def links_and_buildings(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``parse_records`` as the two tables that ``scan_address_xml`` and ``scan_building_xml`` give."""
+    is_link = F.col("adresa_kod").isNotNull()
+    return parsed.filter(is_link).drop("pocet_bytu"), parsed.filter(~is_link).drop("adresa_kod")
+
+
 def count_parsed_records(records: DataFrame) -> DataFrame:
     """Links and counted buildings extracted from each file, 0 where a file yields none."""
-    links = scan_address_xml(records).groupBy("file_name").agg(F.count(F.lit(1)).alias("links"))
-    buildings = scan_building_xml(records).groupBy("file_name").agg(F.count(F.lit(1)).alias("buildings"))
-    files = records.select("file_name").distinct()
-    per_file = files.join(links, "file_name", "left").join(buildings, "file_name", "left")
-    return per_file.select(
-        "file_name",
-        F.explode(
-            F.array(
-                F.struct(F.lit("links").alias("kind"), F.coalesce("links", F.lit(0)).alias("n")),
-                F.struct(F.lit("buildings").alias("kind"), F.coalesce("buildings", F.lit(0)).alias("n")),
-            )
-        ).alias("e"),
-    ).select("file_name", F.col("e.kind").alias("kind"), F.col("e.n").cast("long").alias("n_records"))
+    element = element_name(F.col("xml"))
+    counted = (element == F.lit(BUILDING)) & last_text(F.col("xml"), FLAT_COUNT, ignore_blank=True).isNotNull()
+    per_file = records.groupBy("file_name").agg(
+        F.count_if(element == F.lit(ADDRESS_POINT)).alias("links"), F.count_if(counted).alias("buildings")
+    )
+    return per_file.unpivot("file_name", ["links", "buildings"], "kind", "n_records")
 
 
 def municipality_of_file(file_name):
