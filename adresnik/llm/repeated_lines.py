@@ -2,7 +2,8 @@
 
 Every window of the corpus is hashed. Where a window occurs more than once, all but its first
 occurrence, in the order of document id and line number, are removed; overlapping removals merge.
-The first occurrence of every line always stays. Only DataFrame functions run on the executors.
+Blank lines neither fill a window nor part one; those inside a removed window go with it.
+The first occurrence of every filled line always stays. Only DataFrame functions run on the executors.
 """
 
 from __future__ import annotations
@@ -15,24 +16,22 @@ from adresnik.llm.storage import stored
 WINDOW_LINES = 3
 
 
-def line_windows(hashes: str, window: int) -> F.Column:
-    """Each window of consecutive lines as its first line's position and 96 bits of hashes.
+def line_windows(lines: str, window: int) -> F.Column:
+    """Each window of consecutive filled lines: its first and last line's position and 96 bits of hashes.
 
-    ``hashes`` names an array column with a hash per line. Windows of blank lines alone are left out,
-    and texts with fewer lines than a window have none.
+    ``lines`` names an array column of filled lines with their position and hash. Blank lines between
+    them are passed over, and texts with fewer filled lines than a window have none.
     """
-    blank = F.xxhash64(F.lit(""))
 
     def at(i: F.Column) -> F.Column:
-        inside = [F.get(F.col(hashes), i + k) for k in range(window)]
-        filled = F.greatest(*inside) != F.least(*inside)
-        return F.when(
-            filled | (inside[0] != blank),
-            F.struct(i.alias("line"), F.xxhash64(*inside).alias("hash"), F.hash(*inside).alias("check")),
+        inside = [F.get(F.col(lines), i + k) for k in range(window)]
+        hashes = [x["hash"] for x in inside]
+        return F.struct(
+            inside[0]["line"].alias("line"), inside[-1]["line"].alias("last"),
+            F.xxhash64(*hashes).alias("hash"), F.hash(*hashes).alias("check"),
         )
 
-    starts = F.when(F.size(hashes) >= window, F.sequence(F.lit(0), F.size(hashes) - window))
-    return F.filter(F.transform(starts, at), lambda w: w.isNotNull())
+    return F.transform(F.when(F.size(lines) >= window, F.sequence(F.lit(0), F.size(lines) - window)), at)
 
 
 def remove_repeated_lines(
@@ -41,28 +40,32 @@ def remove_repeated_lines(
     """The documents with the same columns, their text without lines of windows that occurred before.
 
     Lines are compared without the spaces around them.
-    Documents with fewer lines than a window stay as they are, as do null and empty texts. Rows that
+    Documents with fewer filled lines than a window stay as they are, as do null and empty texts. Rows that
     repeat both id and text are one document and lose the same lines. A document whose lines are all
     repeated keeps an empty text. Documents without an id come first in the order.
     """
     key = [F.col(id_column).alias("id"), F.xxhash64(F.col(text_column)).alias("text_hash")]
-    lines = F.transform(F.split(F.col(text_column), "\n", -1), lambda line: F.xxhash64(F.trim(line)))
+    lines = F.transform(
+        F.split(F.col(text_column), "\n", -1),
+        lambda line, i: F.when(line.rlike(r"\S"), F.struct(i.alias("line"), F.xxhash64(F.trim(line)).alias("hash"))),
+    )
+    lines = F.filter(lines, lambda line: line.isNotNull())
     windows = documents.select(*key, lines.alias("lines"))  # a column of its own, so that it is computed once
     windows = windows.select("id", "text_hash", F.explode_outer(line_windows("lines", window)).alias("w"))
     windows = windows.select("id", "text_hash", "w.*").filter("line IS NOT NULL")
     windows = stored(windows, "line-windows").withColumn("place", F.struct("id", "text_hash", "line"))
     first = windows.groupBy("hash", "check").agg(F.min("place").alias("first"), F.count("*").alias("n")).filter("n > 1")
     later = windows.join(first, ["hash", "check"]).filter(F.col("place") > F.col("first"))
-    later = later.groupBy("id", "text_hash").agg(F.collect_set("line").alias("starts"))
+    later = later.groupBy("id", "text_hash").agg(F.collect_set(F.struct("line", "last")).alias("repeated"))
 
     rows = documents.select(F.struct("*").alias("row"), *key).alias("d")
     joined = rows.join(
         later.alias("l"), F.col("d.id").eqNullSafe(F.col("l.id")) & (F.col("d.text_hash") == F.col("l.text_hash")), "left"
     )
     text = F.col("row")[text_column]
-    split = joined.select("row", "starts", F.when(F.col("starts").isNotNull(), F.split(text, "\n", -1)).alias("lines"))
-    covered = F.flatten(F.transform("starts", lambda s: F.sequence(s, s + window - 1)))
+    split = joined.select("row", "repeated", F.when(F.col("repeated").isNotNull(), F.split(text, "\n", -1)).alias("lines"))
+    covered = F.flatten(F.transform("repeated", lambda w: F.sequence(w["line"], w["last"])))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), covered)
     shortened = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
-    text = F.when(F.col("starts").isNull(), text).otherwise(shortened)
+    text = F.when(F.col("repeated").isNull(), text).otherwise(shortened)
     return split.select(*[(text if c == text_column else F.col("row")[c]).alias(c) for c in documents.columns])

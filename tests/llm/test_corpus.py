@@ -92,6 +92,12 @@ def test_repeated_windows_of_lines_go_but_every_line_stays_somewhere(documents,
     assert repeated_lines.remove_repeated_lines(nothing).count() == 0
 
 
+def test_blank_lines_do_not_make_a_heading_a_repeated_passage(spark):
+    texts = [(1, "One\n\nReferences\n\nTwo"), (2, "Three\n\nReferences\n \nFour"), (3, "a b\n\nc d\n\ne f\n\ng"), (4, "x\n\na b\nc d\n\t\ne f\n\ny")]
+    result = repeated_lines.remove_repeated_lines(spark.createDataFrame(rows_of(texts), SCHEMA))
+    assert {r.doc_id: r.text for r in result.collect()} == {**dict(texts), 4: "x\n\n\ny"}
+
+
 def test_personal_data_checks_and_positions():
     text = "Mail a@b.c_d@e.fr é card 4111 1111 1111 1111, 4111 1111 1111 1112; IP 1.2.3.4 999.1.1.1 +1 (319) 555-5132 iban GB82 WEST 1234 5698 7654 32"
     spans = [(personal_data.KINDS[k], text[a:b]) for a, k, b, _ in personal_data.find_spans(text)]
