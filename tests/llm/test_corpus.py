@@ -98,6 +98,13 @@ def test_blank_lines_do_not_make_a_heading_a_repeated_passage(spark):
     assert {r.doc_id: r.text for r in result.collect()} == {**dict(texts), 4: "x\n\n\ny"}
 
 
+def test_long_passages_of_one_or_two_lines_go_too(spark):
+    long, half, other = (" ".join(f"{x}{k}" for k in range(n)) for x, n in (("a", 51), ("b", 26), ("c", 25)))
+    texts = [(1, f"x\n{long}\ny"), (2, long), (3, f"p\n{long}\nq"), (4, f"{half}\n{other}"), (5, f"r\n{half}\n\n{other}\ns"), (6, other), (7, other)]
+    result = repeated_lines.remove_repeated_lines(spark.createDataFrame(rows_of(texts), SCHEMA))
+    assert {r.doc_id: r.text for r in result.collect()} == {**dict(texts), 2: "", 3: "p\nq", 5: "r\ns"}
+
+
 def test_personal_data_checks_and_positions():
     text = "Mail a@b.c_d@e.fr é card 4111 1111 1111 1111, 4111 1111 1111 1112; IP 1.2.3.4 999.1.1.1 +1 (319) 555-5132 iban GB82 WEST 1234 5698 7654 32"
     spans = [(personal_data.KINDS[k], text[a:b]) for a, k, b, _ in personal_data.find_spans(text)]
