@@ -25,6 +25,8 @@ DIMENSIONS = 12
 FILTERS = 12
 WIDTHS = (1, 2, 3)
 STEM_BYTES = (4, 5, 6)
+#: Scores from which on a text may count as toxic; calibration chooses among them.
+THRESHOLDS = np.linspace(0.2, 0.8, 13)
 
 
 def hashed_features(words: pa.LargeBinaryArray) -> np.ndarray:
@@ -157,21 +159,30 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 6, batch: int = 64
     return network
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The threshold from 0.2 to 0.8 with the highest F1 value; of equally good ones the middle."""
-    candidates = np.linspace(0.2, 0.8, 13)
-    f1 = np.array([2 * (labels * (scores >= t)).sum() / max(1, (scores >= t).sum() + labels.sum()) for t in candidates])
-    return float(np.median(candidates[f1 >= f1.max() - 1e-12]))
+def best_threshold(counts: np.ndarray) -> float:
+    """The threshold with the highest F1 value; of equally good ones the middle.
+
+    ``counts`` has the number of harmless and of toxic texts (rows) that reach 0, 1, ... of the THRESHOLDS.
+    """
+    reaching = counts[:, ::-1].cumsum(axis=1)[:, ::-1][:, 1:]
+    f1 = 2 * reaching[1] / np.maximum(1, reaching.sum(axis=0) + counts[1].sum())
+    return float(np.median(THRESHOLDS[f1 >= f1.max() - 1e-12]))
 
 
-def calibrate(scores: np.ndarray, labels: np.ndarray, languages: np.ndarray, min_toxic: int = 20) -> dict[str | None, float]:
-    """A threshold per language with enough toxic examples; the one under None serves all others."""
-    thresholds: dict[str | None, float] = {None: best_threshold(scores, labels) if labels.any() else 0.5}
-    for language in {x for x in languages if x is not None}:
-        own = languages == language
-        if labels[own].sum() >= min_toxic:
-            thresholds[language] = best_threshold(scores[own], labels[own])
-    return thresholds
+def calibrate(scored: DataFrame, min_toxic: int = 20) -> dict[str | None, float]:
+    """A threshold per language with enough toxic examples; the one under None serves all others.
+
+    Every row of ``scored`` (language, label, score) counts; only the counts reach the driver.
+    """
+    reached = sum((F.col("score") >= float(t)).cast("int") for t in THRESHOLDS)
+    counted = scored.groupBy("language", (F.col("label") > 0).cast("int").alias("toxic"), reached.alias("reached")).count()
+    counts: dict[str | None, np.ndarray] = {}
+    for language, toxic, k, n in counted.collect():
+        counts.setdefault(language, np.zeros((2, len(THRESHOLDS) + 1), np.int64))[toxic, k] += n
+    total = sum(counts.values(), np.zeros((2, len(THRESHOLDS) + 1), np.int64))
+    thresholds: dict[str | None, float] = {None: best_threshold(total) if total[1].any() else 0.5}
+    own = {k: best_threshold(c) for k, c in counts.items() if k is not None and c[1].sum() >= min_toxic}
+    return thresholds | own
 
 
 @dataclass
@@ -203,21 +214,21 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit the network and its thresholds on labelled documents for which ``in_training`` holds.
 
-    At most about ``max_training_rows`` documents, chosen by a hash of their id, are brought to the driver;
-    a fifth of them only calibrates thresholds. Without labels every score is a half.
+    The network learns from four fifths of at most about ``max_training_rows`` documents, chosen by a hash
+    of their id and brought to the driver. All other labelled documents are scored on the executors and
+    calibrate the thresholds. Without labels every score is a half.
     """
     labels = labels.select("doc_id", F.col(label_column).alias("label")).filter("label IS NOT NULL").filter(in_training)
-    chosen = labelled_sample(labels, max_training_rows)
-    rows = documents.select(
+    chosen = labelled_sample(labels, max_training_rows).filter(F.pmod(F.hash("doc_id"), F.lit(5)) != 4)
+    texts = documents.select(
         F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),
         F.col(language_column).alias("language"),
-    ).join(F.broadcast(chosen), "doc_id")
-    sample = rows.toPandas().sort_values(["doc_id", "text"], ignore_index=True)
-    truth, texts = sample["label"].to_numpy(np.float32), sample["text"].tolist()
-    checks = np.arange(len(sample)) % 5 == 4
-    network = train([t for t, c in zip(texts, checks) if not c], truth[~checks])
-    scores = [network.score(encode(c)) for c in chunks(pa.array([t for t, k in zip(texts, checks) if k], pa.large_string()))]
-    languages = sample["language"].astype(object).where(sample["language"].notna(), None).to_numpy()
-    thresholds = calibrate(np.concatenate(scores) if scores else np.zeros(0), truth[checks], languages[checks])
-    network._squares.clear()
-    return ToxicityModel(network, thresholds)
+    )
+    sample = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label").toPandas()
+    sample = sample.sort_values(["doc_id", "text"], ignore_index=True)
+    model = ToxicityModel(train(sample["text"].tolist(), sample["label"].to_numpy(np.float32)), {None: 0.5})
+    model.network._squares.clear()
+    unseen = labels.join(F.broadcast(chosen.select("doc_id")), "doc_id", "leftanti")
+    scored = texts.select("doc_id", "language", model.score(F.col("text")).alias("score"))  # no text is shuffled
+    model.thresholds = calibrate(scored.join(unseen, "doc_id"))
+    return model

@@ -261,6 +261,27 @@ def test_learned_scores_hold_out_of_training(spark, documents, nothing):
     assert toxicity.train_toxicity(nothing, labels, training).thresholds == {None: 0.5}
 
 
+def test_thresholds_count_every_labelled_text_outside_the_network_sample(spark):
+    from pyspark.sql import functions as F
+
+    made = labelled_texts(900)
+    texts = spark.createDataFrame([(i, t, "es" if i % 9 == 0 else "en") for i, t, _, _ in made], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, x) for i, _, x, _ in made], "doc_id long, toxic int")
+    model = toxicity.train_toxicity(texts, labels, F.lit(True), max_training_rows=200)
+    assert set(model.thresholds) == {None, "en", "es"}
+
+
+def test_thresholds_have_the_best_f1_value(spark):
+    random = np.random.default_rng(2)
+    rows = [(x, int(k % 3 == 0), float(np.clip(random.normal(0.4 + 0.2 * (k % 3 == 0), 0.15), 0, 1))) for k in range(600) for x in [["en", "fr", None][k % 7 % 3]]]
+    found = toxicity.calibrate(spark.createDataFrame(rows, "language string, label int, score double"))
+    assert set(found) == {None, "en", "fr"}
+    for language, threshold in found.items():
+        own = [(y, s) for x, y, s in rows if language in (None, x)]
+        f1 = {t: 2 * sum(y for y, s in own if s >= t) / (sum(s >= t for _, s in own) + sum(y for y, _ in own)) for t in np.linspace(0.2, 0.8, 13)}
+        assert threshold == pytest.approx(np.median([t for t, v in f1.items() if v == max(f1.values())]))
+
+
 def test_tokenizer_parts_equal_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer, own = Tokenizer.from_file(path), packing.WordTokenizer(path, remembered=50)
