@@ -148,6 +148,20 @@ def test_license_phrases_and_notices(documents, nothing):
     assert license_scan.scan_licenses(nothing).count() == 0
 
 
+def test_similar_license_notices_are_told_apart(spark):
+    cc, gnu = "This work is licensed under a Creative Commons Attribution", "This work is licensed under the GNU"
+    notices = [
+        (f"{cc} license.", "cc-by"), (f"{cc} 4.0 International license.", "cc-by"), (f"{cc}-NonCommercial license.", "cc-by-nc"),
+        (f"{cc}-ShareAlike 4.0 International license.", "cc-by-sa"), (f"{cc}-Non-Commercial-Share Alike license", "cc-by-nc-sa"),
+        (f"{cc}-NonCommercial-NoDerivatives 4.0 license", "cc-by-nc-nd"), (f"{gnu} General Public License version 2.", "gpl-2"),
+        (f"{gnu} General Public License version 3.", "gpl-3"), (f"{gnu} Lesser General Public License version 3.", "lgpl-3"),
+        (f"{gnu} General Public License.", "gpl"), (f"{cc}-NonCommercial license. {cc} license.", "cc-by,cc-by-nc"),
+    ]
+    texts = spark.createDataFrame([(i, f"Some words. {t} More words.") for i, (t, _) in enumerate(notices)], "doc_id long, text string")
+    found = {r.doc_id: ",".join(sorted({p.label for p in r.places})) for r in license_scan.scan_licenses(texts).collect()}
+    assert found == {i: label for i, (_, label) in enumerate(notices)}
+
+
 def test_near_pairs_and_components(spark):
     random = np.random.default_rng(3)
     values = random.integers(0, 2**62, 150).astype(np.uint64)
