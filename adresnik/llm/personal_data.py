@@ -26,7 +26,18 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+IBAN_START = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9])")
+#: Countries by the number of characters of their bank accounts.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE BI", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CM CZ DZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "IR IS TR", 27: "BF BJ CF CG CI DJ FR GA GR IT KM MC MG MR SM TD",
+    28: "AL AZ BY CY DO GT HN HU LB MA ML NE NI PL SN SV TG YE", 29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN_REST = {
+    country: re.compile(r"(?: ?[A-Z0-9]){%d}(?![A-Za-z0-9])" % (length - 4))
+    for length, countries in IBAN_COUNTRIES.items() for country in countries.split()
+}
 LOCAL_PHONE = re.compile(r"(?<![\w+.-])\(?0[0-9]{1,4}\)?(?:[ /-]?[0-9]{2,8}){1,5}(?![\w-])")
 
 #: Score of a span whose checks pass, before its context counts.
@@ -57,6 +68,17 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Bank accounts that pass their check, each as long as its country's are, whatever follows."""
+    free = 0
+    for m in IBAN_START.finditer(text):
+        rest = IBAN_REST.get(m[1])
+        account = rest.match(text, m.end()) if rest and m.start() >= free else None
+        if account and passes_mod_97(text[m.start() : account.end()]):
+            free = account.end()
+            yield m.start(), free
+
+
 def digits(span: str) -> str:
     return "".join(c for c in span if "0" <= c <= "9")
 
@@ -74,8 +96,6 @@ def passes_mod_97(account: str) -> bool:
 def confirmed(kind: str, span: str) -> bool:
     if kind == "ip":
         return all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in span.split("."))
-    if kind == "iban":
-        return passes_mod_97(span)
     number = digits(span)
     if kind == "card":
         return 14 <= len(number) <= 19 and passes_luhn(number)
@@ -86,14 +106,18 @@ def find_spans(text: str, has_digits: bool = True, min_score: float = 0.5) -> li
     """Spans as (start, index in KINDS, end, score), sorted; positions are code points, the end is exclusive."""
     proposed = [("email", *span) for span in emails(text)]
     if has_digits:
-        for kind, pattern in (("ip", IP), ("card", CARD), ("phone", PHONE), ("iban", IBAN), ("local_phone", LOCAL_PHONE)):
+        for kind, pattern in (("ip", IP), ("card", CARD), ("phone", PHONE), ("local_phone", LOCAL_PHONE)):
+            if kind == "local_phone":
+                proposed += [("iban", *span) for span in ibans(text)]
             proposed += [(kind, *m.span()) for m in pattern.finditer(text) if confirmed(kind, m.group())]
     found: list[tuple[int, int, int, float]] = []
     taken: list[tuple[int, int]] = []
     for kind, start, end in proposed:
         context = CONTEXT[kind].search(text, max(0, start - CONTEXT_CHARS), start)
         score = min(1.0, SCORES[kind] + CONTEXT_BONUS * bool(context))
-        if kind in ("iban", "local_phone") and (score < min_score or any(a < end and start < b for a, b in taken)):
+        if kind in ("iban", "local_phone") and score < min_score:
+            continue
+        if kind == "local_phone" and any(a < end and start < b for a, b in taken):
             continue
         taken.append((start, end))
         found.append((start, KINDS.index(kind), end, score))

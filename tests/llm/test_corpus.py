@@ -115,6 +115,16 @@ def test_personal_data_checks_and_positions():
     assert personal_data.find_spans("a" * 200_000 + "@" + "1" * 200_000) == []
 
 
+def test_bank_accounts_end_where_their_country_says():
+    # Published example accounts and one made up so that its digits also pass as a card number.
+    bic = "IBAN DE89370400440532013000 BIC COBADEFFXXX, GB82 WEST 1234 5698 7654 32 BE68 5390 0754 7034 12"
+    spans = [bic[a:b] for a, k, b, _ in personal_data.find_spans(bic) if personal_data.KINDS[k] == "iban"]
+    assert spans == ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "BE68 5390 0754 7034"]
+    made = (f"BE{98 - int(f'{n:012d}111400') % 97:02d}{n:012d}" for n in range(539007547034, 539007548034))
+    account = next(a for a in made if personal_data.passes_luhn(a[2:]))
+    assert {personal_data.KINDS[k] for _, k, _, _ in personal_data.find_spans(f"Konto {account}")} == {"card", "iban"}
+
+
 def test_personal_data_rows(documents, nothing):
     assert Counter(r.doc_id for r in personal_data.find_personal_data(documents).collect()) == Counter(i for i, _ in TEXTS)
     assert personal_data.find_personal_data(nothing).count() == 0
