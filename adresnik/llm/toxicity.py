@@ -219,16 +219,18 @@ def train_toxicity(
     calibrate the thresholds. Without labels every score is a half.
     """
     labels = labels.select("doc_id", F.col(label_column).alias("label")).filter("label IS NOT NULL").filter(in_training)
-    chosen = labelled_sample(labels, max_training_rows).filter(F.pmod(F.hash("doc_id"), F.lit(5)) != 4)
+    chosen = labelled_sample(labels, max_training_rows)
     texts = documents.select(
         F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),
         F.col(language_column).alias("language"),
     )
     sample = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label").toPandas()
     sample = sample.sort_values(["doc_id", "text"], ignore_index=True)
+    sample = sample[np.arange(len(sample)) % 5 != 4]
     model = ToxicityModel(train(sample["text"].tolist(), sample["label"].to_numpy(np.float32)), {None: 0.5})
     model.network._squares.clear()
-    unseen = labels.join(F.broadcast(chosen.select("doc_id")), "doc_id", "leftanti")
+    learned = documents.sparkSession.createDataFrame([(i,) for i in sample["doc_id"].tolist()], labels.select("doc_id").schema)
+    unseen = labels.join(F.broadcast(learned), "doc_id", "leftanti")
     scored = texts.select("doc_id", "language", model.score(F.col("text")).alias("score"))  # no text is shuffled
     model.thresholds = calibrate(scored.join(unseen, "doc_id"))
     return model
