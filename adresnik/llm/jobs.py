@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adresnik.llm import (
-    boosted_quality, compression_model, decontamination, host_rules, license_scan, packing, personal_data, repeated_lines, simhash, toxicity,
+    boosted_quality, compression_model, decontamination, host_rules, license_scan, minhash_forest, packing, personal_data, repeated_lines, simhash, toxicity,
 )
 
 
@@ -97,6 +97,12 @@ def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def find_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by four fifths of their word pairs, and the one that stays of each."""
+    found = minhash_forest.near_duplicates(table(spark, tables_dir, "documents"), shingle_words=2, percent=80)
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
 def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the passages that an earlier document, or an earlier place, already has."""
     return repeated_lines.remove_repeated_lines(table(spark, tables_dir, "documents"))
