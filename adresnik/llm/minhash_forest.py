@@ -33,6 +33,7 @@ VALUES = TREES * (DEPTH + 1)
 LEAST_AGREEING = 100
 CROWDED = 1024
 TILE_SHINGLES = 1 << 17
+CHUNK_BYTES = 1 << 20
 
 MULTIPLIERS = mixed(np.arange(1, VALUES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 PROFILE_TYPE = "struct<n_shingles:bigint,low:bigint,high:bigint,signature:binary>"
@@ -76,7 +77,7 @@ def profile(text: F.Column, length: int) -> F.Column:
 
     def compute(column: pa.Array) -> pa.Array:
         sizes, low, high, signed = [], [], [], []
-        for chunk in chunks(column):
+        for chunk in chunks(column, CHUNK_BYTES):
             hashes, bounds = shingle_sets(chunk, length)
             size = np.diff(bounds)
             for sums, values in ((low, mixed(hashes)), (high, mixed(~hashes))):
@@ -99,7 +100,7 @@ def shingle_hashes(text: F.Column, length: int) -> F.Column:
 
     def compute(column: pa.Array) -> pa.Array:
         out = []
-        for chunk in chunks(column):
+        for chunk in chunks(column, CHUNK_BYTES):
             hashes, bounds = shingle_sets(chunk, length)
             out += [hashes[a:b].tobytes() for a, b in zip(bounds, bounds[1:])]
         return pa.array(out, pa.binary())
@@ -131,22 +132,45 @@ def connecting_links(n: int, near: Callable[[int], np.ndarray]) -> np.ndarray:
             largest = np.bincount(root).argmax()
 
 
-def neighbour_groups(different: DataFrame) -> DataFrame:
-    """Links (a, b) that connect the sets whose signatures are neighbours in a tree and agree overall."""
-    tree_bytes = 2 * (DEPTH + 1)
+def tree_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where each set stands in each tree: the region that its prefix leads to, and the one a value deeper."""
+    tree = np.arange(TREES, dtype=np.uint64)
+    for batch in batches:
+        values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, TREES, DEPTH + 1)
+        region = tree + np.uint64(1)
+        columns = []
+        for k in range(DEPTH + 1):
+            region = mixed(region * np.uint64(0x9E3779B97F4A7C15) + values[:, :, k])
+            if k >= DEPTH - 1:
+                columns.append(pa.array(region.ravel().view(np.int64)))
+        columns.append(pa.array(np.repeat(batch.column("node").to_numpy(), TREES)))
+        yield pa.RecordBatch.from_arrays(columns, ["region", "deeper", "node"])
+
+
+def with_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows, sorted by ``region``, that share theirs with the row before or after."""
+    last, shares = None, False
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch] if last is None else [last, batch])
+        region = table["region"].to_numpy()
+        equal = np.concatenate([[shares], region[1:] == region[:-1]])
+        yield from table.take(pa.array(np.flatnonzero(equal[:-1] | equal[1:]))).to_batches()
+        # Only the next batch shows whether the last row has a neighbour there.
+        last, shares = table.slice(len(region) - 1).combine_chunks().to_batches()[0], bool(equal[-1])
+    if shares:
+        yield last
 
-    def region(tree: F.Column, depth: int) -> F.Column:
-        return F.xxhash64(tree, F.substring(F.col("signature"), tree * tree_bytes + 1, F.lit(2 * depth)))
 
-    trees = F.transform(
-        F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.struct(region(t, DEPTH).alias("region"), region(t, DEPTH + 1).alias("deeper"))
-    )
-    places = different.select("node", F.explode(trees).alias("p")).select("node", "p.*")
-    shared = places.groupBy("region").count().filter("count > 1")
-    members = places.join(shared, "region").select(
-        "node", F.when(F.col("count") > CROWDED, F.col("deeper")).otherwise(F.col("region")).alias("region")
-    )
-    pairs = with_tile_pairs(stored(members, "tree-neighbours"), "region", "node", F.lit(1), CROWDED)
+def neighbour_groups(different: DataFrame) -> DataFrame:
+    """Links (a, b) that connect the sets whose signatures are neighbours in a tree and agree overall."""
+    places = different.select("node", "signature").mapInArrow(tree_places, "region bigint, deeper bigint, node bigint")
+    shared = places.repartition("region").sortWithinPartitions("region").mapInArrow(with_neighbours, places.schema)
+    shared = stored(shared, "tree-neighbours")
+    crowded = shared.groupBy("region").count().filter(F.col("count") > CROWDED)
+    members = shared.join(crowded, "region", "left").select("node", F.when(F.col("count").isNull(), F.col("region")).otherwise(F.col("deeper")).alias("region"))
+    pairs = with_tile_pairs(members, "region", "node", F.lit(1), CROWDED)
     signed = pairs.select("tile_pair", "node").join(different.select("node", "signature"), "node")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
