@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 # The gate's limit in basis points: more than 5.00% change in either direction rejects.
 DRIFT_LIMIT_BP = 500
 
-# Publisher archive names: the national address export and one municipality's XML export.
+# Publisher archive names: the national address export, and one municipality's XML export, which a
+# large municipality has in numbered parts.
 ADDRESS_ARCHIVE = r"^([0-9]{8})_OB_ADR_csv\.zip$"
-FLATS_ARCHIVE = r"^([0-9]{8})_OB_([0-9]+)_UKSH\.xml\.zip$"
+FLATS_ARCHIVE = r"^([0-9]{8})_OB_([0-9]+)_UKSH(?:_[0-9]+)?\.xml\.zip$"
 
 
 def target_version(day: Column, override: Column | None = None) -> Column:

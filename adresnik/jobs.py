@@ -23,8 +23,9 @@ from adresnik.operators import quality as Q
 from adresnik.operators import reconcile as R
 from adresnik.plans import address_sync as S
 from adresnik.plans import flat_sync as FS
+from adresnik.plans.buckets import BucketTable
 from adresnik.plans.store import Store, with_roles
-from adresnik.schemas import SNAPSHOT_TABLES
+from adresnik.schemas import FLAT_COUNTS, SNAPSHOT_TABLES
 from adresnik.session import checkpoint_root, new_run_folder
 from adresnik.sources import landing as LD
 from adresnik.sources import xml_records as X
@@ -103,9 +104,26 @@ def percent_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def municipality_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per municipality, address counts per delivery and the change from the preceding one."""
-    lines = _lines(spark, tables_dir)
-    return Q.municipality_drift(N.normalize_addresses(N.dedup_addresses(N.coerce_address_lines(lines))), lines)
+    """Per municipality, address counts per delivery and the change from the snapshot then live."""
+    return Q.municipality_drift(_published(spark, tables_dir, "obec_kod"), _baselines(spark, tables_dir))
+
+
+def address_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per municipality, the shares of address codes that a delivery dropped and added.
+
+    A summary of fixed size is stored for each municipality and delivery; only these are compared.
+    """
+    path = f"{new_run_folder(spark, 'address-turnover')}/codes"
+    summaries = Q.code_summaries(_published(spark, tables_dir, "obec_kod"))
+    summaries.write.partitionBy("delivery").parquet(path)
+    return Q.address_turnover(spark.read.schema(summaries.schema).parquet(path), _baselines(spark, tables_dir))
+
+
+def _baselines(spark, tables_dir) -> DataFrame:
+    """(delivery, baseline): the version live when the address sync comes to each delivery."""
+    plan, live = _plan(spark, tables_dir), _initial_live(spark, tables_dir)
+    rows = [(d, S.baseline_of(d, plan, live)) for d in _deliveries(_lines(spark, tables_dir))]
+    return spark.createDataFrame(rows, "delivery string, baseline string")
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -438,6 +456,48 @@ def search_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def search_as_of_request(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answers to past lookup requests from the snapshot that was live when each was sent."""
+    plan = _plan(spark, tables_dir)
+    log = _log(spark, tables_dir).select("seq", "version", F.unix_micros("imported_at").alias("at")).collect()
+    address = LD.select_deliveries(_listing(spark, tables_dir)).filter("kind = 'address'")
+    arrived = {r["archive"]: r["at"] for r in address.select("archive", F.unix_micros("arrived").alias("at")).collect()}
+    publications = [(r["version"], r["at"]) for r in sorted(log, key=lambda r: r["seq"])]
+    publications += [(version, arrived[archive]) for _, version, archive, status, _ in plan.steps if status == S.PUBLISHED]
+    intervals = S.live_intervals(publications)
+    versions = sorted({version for version, _, _ in intervals})
+    own = _lines(spark, tables_dir).filter(F.col("delivery").isin(versions))
+    columns = ["obec_kod", "nazev_ulice", "nazev_cobce", "cislo_domovni", "cislo_orientacni"]
+    return L.search_as_of_request(
+        _requests(spark, tables_dir), N.normalize_addresses(N.dedup_addresses(N.coerce_address_lines(own), columns)),
+        spark.createDataFrame(intervals, "version string, valid_from bigint, valid_to bigint"),
+    )
+
+
+def live_flat_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per municipality, the share of live addresses whose flat count is known."""
+    return FL.flat_coverage(_live_adresa(spark, tables_dir), table(spark, tables_dir, "flat_counts"))
+
+
+def rewrite_touched_flat_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the flat counts of the municipality searched most, and report which stored buckets that rewrote.
+
+    One row per bucket of neighbouring address codes: its first code, its rows, whether the load wrote it.
+    """
+    width = 4096
+    flats = BucketTable(spark, new_run_folder(spark, "flat-buckets"), FLAT_COUNTS, "adresa_kod", width)
+    flats.upsert(table(spark, tables_dir, "flat_counts"))
+    searched = _requests(spark, tables_dir).groupBy("obec_kod").agg(F.count_distinct("request_id").alias("n"))
+    chosen = searched.select(F.max_by("obec_kod", F.struct("n", -F.col("obec_kod"))).alias("obec_kod")).first()["obec_kod"]
+    records = _records(spark, tables_dir).filter(X.municipality_of_file(F.col("file_name")) == F.lit(chosen))
+    before = flats.contents()
+    flats.upsert(FS.incoming_from_records(records))
+    after = flats.contents().join(before.select("bucket", F.col("write").alias("earlier")), "bucket", "left")
+    return after.select(
+        (F.col("bucket") * width).alias("first_code"), "n_rows", (~F.col("write").eqNullSafe(F.col("earlier"))).alias("rewritten")
+    )
+
+
 def normalized_street_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answers comparing street names without case, accents, Unicode form or trailing spaces."""
     return L.normalized_street_search(
@@ -620,19 +680,17 @@ def _arrival_sync(spark, tables_dir, run: str, on_phase=None):
     return ArrivalSync(store, _lines(spark, tables_dir), f"{run}/ledger", on_phase=on_phase)
 
 
-def _run_arrival_stream(spark, tables_dir, run: str, sync) -> None:
-    from adresnik.schemas import ARCHIVE_MEMBERS
-    from adresnik.streaming.sources import read_table_stream, run_available
+def _handle_arrivals(spark, tables_dir, run: str, sync) -> None:
+    from adresnik.streaming.arrival import arrived_listing
 
-    stream = read_table_stream(spark, tables_dir, "archive_members", ARCHIVE_MEMBERS)
-    run_available(stream.writeStream.foreachBatch(sync.handle_batch), f"{run}/checkpoint")
+    sync.handle(arrived_listing(spark, tables_dir, run))
 
 
 def sync_on_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landing listing and sync each address archive once, as it arrives."""
     run = new_run_folder(spark, "arrival-sync")
     sync = _arrival_sync(spark, tables_dir, run)
-    _run_arrival_stream(spark, tables_dir, run, sync)
+    _handle_arrivals(spark, tables_dir, run, sync)
     return sync.ledger()
 
 
@@ -659,25 +717,21 @@ def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     for _ in range(len(stops) + 1):
         sync = _arrival_sync(spark, tables_dir, run, on_phase=interrupt)
         try:
-            _run_arrival_stream(spark, tables_dir, run, sync)
+            _handle_arrivals(spark, tables_dir, run, sync)
             break
-        except Exception as error:
-            if "stopped at" not in str(error):
-                raise
+        except _Stop:
+            continue
     return _arrival_sync(spark, tables_dir, run).ledger()
 
 
 def sync_flat_counts_on_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landing listing and merge each arrived XML archive into the flat-count table."""
-    from adresnik.schemas import ARCHIVE_MEMBERS
     from adresnik.streaming.arrival import FlatArrivals
-    from adresnik.streaming.sources import read_table_stream, run_available
 
     run = new_run_folder(spark, "flats-on-arrival")
     store = FS.flat_store(spark, f"{run}/store")
     arrivals = FlatArrivals(store, _records(spark, tables_dir), table(spark, tables_dir, "flat_counts"))
-    stream = read_table_stream(spark, tables_dir, "archive_members", ARCHIVE_MEMBERS)
-    run_available(stream.writeStream.foreachBatch(arrivals.handle_batch), f"{run}/checkpoint")
+    _handle_arrivals(spark, tables_dir, run, arrivals)
     live = store.live()
     return store.read_table(live["generation"], FS.FLATS_TABLE) if live else table(spark, tables_dir, "flat_counts")
 

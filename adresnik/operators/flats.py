@@ -73,6 +73,14 @@ def incoming_flat_counts(links: DataFrame, buildings: DataFrame) -> DataFrame:
     return located_flat_counts(links, buildings).select("adresa_kod", "pocet_bytu")
 
 
+def flat_coverage(adresa: DataFrame, flats: DataFrame) -> DataFrame:
+    """Per municipality: addresses, those with a known flat count (0 is known), and their share."""
+    known = flats.filter(F.col("pocet_bytu").isNotNull()).select(F.col("adresa_kod").alias("_k"), F.lit(1).alias("known"))
+    joined = adresa.select("obec_kod", "adresa_kod").join(known, F.col("adresa_kod").cast("long") == F.col("_k"), "left")
+    counts = joined.groupBy("obec_kod").agg(F.count("*").alias("n_addresses"), F.count("known").alias("n_known"))
+    return counts.withColumn("share", F.col("n_known") / F.col("n_addresses"))
+
+
 def upsert_flat_counts(existing: DataFrame, incoming: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Existing rows without an incoming row are kept; incoming rows win, NULL included.
 

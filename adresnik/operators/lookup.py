@@ -106,6 +106,24 @@ def exact_matches(requests: DataFrame, adresa: DataFrame) -> DataFrame:
     return wanted.join(keys, ["obec_kod", "_name", "cislo_domovni"]).select("request_id", "adresa_kod").distinct()
 
 
+def search_as_of_request(requests: DataFrame, snapshots: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Addresses that each request matched in the snapshot live when it was sent.
+
+    ``snapshots`` holds the published addresses of several versions (``delivery``), ``intervals`` the time from
+    and until which each was live, in microseconds: a few rows a month, so they are broadcast.
+    """
+    sent = F.unix_micros("requested_at")
+    live = (sent >= F.col("valid_from")) & (F.col("valid_to").isNull() | (sent < F.col("valid_to")))
+    dated = requests.join(F.broadcast(intervals), live)
+    wanted = _request_numbers(dated.withColumn("request_id", F.struct("request_id", "version")), "nazev_ulice")
+    wanted = wanted.select("request_id.*", "obec_kod", "_name", "cislo_domovni")
+    keys = snapshots.select(
+        F.col("delivery").alias("version"), "obec_kod", F.col("nazev_ulice").alias("_name"), "cislo_domovni", "adresa_kod", "cislo_orientacni"
+    )
+    found = wanted.join(keys, ["version", "obec_kod", "_name", "cislo_domovni"])
+    return found.select("request_id", "version", "adresa_kod", F.col("_name").alias("nazev_ulice"), "cislo_domovni", "cislo_orientacni").distinct()
+
+
 def search_addresses(requests: DataFrame, adresa: DataFrame, flats: DataFrame) -> DataFrame:
     """Addresses whose municipality, exact street name and house number a request asks for."""
     return _answer(exact_matches(requests, adresa), adresa, flats, [])

@@ -142,28 +142,6 @@ FROM ordered
 WHERE previous IS NOT NULL
 """
 
-MUNICIPALITY_DRIFT = f"""
-WITH published AS ({NORMALIZE_ADDRESSES}),
-counts AS (SELECT delivery, obec_kod, count(*) AS n FROM published GROUP BY delivery, obec_kod),
-deliveries AS (
-  SELECT delivery, lag(delivery) OVER (ORDER BY delivery) AS previous
-  FROM (SELECT DISTINCT delivery FROM address_lines)
-),
-after AS (SELECT d.delivery, c.obec_kod, c.n AS n_after FROM deliveries d JOIN counts c ON c.delivery = d.delivery),
-before AS (SELECT d.delivery, c.obec_kod, c.n AS n_before FROM deliveries d JOIN counts c ON c.delivery = d.previous),
-joined AS (
-  SELECT coalesce(a.delivery, b.delivery) AS delivery, coalesce(a.obec_kod, b.obec_kod) AS obec_kod,
-         CAST(coalesce(b.n_before, 0) AS BIGINT) AS n_before, CAST(coalesce(a.n_after, 0) AS BIGINT) AS n_after
-  FROM after a FULL JOIN before b ON a.delivery = b.delivery AND a.obec_kod = b.obec_kod
-),
-bp AS (
-  SELECT *, CASE WHEN n_before = 0 THEN 0 ELSE (10000 * (n_after - n_before)) // n_before END AS bp FROM joined
-)
-SELECT delivery, obec_kod, n_before, n_after,
-       CAST(CAST(bp AS DECIMAL(20,0)) / 100 AS DECIMAL(7,2)) AS pct, abs(bp) > 500 AS off_limit
-FROM bp
-"""
-
 DUPLICATE_ADDRESS_KEYS = f"""
 WITH coerced AS ({COERCE_ADDRESS_LINES}),
 grouped AS (
@@ -198,7 +176,6 @@ QUERIES = {
     "derive_streets": DERIVE_STREETS,
     "count_tables": COUNT_TABLES,
     "percent_change": PERCENT_CHANGE,
-    "municipality_drift": MUNICIPALITY_DRIFT,
     "duplicate_address_keys": DUPLICATE_ADDRESS_KEYS,
     "delivery_name": DELIVERY_NAME,
 }

@@ -70,17 +70,23 @@ def previous_deliveries(lines: DataFrame) -> DataFrame:
     return deliveries.select("delivery", F.lag("delivery").over(Window.orderBy("delivery")).alias("previous"))
 
 
-def municipality_drift(published: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per (delivery, obec_kod): addresses now and in the preceding delivery, with the gate's change."""
+def beside_baseline(per_municipality: DataFrame, baselines: DataFrame, value: str) -> DataFrame:
+    """``value`` of each (delivery, obec_kod) as ``after``, and that of the delivery's baseline as ``before``.
+
+    ``baselines`` has one row (delivery, baseline) per monthly delivery. A municipality that only one of
+    the two has gets a row too.
+    """
+    # So short a list is broadcast: the join on a key that all of a delivery's rows share stays map-side.
+    own = F.broadcast(baselines.filter(F.col("baseline").isNotNull()))
+    after = per_municipality.select("delivery", "obec_kod", F.col(value).alias("after"))
+    before = per_municipality.select(F.col("delivery").alias("baseline"), "obec_kod", F.col(value).alias("before"))
+    return after.join(before.join(own, "baseline").drop("baseline"), ["delivery", "obec_kod"], "full")
+
+
+def municipality_drift(published: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Per (delivery, obec_kod): addresses now and in the delivery's baseline, with the gate's change."""
     counts = published.groupBy("delivery", "obec_kod").agg(F.count(F.lit(1)).alias("n"))
-    # One row per delivery: broadcast, so the join on a delivery key shared by all its rows stays
-    # map-side.
-    order = F.broadcast(previous_deliveries(lines))
-    after = counts.select("delivery", "obec_kod", F.col("n").alias("n_after"))
-    before = order.filter(F.col("previous").isNotNull()).join(
-        counts.select(F.col("delivery").alias("previous"), "obec_kod", F.col("n").alias("n_before")), "previous"
-    ).select("delivery", "obec_kod", "n_before")
-    both = after.join(before, ["delivery", "obec_kod"], "full")
+    both = beside_baseline(counts, baselines, "n").withColumnsRenamed({"before": "n_before", "after": "n_after"})
     n_before = F.coalesce(F.col("n_before"), F.lit(0)).cast("long")
     n_after = F.coalesce(F.col("n_after"), F.lit(0)).cast("long")
     bp = basis_points(n_before, n_after)
@@ -94,6 +100,31 @@ def municipality_drift(published: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+#: log2 of the codes that a summary keeps. Up to 16,384 codes a municipality's shares are exact; beyond
+#: that their standard error is at most 0.004.
+SUMMARY_SIZE = 14
+
+
+def code_summaries(published: DataFrame) -> DataFrame:
+    """Per (delivery, obec_kod) a theta sketch of its address codes: a fixed-size sample chosen by hash."""
+    return published.groupBy("delivery", "obec_kod").agg(F.theta_sketch_agg("adresa_kod", F.lit(SUMMARY_SIZE)).alias("codes"))
+
+
+def address_turnover(summaries: DataFrame, baselines: DataFrame) -> DataFrame:
+    """Per (delivery, obec_kod): the shares of address codes gone since the baseline, and new since then.
+
+    Only the summaries are read, not the addresses. A share of no codes is 0.
+    """
+    both = beside_baseline(summaries, baselines, "codes")
+
+    def missing(of: str, other: str) -> Column:
+        left = F.theta_sketch_estimate(F.theta_difference(of, other))
+        share = left.cast("double") / F.theta_sketch_estimate(of)
+        return F.when(F.col(of).isNull(), 0.0).when(F.col(other).isNull(), 1.0).otherwise(F.least(share, F.lit(1.0)))
+
+    return both.select("delivery", "obec_kod", missing("before", "after").alias("gone_share"), missing("after", "before").alias("new_share"))
+
+
 # --- line validation -------------------------------------------------------------------------
 
 _DIGITS = r"^[0-9]+$"

@@ -134,6 +134,23 @@ def plan_address_sync(
     return gate_versions(candidates, live, lambda v: counts.get(v, {}))
 
 
+def baseline_of(delivery: str, outcome: SyncOutcome, live_at_start: str | None) -> str | None:
+    """The version live when the sync comes to a delivery: what the last step before it left, so never a rejected one."""
+    earlier = [step for step in outcome.steps if step[1] < delivery]
+    return max(earlier, key=lambda step: step[1])[4] if earlier else live_at_start
+
+
+def live_intervals(publications: list[tuple[str, int]]) -> list[tuple[str, int, int | None]]:
+    """(version, from, until) for each span of time in which one version was live; the last has no end.
+
+    ``publications`` lists (version, time) in the order of publication. At any time the last of them whose
+    time has come is live, so one that was stamped earlier than its predecessor takes over at once.
+    """
+    moments = sorted({at for _, at in publications})
+    live = [[version for version, at in publications if at <= moment][-1] for moment in moments]
+    return [(version, start, end) for version, start, end in zip(live, moments, [*moments[1:], None])]
+
+
 def steps_frame(spark: SparkSession, outcome: SyncOutcome) -> DataFrame:
     return spark.createDataFrame(outcome.steps, SYNC_STEPS)
 

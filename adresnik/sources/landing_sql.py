@@ -4,7 +4,7 @@ from __future__ import annotations
 
 _BASE = "regexp_extract(archive, '([^/]*)$', 1)"
 _ADDRESS = r"'^([0-9]{8})_OB_ADR_csv\.zip$'"
-_FLATS = r"'^([0-9]{8})_OB_([0-9]+)_UKSH\.xml\.zip$'"
+_FLATS = r"'^([0-9]{8})_OB_([0-9]+)_UKSH(?:_[0-9]+)?\.xml\.zip$'"
 
 SELECT_DELIVERIES = f"""
 SELECT archive,

@@ -1,11 +1,13 @@
 """Arrival-driven jobs over the landing listing, as Structured Streaming queries.
 
-The listing (``archive, archive_modified, member, member_size``) is read as a file stream and
-each micro-batch is handled in ``foreachBatch``. Three guarantees make a restart safe:
+The listing (``archive, archive_modified, member, member_size``) is read as a file stream. One archive's
+members may stand in several listing files, and files come in any order, so nothing is decided
+on a part of them: a run first keeps all rows that have arrived, then handles the archives that no
+earlier run has handled, in order of arrival. Three guarantees make a restart safe:
 
-- the stream's checkpoint records which listing files were consumed;
+- the stream's checkpoint records which listing files were consumed, and their rows are kept by batch;
 - every decision is recorded in a ledger, one committed file per archive, and an archive already
-  in the ledger is not handled again when a batch is replayed;
+  in the ledger is not handled again;
 - publishing is one atomic log append carrying the archive as its source, so a replay that finds
   the append already done records the outcome instead of publishing twice. A generation staged
   before a stop but never logged is never live.
@@ -34,10 +36,10 @@ from adresnik.plans.address_sync import (
 )
 from adresnik.plans.flat_sync import FLATS_TABLE
 from adresnik.plans.store import Store
-from adresnik.schemas import GATED_TABLES
+from adresnik.schemas import ARCHIVE_MEMBERS, GATED_TABLES
 from adresnik.sources.landing import CSV_FOLDER, utc_date
 from adresnik.sources.xml_records import scan_address_xml, scan_building_xml
-from adresnik.streaming.sources import read_batches, write_batch
+from adresnik.streaming.sources import read_batches, read_table_stream, run_available, write_batch
 
 LEDGER = StructType(
     [
@@ -51,6 +53,17 @@ LEDGER = StructType(
 )
 
 
+def arrived_listing(spark: SparkSession, folder: str, run: str) -> DataFrame:
+    """Read the listing files that are new in ``folder``, and return the rows of all files read so far.
+
+    ``run`` holds the stream's checkpoint and the rows kept by earlier runs.
+    """
+    stream = read_table_stream(spark, folder, "archive_members", ARCHIVE_MEMBERS, files_per_batch=1000)
+    kept = f"{run}/listing"
+    run_available(stream.writeStream.foreachBatch(lambda batch, batch_id: write_batch(batch, kept, batch_id)), f"{run}/checkpoint")
+    return read_batches(spark, kept, ARCHIVE_MEMBERS).drop("batch")
+
+
 def address_archive_arrivals(listing: DataFrame) -> DataFrame:
     """Per address archive in a listing: version, arrival and number of CSV files."""
     name = base_name(F.col("archive"))
@@ -125,8 +138,9 @@ class ArrivalSync:
         self.on_phase("logged", row["archive"])
         return PUBLISHED
 
-    def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrivals = sorted(address_archive_arrivals(batch).collect(), key=lambda r: (r["arrived"], r["archive"]))
+    def handle(self, listing: DataFrame) -> None:
+        """Handle the address archives of a listing that are not in the ledger yet."""
+        arrivals = sorted(address_archive_arrivals(listing).collect(), key=lambda r: (r["arrived"], r["archive"]))
         if not arrivals:
             return
         done = {r["archive"] for r in self.ledger().select("archive").collect()}
@@ -165,8 +179,12 @@ def flat_incoming_by_archive(records: DataFrame) -> DataFrame:
     return latest.select(F.col("adresa_kod").cast("long").alias("adresa_kod"), F.col("_l.pocet_bytu").alias("pocet_bytu"))
 
 
+#: Names the versions of the flat-count table that arrivals made.
+ARRIVALS = "arrivals"
+
+
 class FlatArrivals:
-    """Merges the XML records of each micro-batch's arrived archives into the flat-count table."""
+    """Merges the XML records of arrived archives into the flat-count table, each archive member once."""
 
     def __init__(self, store: Store, records: DataFrame, initial: DataFrame):
         self.store = store
@@ -177,23 +195,21 @@ class FlatArrivals:
         return f"{self.store.root}/merged/{generation}"
 
     def _merged_files(self) -> DataFrame:
-        """Archive members merged by logged batches: one listed again must not undo later counts."""
+        """Archive members merged by logged versions: one listed again must not undo later counts."""
         schema = "archive string, member string"
-        paths = [self._files_path(r["generation"]) for r in self.store.log_rows() if (r["source"] or "").startswith("batch-")]
+        paths = [self._files_path(r["generation"]) for r in self.store.log_rows() if r["source"] == ARRIVALS]
         spark = self.store.spark
         return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
-    def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        source = f"batch-{batch_id}"
-        if source in self.store.published_sources():
-            return
-        arrived = batch.filter(F.col("member").endswith(".xml")).groupBy("archive", "member").agg(
+    def handle(self, listing: DataFrame) -> None:
+        """Merge the archives of a listing that no logged version holds yet, as one new version."""
+        arrived = listing.filter(F.col("member").endswith(".xml")).groupBy("archive", "member").agg(
             F.max("archive_modified").alias("arrived")
         )
         arrived = arrived.join(self._merged_files(), ["archive", "member"], "left_anti")
         if arrived.isEmpty():
             return
-        # Within a batch, archives merge in arrival order: a later archive wins for an address.
+        # Archives merge in arrival order: a later archive wins for an address.
         ranked = arrived.select(
             "member", F.dense_rank().over(arrival_order()).alias("_rank")
         )
@@ -207,12 +223,12 @@ class FlatArrivals:
         generation = self.store.new_generation()
         self.store.write_table(generation, FLATS_TABLE, merged)
         arrived.select("archive", "member").write.mode("errorifexists").parquet(self._files_path(generation))
-        self.store.append_log(source, generation, source=source)
+        self.store.append_log(ARRIVALS, generation, source=ARRIVALS)
         self.store.retire()
 
 
 def arrival_order():
-    """Arrival order of archives; the window runs over one batch's list of arrived members."""
+    """Arrival order of archives; the window runs over the list of members that arrived since the last run."""
     return Window.orderBy("arrived", "archive")
 
 

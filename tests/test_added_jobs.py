@@ -141,7 +141,7 @@ def test_archives_listed_again_merge_nothing(spark, sf0001):
     store = FS.flat_store(spark, new_run_folder(spark, "test-arrivals"))
     records, initial = jobs.table(spark, sf0001, "xml_records"), jobs.table(spark, sf0001, "flat_counts")
     listing = jobs.table(spark, sf0001, "archive_members")
-    FlatArrivals(store, records, initial).handle_batch(listing, 0)
+    FlatArrivals(store, records, initial).handle(listing)
     merged = store.log_rows()
-    FlatArrivals(store, records, initial).handle_batch(listing, 1)
+    FlatArrivals(store, records, initial).handle(listing)
     assert store.log_rows() == merged and len(merged) == 1

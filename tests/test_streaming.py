@@ -11,8 +11,7 @@ import pandas as pd
 from adresnik import jobs
 from adresnik.plans.store import Store
 from adresnik.schemas import ARCHIVE_MEMBERS, SNAPSHOT_TABLES
-from adresnik.streaming.arrival import ArrivalSync
-from adresnik.streaming.sources import read_table_stream, run_available
+from adresnik.streaming.arrival import ArrivalSync, arrived_listing
 
 
 def test_arrivals_in_several_files_and_runs(spark, sf001):
@@ -38,8 +37,7 @@ def test_arrivals_in_several_files_and_runs(spark, sf001):
 
     def run_stream():
         sync = ArrivalSync(store, lines, f"{run}/ledger")
-        stream = read_table_stream(spark, landing, "archive_members", ARCHIVE_MEMBERS)
-        run_available(stream.writeStream.foreachBatch(sync.handle_batch), f"{run}/checkpoint")
+        sync.handle(arrived_listing(spark, landing, run))
         return sync
 
     half = len(days) // 2
