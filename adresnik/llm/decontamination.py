@@ -47,6 +47,24 @@ def shingles(words: F.Column, length: int) -> F.Column:
     )
 
 
+def placed_shingles(words: F.Column, length: int, window: int) -> F.Column:
+    """Each shingle of a passage with its position ``at`` and the words near it, from position ``near_start`` on.
+
+    A window that holds the shingle reaches no further than these words, so a copied passage
+    costs in proportion to its length.
+    """
+    before = window - length
+
+    def near(p: F.Column) -> F.Column:
+        start = F.greatest(p - before, F.lit(0))
+        return F.struct(
+            p.alias("at"), F.array_join(F.slice(words, p + 1, length), " ").alias("shingle"),
+            start.alias("near_start"), F.slice(words, start + 1, p - start + window).alias("near"),
+        )
+
+    return F.transform(F.sequence(F.lit(0), F.size(words) - length), near)
+
+
 def shingle_buckets(words: Runs, length: int) -> np.ndarray:
     """The bitmap position of the shingle that starts at each word, as far as ``length`` words follow."""
     hashes = word_hashes(words.distinct)[words.codes]
@@ -124,23 +142,22 @@ def matching_windows(
 
     passage = rows.select("row", F.explode("passages").alias("p")).select("row", "p.*")
     parts = [
-        passage.filter(F.size("words") >= n).select(
-            "row", F.col("start").alias("passage"), "words", F.explode(shingles(F.col("words"), n)).alias("s")
-        )
-        for n in lengths
+        passage.filter(F.size("words") >= n).select("row", F.col("start").alias("passage"), F.explode(placed_shingles(F.col("words"), n, window)).alias("s"))
+        for n in lengths or [shingle]
     ]
-    places = parts[0] if parts else passage.select("row", F.col("start").alias("passage"), "words", F.explode(shingles(F.col("words"), shingle)).alias("s"))
+    places = parts[0]
     for part in parts[1:]:
         places = places.unionAll(part)
-    places = places.select("row", "passage", "words", F.col("s.position").alias("at"), "s.shingle")
+    places = places.select("row", "passage", "s.*")
     frequency = places.groupBy("shingle").agg(F.count("*").alias("n"))
     ranked = different.join(frequency, "shingle", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     prefix = ranked.groupBy("window").agg(F.min(F.struct("n", "shingle", "position")).alias("rarest"))
     prefix = prefix.filter("rarest.n > 0").select("window", "rarest.shingle", "rarest.position")
 
     start, length = F.col("at") - F.col("position"), F.size("window")
-    candidates = places.join(prefix, "shingle").filter((start >= 0) & (start + length <= F.size("words")))
-    exact = candidates.filter(F.slice("words", start + 1, length) == F.col("window"))
+    offset = start - F.col("near_start")
+    candidates = places.join(prefix, "shingle").filter(offset >= 0)
+    exact = candidates.filter(F.slice("near", offset + 1, length) == F.col("window"))
     occurrences = exact.select("row", (F.col("passage") + start).alias("start"), length.alias("length"), "window")
     return rows.select("row", "doc_id", "n_words"), occurrences.join(windows.distinct(), "window").drop("window")
 
