@@ -38,7 +38,10 @@ IBAN_REST = {
     country: re.compile(r"(?: ?[A-Z0-9]){%d}(?![A-Za-z0-9])" % (length - 4))
     for length, countries in IBAN_COUNTRIES.items() for country in countries.split()
 }
-LOCAL_PHONE = re.compile(r"(?<![\w+.-])\(?0[0-9]{1,4}\)?(?:[ /-]?[0-9]{2,8}){1,5}(?![\w-])")
+#: A phone number in national form: a prefix of 2 to 5 digits that starts with 0, then groups of digits.
+LOCAL_PREFIX = re.compile(r"(?<![\w+.-])\(?0([0-9]++)(\)?)")
+LOCAL_GROUP = re.compile(r"[ /-]?([0-9]++)")
+AFTER_NUMBER = re.compile(r"[\w-]")
 
 #: Score of a span whose checks pass, before its context counts.
 SCORES = {"email": 0.9, "ip": 0.6, "card": 0.8, "phone": 0.7, "iban": 0.8, "local_phone": 0.3}
@@ -79,6 +82,30 @@ def ibans(text: str) -> Iterator[tuple[int, int]]:
             yield m.start(), free
 
 
+def local_phones(text: str) -> Iterator[tuple[int, int]]:
+    """Leftmost phone numbers in national form with at most five parts of 2 to 8 digits after the prefix.
+
+    Each run of digits is read whole and then counted, so long runs cost no more than their length.
+    """
+    free = 0
+    for m in LOCAL_PREFIX.finditer(text):
+        if m.start() < free:
+            continue
+        rest = len(m[1]) - 4
+        # A bracket closes a prefix, not a longer run of digits.
+        parts, at, end = max(0, -(-rest // 8)), m.end() if rest <= 0 else m.end(1), None
+        if rest > -2 and parts <= 5 and not AFTER_NUMBER.match(text, at):
+            end = at
+        while parts < 5 and (group := LOCAL_GROUP.match(text, at)) and len(group[1]) > 1:
+            parts += -(-len(group[1]) // 8)
+            at = group.end()
+            if parts <= 5 and not AFTER_NUMBER.match(text, at):
+                end = at
+        if end:
+            free = end
+            yield m.start(), end
+
+
 def digits(span: str) -> str:
     return "".join(c for c in span if "0" <= c <= "9")
 
@@ -106,10 +133,10 @@ def find_spans(text: str, has_digits: bool = True, min_score: float = 0.5) -> li
     """Spans as (start, index in KINDS, end, score), sorted; positions are code points, the end is exclusive."""
     proposed = [("email", *span) for span in emails(text)]
     if has_digits:
-        for kind, pattern in (("ip", IP), ("card", CARD), ("phone", PHONE), ("local_phone", LOCAL_PHONE)):
-            if kind == "local_phone":
-                proposed += [("iban", *span) for span in ibans(text)]
+        for kind, pattern in (("ip", IP), ("card", CARD), ("phone", PHONE)):
             proposed += [(kind, *m.span()) for m in pattern.finditer(text) if confirmed(kind, m.group())]
+        proposed += [("iban", *span) for span in ibans(text)]
+        proposed += [("local_phone", a, b) for a, b in local_phones(text) if confirmed("local_phone", text[a:b])]
     found: list[tuple[int, int, int, float]] = []
     taken: list[tuple[int, int]] = []
     for kind, start, end in proposed:
