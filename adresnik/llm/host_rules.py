@@ -27,6 +27,9 @@ RULES = {
     "symbols": "10 * n_symbols > word_chars",
     "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
 }
+#: Least and greatest number of documents that a prior counts for. A host needs several failures to lose all
+#: its documents, even where hosts differ much.
+PRIOR_WEIGHTS = (10.0, 1000.0)
 OWN_RULES = ["too_short", "repetitive"]
 
 
@@ -63,26 +66,45 @@ def measure(text: pa.Array) -> pa.Array:
 MEASURES_TYPE = "struct<" + ",".join(f"{m}:bigint" for m in MEASURES) + ">"
 
 
+def prior_weight(mean: float, spread: float, hosts: int, documents: int, squares: float) -> float:
+    """How many documents the prior counts for, within PRIOR_WEIGHTS: moments of a beta-binomial distribution.
+
+    ``spread`` is the sum over hosts of their documents times the squared distance of their rate from the
+    mean; ``squares`` is the sum of their squared numbers of documents. Without a spread beyond
+    chance, or without a host of several documents to tell it by, the weight is the greatest.
+    """
+    chance = mean * (1 - mean)
+    room = documents - squares / documents - (hosts - 1) if documents else 0.0
+    if chance * room <= 1e-9:
+        return PRIOR_WEIGHTS[1]
+    alike = (spread - chance * (hosts - 1)) / (chance * room)
+    least, most = PRIOR_WEIGHTS
+    return min(max(1 / alike - 1, least), most) if alike > 0 else most
+
+
 def host_verdicts(documents: DataFrame, max_rate: float = 0.5) -> DataFrame:
     """One row per host: its documents, failures and shrunk failure rate by rule, and ``host_rejected``.
 
     ``documents`` has a ``host`` column and a boolean column per rule. The beta prior of each rule
-    has the mean of all documents and a weight that explains how much the hosts' rates differ.
+    has the mean of all documents, and a weight that explains how much more the hosts' rates differ than
+    chance alone makes them: where hosts are alike, a few failures say little about one of them.
     Documents without a host belong to none and are not counted.
     """
     hosts = documents.filter("host IS NOT NULL").groupBy("host").agg(
         F.count("*").alias("n_documents"), *[F.count_if(F.col(r)).alias(r) for r in RULES]
     )
-    rates = [F.col(r) / F.col("n_documents") for r in RULES]
-    spread = hosts.agg(
-        F.sum("n_documents").alias("n"),
+    n = F.col("n_documents")
+    totals = hosts.agg(
+        F.count("*").alias("hosts"), F.sum(n).alias("n"), F.sum(n.cast("double") * n).alias("squares"),
         *[F.sum(r).alias(f"{r}_sum") for r in RULES],
-        *[F.var_samp(rate).alias(f"{r}_var") for r, rate in zip(RULES, rates)],
+        *[F.sum(F.col(r) * F.col(r).cast("double") / n).alias(f"{r}_squares") for r in RULES],
     ).first()
     for rule in RULES:
-        mean = (spread[f"{rule}_sum"] or 0) / (spread["n"] or 1)
-        variance = spread[f"{rule}_var"] or 0.0
-        weight = min(max(mean * (1 - mean) / variance - 1, 2.0), 1000.0) if variance > 0 else 1000.0
+        failed = totals[f"{rule}_sum"] or 0
+        mean = failed / (totals["n"] or 1)
+        weight = prior_weight(
+            mean, (totals[f"{rule}_squares"] or 0.0) - mean * failed, totals["hosts"], totals["n"] or 0, totals["squares"] or 0.0
+        )
         hosts = hosts.withColumn(
             f"{rule}_rate", (F.col(rule) + F.lit(mean * weight)) / (F.col("n_documents") + F.lit(weight))
         )
