@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from adresnik.operators import changes as C
 from adresnik.operators import flats as FL
+from adresnik.operators import groups as G
+from adresnik.operators import hulls as H
 from adresnik.operators import lookup as L
 from adresnik.operators import nearest as NA
 from adresnik.operators import normalize as N
@@ -26,7 +28,7 @@ from adresnik.plans import flat_sync as FS
 from adresnik.plans.buckets import BucketTable
 from adresnik.plans.store import Store, with_roles
 from adresnik.schemas import FLAT_COUNTS, SNAPSHOT_TABLES
-from adresnik.session import checkpoint_root, new_run_folder
+from adresnik.session import new_run_folder, written
 from adresnik.sources import landing as LD
 from adresnik.sources import xml_records as X
 
@@ -359,7 +361,7 @@ def stage_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage every delivery as a generation and report the row counts read back from it."""
     store = Store(spark, new_run_folder(spark, "stage"), SNAPSHOT_TABLES)
     lines = _lines(spark, tables_dir)
-    addresses = _checkpointed_addresses(spark, tables_dir)
+    addresses = _written_addresses(spark, tables_dir)
     rows = []
     for delivery in _deliveries(lines):
         generation = S.stage_snapshot(store, lines, delivery, addresses)
@@ -367,10 +369,9 @@ def stage_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "delivery string, table_name string, n_rows bigint")
 
 
-def _checkpointed_addresses(spark, tables_dir) -> DataFrame:
-    """Deduplicated addresses of every delivery, checkpointed once to the shared checkpoint folder."""
-    checkpoint_root(spark)
-    return _addresses(spark, tables_dir).checkpoint(eager=True)
+def _written_addresses(spark, tables_dir) -> DataFrame:
+    """Deduplicated addresses of every delivery, written once to the shared checkpoint folder."""
+    return written(_addresses(spark, tables_dir), "addresses")
 
 
 def _deliveries(lines: DataFrame) -> list[str]:
@@ -390,7 +391,7 @@ def publish_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = Store(spark, new_run_folder(spark, "publish"), SNAPSHOT_TABLES)
     store.seed(_log(spark, tables_dir))
     lines = _lines(spark, tables_dir)
-    addresses = _checkpointed_addresses(spark, tables_dir)
+    addresses = _written_addresses(spark, tables_dir)
     live = store.live()
     for delivery in _deliveries(lines):
         if live is None or delivery > live["version"]:
@@ -403,12 +404,12 @@ def _live_adresa(spark, tables_dir) -> DataFrame:
     """The address table live after the sync's decisions, computed without writing a snapshot.
 
     The live version is decided on the few columns that the gate counts; only that delivery's lines
-    are then read in full. They are checkpointed because searches use them several times.
+    are then read in full. They are written once because searches use them several times, each time
+    with few columns.
     """
-    checkpoint_root(spark)
     live = _plan(spark, tables_dir).live_after
     own = _lines(spark, tables_dir).filter(F.col("delivery") == F.lit(live))
-    return N.normalize_addresses(N.dedup_addresses(N.coerce_address_lines(own))).drop("delivery").checkpoint(eager=True)
+    return written(N.normalize_addresses(N.dedup_addresses(N.coerce_address_lines(own))).drop("delivery"), "live-addresses")
 
 
 def cluster_for_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -515,11 +516,10 @@ def fuzzy_street_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 def geocode_address_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses written as plain text, here those of every delivery, matched to the live register.
 
-    The texts are checkpointed with their keys: the live delivery's are the register they are matched to.
+    The texts are written with their keys: the live delivery's are the register they are matched to.
     """
     names = ["nazev_ulice", "nazev_cobce", "nazev_obce", "cislo_domovni", "cislo_orientacni", "znak_cisla_orientacniho", "psc"]
-    checkpoint_root(spark)
-    texts = L.with_text_key(_addresses(spark, tables_dir, *names, "souradnice_y", "souradnice_x")).checkpoint()
+    texts = written(L.with_text_key(_addresses(spark, tables_dir, *names, "souradnice_y", "souradnice_x")), "address-texts")
     live = _plan(spark, tables_dir).live_after
     return L.geocode(texts, texts.filter(F.col("delivery") == F.lit(live)))
 
@@ -530,6 +530,24 @@ def nearest_address_per_building(spark: SparkSession, tables_dir: str) -> DataFr
     return NA.nearest_address_per_building(NA.building_points(_records(spark, tables_dir)), located, _links(spark, tables_dir))
 
 
+def building_points_outside_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buildings of exports not yet loaded whose point lies outside their municipality's addresses."""
+    located = _live_adresa(spark, tables_dir).filter("souradnice_y != 0 AND souradnice_x != 0")
+    return H.building_points_outside(table(spark, tables_dir, "next_xml_records"), located)
+
+
+def same_place_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live address codes grouped by the place they state, directly or through other codes."""
+    records = _records(spark, tables_dir)
+    buildings = X.xml_record_ids(records).filter(F.col("element") == X.BUILDING).select(F.col("code").alias("objekt_kod"))
+    return G.same_place_groups(_live_adresa(spark, tables_dir), _links(spark, tables_dir), buildings)
+
+
+def street_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every beginning of a street name, the ten live streets with most addresses."""
+    return L.street_suggestions(_live_adresa(spark, tables_dir))
+
+
 def request_hit_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request: pairs asked and hits of the exact, normalised and tolerant searches."""
     requests = _requests(spark, tables_dir)
@@ -633,7 +651,7 @@ def address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     publication order. Ended runs are written once and never again; only open runs are carried on.
     """
     lines = _lines(spark, tables_dir)
-    addresses = _checkpointed_addresses(spark, tables_dir)
+    addresses = _written_addresses(spark, tables_dir)
     plan = _plan(spark, tables_dir, addresses=addresses)
     live = _initial_live(spark, tables_dir)
     present = set(_deliveries(lines))
@@ -736,6 +754,16 @@ def sync_flat_counts_on_arrival(spark: SparkSession, tables_dir: str) -> DataFra
     return store.read_table(live["generation"], FS.FLATS_TABLE) if live else table(spark, tables_dir, "flat_counts")
 
 
+def matched_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the landing listing; pair address and flat-count archives, and report those left alone for a week."""
+    from adresnik.streaming.arrival import ArchiveMatches
+
+    run = new_run_folder(spark, "matched-deliveries")
+    matches = ArchiveMatches(spark, f"{run}/matches")
+    _handle_arrivals(spark, tables_dir, run, matches)
+    return matches.reported()
+
+
 def delivery_arrival_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the landing listing; per address version: archives, arrivals, files and lateness."""
     from adresnik.schemas import ARCHIVE_MEMBERS

@@ -106,6 +106,27 @@ def exact_matches(requests: DataFrame, adresa: DataFrame) -> DataFrame:
     return wanted.join(keys, ["obec_kod", "_name", "cislo_domovni"]).select("request_id", "adresa_kod").distinct()
 
 
+def street_suggestions(adresa: DataFrame, limit: int = 10) -> DataFrame:
+    """For every beginning of a street name, the streets with most addresses: (prefix, position, obec_kod, nazev_ulice, n_addresses).
+
+    A street is all coded addresses of a municipality whose street names agree but for case, accents and spaces
+    at the end; it shows its most frequent name. Ties go to the first street in binary order, then to the smallest
+    municipality code. Each task keeps only the best streets of a prefix, so prefixes of one letter stay cheap.
+    """
+    named = adresa.filter("ulice_kod > 0").groupBy("obec_kod", "nazev_ulice").agg(F.count("*").alias("n"))
+    keys = named.select("nazev_ulice").distinct().withColumn("street", street_key(F.col("nazev_ulice")))
+    streets = named.join(keys, "nazev_ulice").groupBy("obec_kod", "street").agg(
+        F.sum("n").alias("n_addresses"), F.min(F.struct(-F.col("n"), "nazev_ulice")).getField("nazev_ulice").alias("nazev_ulice")
+    )
+    lengths = F.sequence(F.lit(1), F.length("street"))
+    prefixes = streets.filter(F.length("street") > 0).select(
+        F.explode(F.transform(lengths, lambda n: F.substring(F.col("street"), F.lit(1), n))).alias("prefix"), "*"
+    )
+    best = Window.partitionBy("prefix").orderBy(F.desc("n_addresses"), "street", "obec_kod")
+    ranked = prefixes.withColumn("position", F.row_number().over(best)).filter(F.col("position") <= limit)
+    return ranked.select("prefix", "position", "obec_kod", "nazev_ulice", "n_addresses")
+
+
 def search_as_of_request(requests: DataFrame, snapshots: DataFrame, intervals: DataFrame) -> DataFrame:
     """Addresses that each request matched in the snapshot live when it was sent.
 

@@ -20,17 +20,17 @@ CELL = 2.0**7
 #: Wider cells for the remaining points. The widest covers every coordinate the register can hold.
 WIDER_CELLS = [2.0**34, 2.0**23, 2.0**19, 2.0**15, 2.0**11]
 
-_FIRST_POSITION = r"<gml:pos(?:\s[^>]*?)?(?:/>|>([^<]*)<)"
-_TWO_NUMBERS = r"^\s*[+-]?([0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s+[+-]?([0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s*$"
+FIRST_POSITION = r"<gml:pos(?:\s[^>]*?)?(?:/>|>([^<]*)<)"
+TWO_NUMBERS = r"^\s*[+-]?([0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s+[+-]?([0-9]+(?:\.[0-9]*)?|\.[0-9]+)\s*$"
 
 
 def building_points(records: DataFrame) -> DataFrame:
     """(objekt_kod, y, x) of each building whose last record states two readable numbers, signs dropped."""
     buildings = records.filter(F.col("xml").contains(f"<{BUILDING}"))
-    position = xml_unescape(F.regexp_extract("xml", _FIRST_POSITION, 1))
+    position = xml_unescape(F.regexp_extract("xml", FIRST_POSITION, 1))
     ids = xml_record_ids(buildings.withColumn("position", position), carry=("position",)).filter(F.col("element") == BUILDING)
     last = last_per_key(ids.withColumnRenamed("code", "objekt_kod"), "objekt_kod", ["position"])
-    numbers = [F.regexp_extract("position", _TWO_NUMBERS, i).try_cast("decimal(16,4)") for i in (1, 2)]
+    numbers = [F.regexp_extract("position", TWO_NUMBERS, i).try_cast("decimal(16,4)") for i in (1, 2)]
     return last.select("objekt_kod", numbers[0].alias("y"), numbers[1].alias("x")).dropna()
 
 

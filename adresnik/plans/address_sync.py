@@ -22,7 +22,7 @@ from adresnik.operators import normalize as N
 from adresnik.operators.quality import count_snapshot_tables, count_tables, quarantine_bad_lines
 from adresnik.plans.store import Store
 from adresnik.schemas import DRIFT_REPORT, GATED_TABLES, SNAPSHOT_TABLES, SYNC_STEPS
-from adresnik.session import checkpoint_root
+from adresnik.session import written
 from adresnik.sources.landing import csv_member_counts, select_deliveries, target_versions, utc_date
 
 SKIPPED, MISSING, EMPTY, REJECTED, PUBLISHED = "skipped", "missing", "empty", "rejected", "published"
@@ -214,11 +214,10 @@ def _prepare_sync(store: Store, lines: DataFrame, versions: set[str]):
     needed = set(versions)
     if live_version is not None and not live_in_store:
         needed.add(live_version)
-    # Every candidate is deduplicated once, checkpointed to the shared checkpoint folder, and both
+    # Every candidate is deduplicated once, written to the shared checkpoint folder, and both
     # counted for the gate and staged from there.
-    checkpoint_root(store.spark)
     wanted = lines.filter(F.col("delivery").isin(sorted(needed))) if needed else lines.filter(F.lit(False))
-    addresses = N.dedup_addresses(N.coerce_address_lines(wanted)).checkpoint(eager=True)
+    addresses = written(N.dedup_addresses(N.coerce_address_lines(wanted)), "candidates")
     counts = _counts_from_lines(lines, needed, addresses)
     if live_in_store:
         counts[live_version] = snapshot_counts(store, live["generation"])
@@ -230,10 +229,10 @@ def _prepare_sync(store: Store, lines: DataFrame, versions: set[str]):
 
     def publish(cand):
         generation = stage_snapshot(store, lines, cand.version, addresses)
-        written = snapshot_counts(store, generation)
+        staged = snapshot_counts(store, generation)
         expected = {t: counts.get(cand.version, {}).get(t, 0) for t in GATED_TABLES}
-        if written != expected:
-            raise RuntimeError(f"staged {cand.version} holds {written}, the gate counted {expected}")
+        if staged != expected:
+            raise RuntimeError(f"staged {cand.version} holds {staged}, the gate counted {expected}")
         store.append_log(cand.version, generation, source=cand.archive)
 
     return live_version, counts, publish

@@ -37,7 +37,8 @@ from adresnik.plans.address_sync import (
 from adresnik.plans.flat_sync import FLATS_TABLE
 from adresnik.plans.store import Store
 from adresnik.schemas import ARCHIVE_MEMBERS, GATED_TABLES
-from adresnik.sources.landing import CSV_FOLDER, utc_date
+from adresnik.session import HadoopFS
+from adresnik.sources.landing import CSV_FOLDER, select_deliveries, utc_date
 from adresnik.sources.xml_records import scan_address_xml, scan_building_xml
 from adresnik.streaming.sources import read_batches, read_table_stream, run_available, write_batch
 
@@ -232,6 +233,51 @@ def arrival_order():
     return Window.orderBy("arrived", "archive")
 
 
+MATCHES = "version string, address_archive string, flats_archive string, obec_kod int"
+
+
+def matched_archives(listing: DataFrame, max_hours: int = 168) -> DataFrame:
+    """Pairs of address and flat-count archives of one version that arrived at most ``max_hours`` apart.
+
+    An archive without a partner has a row of its own once something has arrived so long after it that
+    none can come any more.
+    """
+    archives = select_deliveries(listing).withColumn("at", F.unix_micros("arrived"))
+    address = archives.filter("kind = 'address'").select("version", F.col("archive").alias("address_archive"), F.col("at").alias("address_at"))
+    flats = archives.filter("kind = 'flats'").select("version", F.col("archive").alias("flats_archive"), "obec_kod", F.col("at").alias("flats_at"))
+    longest = max_hours * 3_600_000_000
+    pairs = address.join(flats, "version").filter(F.abs(F.col("address_at") - F.col("flats_at")) <= longest)
+    names = ["version", "address_archive", "flats_archive", "obec_kod"]
+    latest = listing.agg(F.max(F.unix_micros("archive_modified"))).first()[0]
+    alone = address.join(pairs, "address_archive", "left_anti").filter(latest - F.col("address_at") > longest).select("version", "address_archive")
+    missed = flats.join(pairs, "flats_archive", "left_anti").filter(latest - F.col("flats_at") > longest).select("version", "flats_archive", "obec_kod")
+    return pairs.select(names).unionByName(alone, allowMissingColumns=True).unionByName(missed, allowMissingColumns=True)
+
+
+class ArchiveMatches:
+    """Reports each pair of archives, and each archive without a partner, once."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root, self.fs = spark, root.rstrip("/"), HadoopFS(spark)
+
+    def reported(self) -> DataFrame:
+        """All rows reported so far, but for archives whose partner was only listed after they were reported alone."""
+        if not self.fs.list_dirs(self.root):
+            return self.spark.createDataFrame([], MATCHES)
+        rows = self.spark.read.schema(MATCHES).parquet(f"{self.root}/*")
+        pairs = rows.filter("address_archive IS NOT NULL AND flats_archive IS NOT NULL")
+        alone = rows.filter("address_archive IS NULL OR flats_archive IS NULL")
+        alone = alone.join(pairs.select("address_archive"), "address_archive", "left_anti").join(pairs.select("flats_archive"), "flats_archive", "left_anti")
+        return pairs.unionByName(alone)
+
+    def handle(self, listing: DataFrame) -> None:
+        """Report what the listing shows and no earlier run has reported, as one committed file."""
+        found, known = matched_archives(listing), self.reported()
+        same = [found[c].eqNullSafe(known[c]) for c in ("address_archive", "flats_archive")]
+        new = found.join(known, same, "left_anti")
+        new.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/{uuid.uuid4().hex[:12]}")
+
+
 MONITOR_ROWS = StructType(
     [
         StructField("archive", StringType()),
