@@ -26,8 +26,11 @@ from adresnik.operators import reconcile as R
 from adresnik.plans import address_sync as S
 from adresnik.plans import flat_sync as FS
 from adresnik.plans.buckets import BucketTable
+from adresnik.plans.export import FLATS_EXPORT_NAME
+from adresnik.plans.load_files import LoadFiles
+from adresnik.plans.place_files import PlaceFiles, Rectangle
 from adresnik.plans.store import Store, with_roles
-from adresnik.schemas import FLAT_COUNTS, SNAPSHOT_TABLES
+from adresnik.schemas import FLAT_COUNTS, GATED_TABLES, SNAPSHOT_TABLES
 from adresnik.session import new_run_folder, written
 from adresnik.sources import landing as LD
 from adresnik.sources import xml_records as X
@@ -357,6 +360,13 @@ def sync_scheduled_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(runs, "day date, version string, archive string, status string, live_after string")
 
 
+def export_load_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the live tables and flat counts as delimited text files for a database's own loader; their lines."""
+    store, _ = _run_sync(spark, tables_dir)
+    tables = {name: store.read_live(name) for name in GATED_TABLES} | {FLATS_EXPORT_NAME: _flats(spark, tables_dir)}
+    return LoadFiles(spark, new_run_folder(spark, "load-files")).export(tables)
+
+
 def stage_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage every delivery as a generation and report the row counts read back from it."""
     store = Store(spark, new_run_folder(spark, "stage"), SNAPSHOT_TABLES)
@@ -480,6 +490,27 @@ def live_flat_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FL.flat_coverage(_live_adresa(spark, tables_dir), table(spark, tables_dir, "flat_counts"))
 
 
+def _most_searched(spark, tables_dir) -> int | None:
+    """The municipality with the most lookup requests, the smallest code of several."""
+    searched = _requests(spark, tables_dir).groupBy("obec_kod").agg(F.count_distinct("request_id").alias("n"))
+    return searched.select(F.max_by("obec_kod", F.struct("n", -F.col("obec_kod"))).alias("obec_kod")).first()["obec_kod"]
+
+
+def addresses_in_rectangle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live addresses inside a rectangle of the map: here the one around the municipality searched most.
+
+    They are first stored by place, so that any rectangle opens only the files near it.
+    """
+    located = P.located(_live_adresa(spark, tables_dir)).select("adresa_kod", "obec_kod", "souradnice_y", "souradnice_x")
+    places = PlaceFiles(
+        spark, new_run_folder(spark, "address-places"), located.schema, "adresa_kod", y="souradnice_y", x="souradnice_x"
+    )
+    places.store(located)
+    chosen = located.filter(F.col("obec_kod") == F.lit(_most_searched(spark, tables_dir)))
+    bounds = chosen.agg(F.min("souradnice_y"), F.max("souradnice_y"), F.min("souradnice_x"), F.max("souradnice_x")).first()
+    return places.within(Rectangle(*bounds)) if bounds[0] is not None else spark.createDataFrame([], located.schema)
+
+
 def rewrite_touched_flat_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the flat counts of the municipality searched most, and report which stored buckets that rewrote.
 
@@ -488,8 +519,7 @@ def rewrite_touched_flat_counts(spark: SparkSession, tables_dir: str) -> DataFra
     width = 4096
     flats = BucketTable(spark, new_run_folder(spark, "flat-buckets"), FLAT_COUNTS, "adresa_kod", width)
     flats.upsert(table(spark, tables_dir, "flat_counts"))
-    searched = _requests(spark, tables_dir).groupBy("obec_kod").agg(F.count_distinct("request_id").alias("n"))
-    chosen = searched.select(F.max_by("obec_kod", F.struct("n", -F.col("obec_kod"))).alias("obec_kod")).first()["obec_kod"]
+    chosen = _most_searched(spark, tables_dir)
     records = _records(spark, tables_dir).filter(X.municipality_of_file(F.col("file_name")) == F.lit(chosen))
     before = flats.contents()
     flats.upsert(FS.incoming_from_records(records))
@@ -644,6 +674,24 @@ def address_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.address_changes(old, new)
 
 
+def changed_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring a copy of the snapshot that was live before the sync up to date; the streets replaced in it.
+
+    Copy and source are stored by municipality with checksums. Only municipalities that differ are read.
+    """
+    outdated, live = _initial_live(spark, tables_dir), _plan(spark, tables_dir).live_after
+    own = _lines(spark, tables_dir).filter(F.col("delivery").isin(outdated, live))
+    published = written(N.normalize_addresses(N.dedup_addresses(N.coerce_address_lines(own))), "two-snapshots")
+    tables = []
+    for name, version in (("copy", outdated), ("source", live)):
+        stored = BucketTable(spark, new_run_folder(spark, f"address-{name}"), SNAPSHOT_TABLES["adresa"], "obec_kod", width=1)
+        rows = published.filter(F.col("delivery") == F.lit(version))
+        stored.replace(0, rows.select(stored.bucket().alias("bucket")).distinct(), rows)
+        tables.append(stored)
+    copy, source = tables
+    return copy.bring_up_to_date(source, ["obec_kod", "nazev_ulice"])
+
+
 def address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity runs of every address across the published snapshots.
 

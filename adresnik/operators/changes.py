@@ -143,3 +143,26 @@ def append_to_history(history: DataFrame, snapshot: DataFrame, version: str) ->
         *[F.col(f"_new.{c}").alias(c) for c in ADDRESS_VALUE_COLUMNS],
     )
     return closed.select(*HISTORY_COLUMNS).unionByName(ended).unionByName(kept).unionByName(opened)
+
+
+def set_checksums(columns: list[str]) -> list[Column]:
+    """Aggregates ``checksum`` and ``second_checksum``: 128 bits that tell sets of rows apart, whatever their order.
+
+    Equal rows cancel out in pairs, so the rows of a set must differ from each other.
+    """
+    nulls = [F.col(c).isNull() for c in columns]  # hashes pass over nulls, so their places are hashed as well
+    names = ["checksum", "second_checksum"]
+    return [F.bit_xor(F.xxhash64(F.lit(name), *columns, *nulls)).alias(name) for name in names]
+
+
+def changed_ranges(before: DataFrame, after: DataFrame, by: list[str]) -> DataFrame:
+    """Ranges of rows that aren't alike in two tables with the same columns, with their row counts in both.
+
+    A range is all rows with the same values in ``by``. What both tables have cancels out in its
+    checksums, so one aggregation finds the ranges that differ. No table may hold a row twice.
+    """
+    both = before.withColumn("is_after", F.lit(False)).unionByName(after.withColumn("is_after", F.lit(True)))
+    ranges = both.groupBy(*by).agg(
+        F.count_if(~F.col("is_after")).alias("n_before"), F.count_if("is_after").alias("n_after"), *set_checksums(before.columns)
+    )
+    return ranges.filter("checksum != 0 OR second_checksum != 0").drop("checksum", "second_checksum")

@@ -113,6 +113,11 @@ def postcode_summary(published: DataFrame) -> DataFrame:
     )
 
 
+def located(addresses: DataFrame) -> DataFrame:
+    """Addresses that state a position: both coordinates are known and not zero."""
+    return addresses.filter((F.col("souradnice_y") != 0) & (F.col("souradnice_x") != 0))
+
+
 def municipality_extent(published: DataFrame) -> DataFrame:
     """Bounding box and mean position of located addresses (both coordinates non-zero)."""
     located = (F.col("souradnice_y") != 0) & (F.col("souradnice_x") != 0)
