@@ -71,22 +71,16 @@ def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
-    """The toxicity network fitted to three quarters of the labels."""
-    return toxicity.train_toxicity(
-        table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"), id_remainder(4) != 2
-    )
-
-
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Toxicity score of every document, and whether it is over its language's threshold."""
-    model = toxicity_model(spark, tables_dir)
-    scores = table(spark, tables_dir, "documents").select(
-        "doc_id", (id_remainder(4) == 2).alias("held_out"), model.score(F.col("text")).alias("score"),
-        model.threshold(F.col("lang")).alias("threshold"),
-    )
+    """Toxicity score of every document, and whether it is over its language's threshold.
+
+    The network learns from three quarters of the labels.
+    """
+    scores = toxicity.score_documents(
+        table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"), id_remainder(4) != 2, keep=["doc_id"]
+    ).select("row.doc_id", "score", "threshold")
     return scores.select(
-        "doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "threshold",
+        "doc_id", (id_remainder(4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "threshold",
         (F.col("score") >= F.col("threshold")).alias("toxic"),
     )
 

@@ -2,7 +2,7 @@
 
 Documents are spread evenly over lanes, each with its part of every source. A lane keeps one queue of
 tokens per source and fills window after window by deficit round-robin: before each window a source
-is credited its share of it, and it pays with the tokens it puts in. What it could not place, or placed
+is credited its share of the whole corpus, and it pays with the tokens it puts in. What it could not place, or placed
 too much of, carries over to the next window. The tokens that no longer fill a window, and the credits
 left, go on to a second round that packs the ends of many lanes in the same way.
 """
@@ -16,17 +16,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from adresnik.llm.storage import stored
+from adresnik.llm.storage import spread, stored
 from adresnik.llm.words import NOT_ALPHANUMERIC, WHITESPACE, Texts, chunks, runs
 
 WINDOW = 4096
 #: Characters of text in one lane, and lanes whose ends are packed together.
 LANE_CHARS = 8_000_000
 LANES_PER_END = 1024
+LANES_PER_TASK = 8
 SPECIAL = b"<|"
 SEPARATOR = "<|endoftext|>"
 WORD_END = "</w>"
@@ -180,18 +182,18 @@ def fill_window(size: int, left: np.ndarray, weights: np.ndarray, credit: np.nda
 
 
 def pack(
-    queues: dict[str | None, list[Piece]], shares: dict[str | None, float] | None, credits: dict[str | None, float],
+    queues: dict[str | None, list[Piece]], shares: dict[str | None, float], credits: dict[str | None, float],
     window: int, last: bool,
 ) -> Iterator[tuple[int, int, str | None, Piece, float]]:
     """(sequence, offset, source, piece, credit left) of every piece, in order.
 
-    Without ``shares`` each source has the share of its tokens in the queues. Only whole windows are
-    filled; the rest follows as sequence -1, or, in the last round, in sequences of a power of two.
+    Only whole windows are filled; the rest follows as sequence -1, or, in the last round, in sequences
+    of a power of two.
     """
     names = sorted(queues, key=lambda s: (s is None, s or ""))
     waiting = [Queue(queues[n]) for n in names]
     left = np.array([q.left for q in waiting], np.int64)
-    weights = np.array([shares.get(n, 0.0) for n in names]) if shares else left.astype(float)
+    weights = np.array([shares.get(n, 0.0) for n in names])
     credit = np.array([credits.get(n, 0.0) for n in names])
     sequence = 0
     while left.sum() > 0:
@@ -212,22 +214,24 @@ def pack(
 
 
 COLUMNS = """source string, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint,
-    offset bigint, credit double, tokens binary, lane bigint"""
+    offset bigint, credit double, tokens binary, lane bigint, weight double"""
 
 
 def packed_table(
-    group: int, packed: Iterator[tuple[int, int, str | None, Piece, float]], ids: pa.Array, doc_tokens: np.ndarray
+    group: int, packed: Iterator[tuple[int, int, str | None, Piece, float]], ids: pa.Array, doc_tokens: np.ndarray,
+    shares: dict[str | None, float],
 ) -> pa.Table:
     """Packed pieces as rows. Pieces that fill no window yet have no sequence, and keep their tokens."""
     rows = [
         (source, p.start, len(p.tokens), zlib.crc32(data), int(doc_tokens[p.document]),
-         (group << 32) + sequence if sequence >= 0 else None, offset, credit, data if sequence < 0 else None, group, p.document)
+         (group << 32) + sequence if sequence >= 0 else None, offset, credit, data if sequence < 0 else None, group,
+         float(shares.get(source, 0.0)), p.document)
         for sequence, offset, source, p, credit in packed
         for data in [p.tokens.astype("<u4").tobytes()]
     ]
-    columns = list(zip(*rows)) or [[]] * 11
-    kinds = [pa.string(), *[pa.int64()] * 6, pa.float64(), pa.binary(), pa.int64()]
-    names = ["source", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "credit", "tokens", "lane"]
+    columns = list(zip(*rows)) or [[]] * 12
+    kinds = [pa.string(), *[pa.int64()] * 6, pa.float64(), pa.binary(), pa.int64(), pa.float64()]
+    names = ["source", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "credit", "tokens", "lane", "weight"]
     documents = ids.take(pa.array(columns[-1], pa.int64()))
     return pa.table([documents, *[pa.array(c, k) for c, k in zip(columns, kinds)]], ["doc_id", *names])
 
@@ -240,41 +244,56 @@ def pack_documents(
 
     Sequences hold ``window`` tokens; only the last ones of the corpus are shorter, and their lengths
     are powers of two, so nothing is padded. Each source gets its part of every window: the one in
-    ``shares``, or else its part of all tokens. Sources that run out leave their part to the others.
+    ``shares``, or else its part of the whole corpus: its bytes there, times the tokens that a byte of it
+    makes in the lane. Sources that run out in a lane leave their part to the others.
     A null or empty text is the ``end_id`` alone. Documents without a source form a source of their
     own. Repeated rows are packed as often as they occur.
     """
-    size = documents.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-    lanes = -(-size // LANE_CHARS) or 1
+    text_bytes = F.coalesce(F.octet_length(text_column), F.lit(0)) + 1  # the last one stands for the text's end
+    sources = stored(
+        documents.groupBy(F.col(source_column).cast("string").alias("known_source")).agg(F.sum(text_bytes).alias("corpus_bytes")),
+        "source-sizes",
+    )
+    lanes = -(-(sources.agg(F.sum("corpus_bytes")).first()[0] or 0) // LANE_CHARS) or 1
     id_type = documents.schema[id_column].dataType.simpleString()
     rows = documents.select(
         F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), F.col(source_column).cast("string").alias("source")
     ).withColumn("lane", F.pmod(F.xxhash64("doc_id", "text"), F.lit(lanes)))
+    rows = rows.join(sources, F.col("source").eqNullSafe(F.col("known_source"))).drop("known_source")
 
     def pack_lane(lane: pa.Table) -> pa.Table:
         lane = lane.combine_chunks()
         tokenizer, tokens = word_tokenizer(tokenizer_path), []
         for chunk in chunks(lane["text"].combine_chunks()):
             tokens += tokenizer.encode(chunk, end_id)
-        queues = defaultdict(list)
-        for i, (source, ids) in enumerate(zip(lane["source"].to_pylist(), tokens)):
+        queues, own_bytes, corpus_bytes = defaultdict(list), defaultdict(int), {}
+        text_bytes = pc.fill_null(pc.binary_length(lane["text"]), 0).to_pylist()
+        for i, (source, ids, own, whole) in enumerate(zip(lane["source"].to_pylist(), tokens, text_bytes, lane["corpus_bytes"].to_pylist())):
             queues[source].append(Piece(i, 0, ids))
-        packed = pack(queues, shares, {}, window, last=False)
-        return packed_table(lane["lane"][0].as_py(), packed, lane["doc_id"].combine_chunks(), np.array([len(t) for t in tokens]))
+            own_bytes[source] += own + 1
+            corpus_bytes[source] = whole
+        weights = shares or {s: corpus_bytes[s] * sum(len(p.tokens) for p in q) / own_bytes[s] for s, q in queues.items()}
+        packed = pack(queues, weights, {}, window, last=False)
+        return packed_table(
+            lane["lane"][0].as_py(), packed, lane["doc_id"].combine_chunks(), np.array([len(t) for t in tokens]), weights
+        )
 
     def pack_ends(ends: pa.Table) -> pa.Table:
         ends = ends.combine_chunks().sort_by([("lane", "ascending"), ("source", "ascending"), ("doc_id", "ascending"), ("start", "ascending")])
-        queues, credits, seen = defaultdict(list), defaultdict(float), set()
-        columns = [ends[c].to_pylist() for c in ("lane", "source", "start", "tokens", "credit")]
-        for i, (lane, source, start, tokens, credit) in enumerate(zip(*columns)):
+        queues, credits, weights, seen = defaultdict(list), defaultdict(float), {}, set()
+        columns = [ends[c].to_pylist() for c in ("lane", "source", "start", "tokens", "credit", "weight")]
+        for i, (lane, source, start, tokens, credit, weight) in enumerate(zip(*columns)):
+            weights[source] = weight
             queues[source].append(Piece(i, start, np.frombuffer(tokens, "<u4")))
             credits[source] += credit if (lane, source) not in seen else 0.0
             seen.add((lane, source))
-        packed = pack(queues, shares, credits, window, last=True)
-        return packed_table(lanes + ends["end"][0].as_py(), packed, ends["doc_id"].combine_chunks(), ends["doc_tokens"].to_numpy())
+        packed = pack(queues, weights, credits, window, last=True)
+        return packed_table(
+            lanes + ends["end"][0].as_py(), packed, ends["doc_id"].combine_chunks(), ends["doc_tokens"].to_numpy(), weights
+        )
 
     schema = f"doc_id {id_type}, {COLUMNS}"
-    pieces = stored(rows.groupBy("lane").applyInArrow(pack_lane, schema), "packed-lanes")
+    pieces = stored(spread(rows, "lane", lanes, LANES_PER_TASK).groupBy("lane").applyInArrow(pack_lane, schema), "packed-lanes")
     ends = pieces.filter("sequence_id IS NULL").withColumn("end", F.floor(F.col("lane") / LANES_PER_END))
     packed = pieces.filter("sequence_id IS NOT NULL").unionByName(ends.groupBy("end").applyInArrow(pack_ends, schema))
-    return packed.drop("credit", "tokens", "lane")
+    return packed.drop("credit", "tokens", "lane", "weight")

@@ -28,3 +28,12 @@ def labelled_sample(labels: DataFrame, max_rows: int) -> DataFrame:
     buckets = 1 << 30
     share = min(1.0, max_rows / max(1, labels.count()))
     return labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(buckets)) < int(share * buckets))
+
+
+def spread(df: DataFrame, column: str, groups: int, groups_per_task: int) -> DataFrame:
+    """The rows, each of the ``groups`` values of a column in one task, in tasks whose number grows with the groups.
+
+    There are at least as many tasks as the session has for shuffles.
+    """
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(least, -(-groups // groups_per_task)), column)

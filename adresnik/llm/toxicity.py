@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from adresnik.llm.storage import labelled_sample
+from adresnik.llm.storage import labelled_sample, stored
 from adresnik.llm.words import NOT_ALPHANUMERIC, Texts, chunks, runs, word_hashes
 
 MAX_TRAINING_ROWS = 10_000
@@ -207,6 +207,23 @@ class ToxicityModel:
         return F.coalesce(F.create_map(*[x for pair in named for x in pair])[language], default) if named else default
 
 
+def fit_network(
+    documents: DataFrame, labels: DataFrame, in_training: F.Column, label_column: str, id_column: str, text_column: str,
+    max_training_rows: int,
+) -> tuple[ToxicityModel, DataFrame]:
+    """A model without thresholds of its own yet, and the training labels that its network has not seen."""
+    labels = labels.select("doc_id", F.col(label_column).alias("label")).filter("label IS NOT NULL").filter(in_training)
+    chosen = labelled_sample(labels, max_training_rows)
+    texts = documents.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
+    sample = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label").toPandas()
+    sample = sample.sort_values(["doc_id", "text"], ignore_index=True)
+    sample = sample[np.arange(len(sample)) % 5 != 4]
+    model = ToxicityModel(train(sample["text"].tolist(), sample["label"].to_numpy(np.float32)), {None: 0.5})
+    model.network._squares.clear()
+    learned = documents.sparkSession.createDataFrame([(i,) for i in sample["doc_id"].tolist()], labels.select("doc_id").schema)
+    return model, labels.join(F.broadcast(learned), "doc_id", "leftanti")
+
+
 def train_toxicity(
     documents: DataFrame, labels: DataFrame, in_training: F.Column, label_column: str = "toxic",
     id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang",
@@ -218,19 +235,29 @@ def train_toxicity(
     of their id and brought to the driver. All other labelled documents are scored on the executors and
     calibrate the thresholds. Without labels every score is a half.
     """
-    labels = labels.select("doc_id", F.col(label_column).alias("label")).filter("label IS NOT NULL").filter(in_training)
-    chosen = labelled_sample(labels, max_training_rows)
-    texts = documents.select(
-        F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),
-        F.col(language_column).alias("language"),
+    model, unseen = fit_network(documents, labels, in_training, label_column, id_column, text_column, max_training_rows)
+    scored = documents.select(
+        F.col(id_column).alias("doc_id"), F.col(language_column).alias("language"), model.score(F.col(text_column)).alias("score")
     )
-    sample = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label").toPandas()
-    sample = sample.sort_values(["doc_id", "text"], ignore_index=True)
-    sample = sample[np.arange(len(sample)) % 5 != 4]
-    model = ToxicityModel(train(sample["text"].tolist(), sample["label"].to_numpy(np.float32)), {None: 0.5})
-    model.network._squares.clear()
-    learned = documents.sparkSession.createDataFrame([(i,) for i in sample["doc_id"].tolist()], labels.select("doc_id").schema)
-    unseen = labels.join(F.broadcast(learned), "doc_id", "leftanti")
-    scored = texts.select("doc_id", "language", model.score(F.col("text")).alias("score"))  # no text is shuffled
-    model.thresholds = calibrate(scored.join(unseen, "doc_id"))
+    model.thresholds = calibrate(scored.join(unseen, "doc_id"))  # no text is shuffled
     return model
+
+
+def score_documents(
+    documents: DataFrame, labels: DataFrame, in_training: F.Column, keep: list[str] | None = None, label_column: str = "toxic",
+    id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang",
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
+    """Train as ``train_toxicity`` does and score the same documents: (row, score, threshold) for each of them.
+
+    ``row`` holds the columns named in ``keep``, or all. Each text is scored once: the scores are
+    written, and both the thresholds and the result are taken from there. Repeated rows stay; a null
+    text is scored as an empty one, and a null language has the threshold shared by rare languages.
+    """
+    model, unseen = fit_network(documents, labels, in_training, label_column, id_column, text_column, max_training_rows)
+    scored = stored(documents.select(
+        F.struct(*(keep or ["*"])).alias("row"), F.col(id_column).alias("doc_id"), F.col(language_column).alias("language"),
+        model.score(F.col(text_column)).alias("score"),
+    ), "toxicity-scores")
+    model.thresholds = calibrate(scored.select("doc_id", "language", "score").join(unseen, "doc_id"))
+    return scored.select("row", "score", model.threshold(F.col("language")).alias("threshold"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -221,6 +221,27 @@ def test_packing_is_an_exact_round_trip(documents, nothing, monkeypatch):
     assert packing.pack_documents(nothing, path, end_id=2).count() == 0
 
 
+def test_lanes_keep_the_mix_of_the_corpus_until_a_source_runs_out(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    monkeypatch.setattr(packing, "LANE_CHARS", 20_000)
+    sources = ["a"] * 5 + ["b"] * 3 + [None] * 2
+    texts = [(i, "the house " * 20, sources[i * 7 % 10]) for i in range(1000)]
+    rows = packing.pack_documents(spark.createDataFrame(texts, "doc_id long, text string, source string"), path, end_id=2, window=200).collect()
+    left, windows = defaultdict(Counter), defaultdict(Counter)
+    for r in rows:
+        windows[r.sequence_id][r.source] += r.length
+        left[r.sequence_id >> 32][r.source] += r.length
+    lanes, checked = len(left) - 1, 0
+    assert lanes >= 10
+    for sequence, taken in sorted(windows.items()):
+        lane = left[sequence >> 32]
+        if sequence >> 32 < lanes and min(lane[s] for s in ("a", "b", None)) > 200:
+            assert abs(taken["a"] - 100) <= 2 and abs(taken["b"] - 60) <= 2 and abs(taken[None] - 40) <= 2
+            checked += 1
+        lane.subtract(taken)
+    assert checked > len(windows) / 3
+
+
 def test_windows_keep_the_given_shares():
     left, weights, credit = np.array([5000, 5000, 5000]), np.array([0.5, 0.3, 0.2]), np.zeros(3)
     for _ in range(20):
@@ -283,6 +304,10 @@ def test_learned_scores_hold_out_of_training(spark, documents, nothing):
     assert boosted_quality.score_quality(documents, labels.limit(0), training).filter("score = 0.5").count() == len(TEXTS)
     assert boosted_quality.score_quality(nothing, labels, training).count() == 0
     assert toxicity.train_toxicity(nothing, labels, training).thresholds == {None: 0.5}
+    known = {r.doc_id: r for r in texts.select("doc_id", model.score(F.col("text")).alias("s"), model.threshold(F.col("lang")).alias("t")).collect()}
+    once = toxicity.score_documents(texts.withColumn("score", F.lit("own")), labels, training).select("row.*", F.col("score").alias("s"), "threshold").collect()
+    assert len(once) == len(made) and all((r.s, r.threshold, r.score) == (known[r.doc_id].s, known[r.doc_id].t, "own") for r in once)
+    assert toxicity.score_documents(nothing, labels, training, keep=["doc_id"]).count() == 0
 
 
 def test_thresholds_count_every_labelled_text_outside_the_network_sample(spark):
