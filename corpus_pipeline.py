@@ -30,9 +30,8 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose toxicity score stays below the threshold of their language."""
-    model = toxicity.train_toxicity(documents, table(spark, tables_dir, "labels"), id_remainder(4) != 2)
-    scored = documents.select(F.struct("*").alias("row"), model.score(F.col("text")).alias("score"))
-    return scored.filter(F.col("score") < model.threshold(F.col("row.lang"))).select("row.*")
+    scored = toxicity.score_documents(documents, table(spark, tables_dir, "labels"), id_remainder(4) != 2)
+    return scored.filter("score < threshold").select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
