@@ -1,22 +1,28 @@
 """The register address nearest to a point, whatever the distance.
 
-Nearly every building stands close to some address, so a first search looks at the 3 x 3 grid cells
-around each point. An address found within one cell's width is the nearest one. The few points left
-over search from coarse cells to fine ones, and at each size keep only the occupied cells that can
-still hold the nearest address. No point is ever compared with all addresses.
+Nearly every building stands close to some address, so the first searches look at the 3 x 3 grid cells
+around each point. An address found within one cell's width is the nearest one. They begin with small
+cells and take wider ones for the points left over, so a point in a dense town meets few addresses.
+What then remains searches from coarse cells to fine ones, and at each size keeps only the occupied
+cells that can still hold the nearest address. No point is ever compared with all addresses.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adresnik.functions.codes import xml_unescape
 from adresnik.operators.flats import last_per_key
+from adresnik.session import written
 from adresnik.sources.xml_records import BUILDING, xml_record_ids
 
-#: Width in metres of the finest cells.
-CELL = 2.0**7
+#: Widths in metres of the cells around a point that are searched first, one after the other.
+NEAR_CELLS = [2.0, 2.0**4, 2.0**7]
+#: Width of the finest cells in the search from coarse to fine.
+CELL = NEAR_CELLS[-1]
 #: Wider cells for the remaining points. The widest covers every coordinate the register can hold.
 WIDER_CELLS = [2.0**34, 2.0**23, 2.0**19, 2.0**15, 2.0**11]
 
@@ -76,29 +82,31 @@ def nearest_addresses(points: DataFrame, located: DataFrame) -> DataFrame:
     """(y, x, square, adresa_kod): the nearest address of each distinct point, with the squared distance.
 
     ``located`` has adresa_kod, souradnice_y and souradnice_x. Addresses at one spot count as their
-    smallest code. The first search is checkpointed, since it also tells which points are left.
+    smallest code. Each of the first searches is stored, since it also tells which points are left.
     """
     spots = located.groupBy(F.col("souradnice_y").alias("ay"), F.col("souradnice_x").alias("ax")).agg(
         F.min("adresa_kod").alias("adresa_kod")
     )
-    own = cell(CELL, "ay", "ax")
-    in_cells = spots.select("*", own[0].alias("cy"), own[1].alias("cx"))
-    distinct = points.select("y", "x").distinct()
+    spots, remaining, found = written(spots, "address-spots"), points.select("y", "x").distinct(), []
     around = F.explode(F.array(*[F.lit(d) for d in (-1, 0, 1)]))
-    home = cell(CELL)
-    neighbours = distinct.select("y", "x", home[0].alias("hy"), home[1].alias("hx"), around.alias("dy"))
-    neighbours = neighbours.select("*", around.alias("dx")).select(
-        "y", "x", (F.col("hy") + F.col("dy")).alias("cy"), (F.col("hx") + F.col("dx")).alias("cx")
-    )
-    near = _nearest(neighbours.join(in_cells, ["cy", "cx"])).filter(F.col("square") <= CELL * CELL)
-    first = distinct.join(near, ["y", "x"], "left").checkpoint()
-    remaining = first.filter(F.col("adresa_kod").isNull()).select("y", "x")
-    wider = _nearest(_descend(remaining, spots).join(in_cells, ["cy", "cx"]))
-    return first.filter(F.col("adresa_kod").isNotNull()).unionByName(wider)
+    for width in NEAR_CELLS:
+        own, home = cell(width, "ay", "ax"), cell(width)
+        in_cells = spots.select("*", own[0].alias("cy"), own[1].alias("cx"))
+        neighbours = remaining.select("y", "x", home[0].alias("hy"), home[1].alias("hx"), around.alias("dy"))
+        neighbours = neighbours.select("*", around.alias("dx")).select(
+            "y", "x", (F.col("hy") + F.col("dy")).alias("cy"), (F.col("hx") + F.col("dx")).alias("cx")
+        )
+        near = _nearest(neighbours.join(in_cells, ["cy", "cx"])).filter(F.col("square") <= width * width)
+        searched = written(remaining.join(near, ["y", "x"], "left"), "nearest-addresses")
+        found.append(searched.filter(F.col("adresa_kod").isNotNull()))
+        remaining = searched.filter(F.col("adresa_kod").isNull()).select("y", "x")
+    found.append(_nearest(_descend(remaining, spots).join(in_cells, ["cy", "cx"])))
+    return reduce(DataFrame.unionByName, found)
 
 
 def nearest_address_per_building(buildings: DataFrame, located: DataFrame, links: DataFrame) -> DataFrame:
     """Each building's nearest address, its distance, and whether that address links to the building."""
+    buildings = written(buildings, "building-points")
     nearest = buildings.join(nearest_addresses(buildings, located), ["y", "x"])
     owners = last_per_key(links, "adresa_kod", ["objekt_kod"]).select("adresa_kod", F.col("objekt_kod").alias("owner"))
     return nearest.join(owners, "adresa_kod", "left").select(
