@@ -21,10 +21,13 @@ def exported_addresses(records: DataFrame) -> DataFrame:
     """Per delivery and address point, the last stated value of each shared field; 0 where none is."""
     stated = records.withColumns({c: last_text(F.col("xml"), element, ignore_blank=True) for c, element in SHARED_FIELDS.items()})
     points = scan_address_xml(stated, carry=("delivery", *SHARED_FIELDS))
+    codes = [F.when(F.col(c).isNotNull(), to_code(F.col(c))).alias(c) for c in SHARED_FIELDS]
+    # The latest position is a text, which Spark finds by sorting. Shuffled first, the rows are sorted in
+    # parts of limited size, not in those of the input files.
+    points = points.select("delivery", "adresa_kod", "file_name", "record_no", *codes).repartition("delivery", "adresa_kod")
     position = F.struct("file_name", "record_no")
-    last = [F.max_by(c, F.when(F.col(c).isNotNull(), position)).alias(c) for c in SHARED_FIELDS]
-    values = [to_code(F.col(c)).alias(c) for c in SHARED_FIELDS]
-    return points.groupBy("delivery", "adresa_kod").agg(*last).select("delivery", "adresa_kod", *values)
+    last = [F.coalesce(F.max_by(c, F.when(F.col(c).isNotNull(), position)), F.lit(0)).alias(c) for c in SHARED_FIELDS]
+    return points.groupBy("delivery", "adresa_kod").agg(*last)
 
 
 def reconcile_address_sources(published: DataFrame, records: DataFrame, deliveries: DataFrame) -> DataFrame:
