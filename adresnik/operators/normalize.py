@@ -48,6 +48,15 @@ def coerce_address_lines(lines: DataFrame) -> DataFrame:
     return parts.select(*position, *third)
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """The same lines dealt evenly to tasks.
+
+    A delivery's lines lie together in few files, so without this few tasks convert them all. Moving the
+    short texts costs much less than converting them.
+    """
+    return lines.hint("rebalance")
+
+
 def _first_per_key(df: DataFrame, keys: list[str], order: list[str], carry: list[str]) -> DataFrame:
     """One row per ``keys``: the one smallest by ``order``; ``carry`` columns come from that row."""
     fields = order + [c for c in carry if c not in order]

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from adresnik.operators.flats import flat_count_drift, incoming_flat_counts, located_flat_counts, upsert_flat_counts
 from adresnik.plans.store import Store
 from adresnik.schemas import FLAT_COUNTS
+from adresnik.session import written
 from adresnik.sources.xml_records import (
     count_parsed_records,
     links_and_buildings,
@@ -38,7 +39,8 @@ def flat_store(spark, root: str) -> Store:
 
 
 def incoming_from_records(records: DataFrame) -> DataFrame:
-    return incoming_flat_counts(scan_address_xml(records), scan_building_xml(records))
+    """One row per address in ``records``. Their text is parsed once, into a narrow stored table."""
+    return incoming_flat_counts(*links_and_buildings(written(parse_records(records), "parsed-records")))
 
 
 def merged_flat_counts(records: DataFrame, existing: DataFrame) -> DataFrame:

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import zipfile
+from unittest.mock import MagicMock
 
+from adresnik import jobs
+from adresnik.operators import impute
 from adresnik.operators import nearest as NA
+from adresnik.operators import normalize as N
 from adresnik.operators import reconcile as R
-from adresnik.plans import pipelines
+from adresnik.plans import address_sync, flat_sync, pipelines
+from adresnik.plans.address_sync import SyncOutcome
 from adresnik.plans.store import Store
-from adresnik.schemas import PUBLISH_LOG, SNAPSHOT_TABLES
+from adresnik.schemas import ADDRESS_COLUMNS, PUBLISH_LOG, SNAPSHOT_TABLES
+from adresnik.streaming import requests, sources
 
 
 def test_synced_files_are_taken_apart_once(spark, tmp_path, monkeypatch):
@@ -44,3 +50,32 @@ def test_exported_addresses_are_sorted_after_the_shuffle(spark):
     records = spark.createDataFrame([], "delivery string, file_name string, record_no long, xml string")
     plan = R.exported_addresses(records.repartition(2))._jdf.queryExecution().sparkPlan().toString()
     assert plan.index("RepartitionByExpression" if "RepartitionByExpression" in plan else "Exchange") > plan.rindex("SortAggregate")
+
+
+RECORDS = "delivery string, file_name string, record_no long, xml string"
+
+
+def plan_of(frame) -> str:
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_flat_counts_parse_records_once(spark):
+    # Made-up records: one address point in a building with two flats.
+    texts = [
+        '<vf:AdresniMisto gml:id="AD.1"><soi:Kod>7</soi:Kod></vf:AdresniMisto>',
+        '<vf:StavebniObjekt gml:id="SO.7"><soi:PocetBytu>2</soi:PocetBytu></vf:StavebniObjekt>',
+    ]
+    records = spark.createDataFrame([("20260131", "a.xml", i, text) for i, text in enumerate(texts)], RECORDS)
+    incoming = flat_sync.incoming_from_records(records)
+    assert [tuple(r) for r in incoming.collect()] == [(1, 2)]
+    assert "regexp" not in plan_of(incoming)
+
+
+def test_live_lines_are_dealt_to_all_tasks(spark, monkeypatch):
+    lines = spark.createDataFrame([("20260131", "a.csv", 2, *["1"] * len(ADDRESS_COLUMNS))], pipelines.RAW_LINES)
+    seen, coerce = [], N.coerce_address_lines
+    monkeypatch.setattr(jobs, "_plan", lambda *_: SyncOutcome(live_after="20260131"))
+    monkeypatch.setattr(jobs, "_lines", lambda *_: lines)
+    monkeypatch.setattr(N, "coerce_address_lines", lambda own: seen.append(own) or coerce(own))
+    assert jobs._live_adresa(spark, "").count() == 1
+    assert "RebalancePartitions" in plan_of(seen[0])
