@@ -79,3 +79,13 @@ def test_live_lines_are_dealt_to_all_tasks(spark, monkeypatch):
     monkeypatch.setattr(N, "coerce_address_lines", lambda own: seen.append(own) or coerce(own))
     assert jobs._live_adresa(spark, "").count() == 1
     assert "RebalancePartitions" in plan_of(seen[0])
+
+
+def test_building_features_use_parsed_records(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(jobs, "_records", lambda *_: spark.createDataFrame([], RECORDS))
+    monkeypatch.setattr(jobs, "table", lambda *_: None)
+    monkeypatch.setattr(jobs, "_live_adresa", lambda *_: None)
+    monkeypatch.setattr(impute, "building_features", lambda ids, links, buildings, *_: seen.extend([links, buildings]) or links)
+    jobs._building_features(spark, "")
+    assert not any("regexp" in plan_of(frame) for frame in seen)
