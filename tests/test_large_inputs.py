@@ -89,3 +89,13 @@ def test_building_features_use_parsed_records(spark, monkeypatch):
     monkeypatch.setattr(impute, "building_features", lambda ids, links, buildings, *_: seen.extend([links, buildings]) or links)
     jobs._building_features(spark, "")
     assert not any("regexp" in plan_of(frame) for frame in seen)
+
+
+def test_streamed_searches_read_the_live_addresses_where_they_lie(spark, monkeypatch):
+    live = spark.range(1)
+    monkeypatch.setattr(jobs, "_live_adresa", lambda *_: live)
+    monkeypatch.setattr(jobs, "_flats", lambda *_: spark.range(1))
+    monkeypatch.setattr(jobs, "_request_stream", lambda *_: MagicMock())
+    monkeypatch.setattr(sources, "run_available", lambda *_: None)
+    monkeypatch.setattr(requests, "answered_requests", lambda spark, root, adresa, flats: adresa)
+    assert jobs.stream_address_search(spark, "") is live
