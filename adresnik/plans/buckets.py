@@ -74,15 +74,14 @@ class BucketTable:
         """Put ``rows`` in the place of all that the ``touched`` buckets hold in version ``base``, as the version after it.
 
         All rows must belong to touched buckets. A touched bucket without rows is gone afterwards. Fails
-        if that next version exists already.
+        if that next version exists already. ``rows`` is evaluated twice, the second time for the checksums:
+        that needs no listing and opening of the many new files.
         """
         write = uuid.uuid4().hex[:12]
-        rows = rows.select(*self.schema.names, self.bucket().alias("bucket")).hint("rebalance", F.col("bucket"))
-        rows.sortWithinPartitions("bucket", self.key).write.partitionBy("bucket").parquet(f"{self.root}/data/{write}")
-        stored = StructType(list(self.schema.fields)).add("bucket", "long")
-        new = self.spark.read.schema(stored).parquet(f"{self.root}/data/{write}").groupBy("bucket").agg(
-            F.count("*").alias("n_rows"), *set_checksums(self.schema.names)
-        )
+        rows = rows.select(*self.schema.names, self.bucket().alias("bucket"))
+        spread = rows.hint("rebalance", F.col("bucket")).sortWithinPartitions("bucket", self.key)
+        spread.write.partitionBy("bucket").parquet(f"{self.root}/data/{write}")
+        new = rows.groupBy("bucket").agg(F.count("*").alias("n_rows"), *set_checksums(self.schema.names))
         now = self.contents(base).join(touched, "bucket", "left_anti").unionByName(new.withColumn("write", F.lit(write)))
         now.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/versions/{base + 1:012d}")
         return base + 1
@@ -97,7 +96,10 @@ class BucketTable:
         own, others = self.contents(base), source.contents()
         sums = ["bucket", "n_rows", "checksum", "second_checksum"]
         alike = own.select(sums).intersect(others.select(sums))
-        old, new = [t.rows_of(c.join(alike, "bucket", "left_anti")) for t, c in ((self, own), (source, others))]
+        # Stored together, since several steps read them and each bucket has files of its own.
+        old, new = [
+            written(t.rows_of(c.join(alike, "bucket", "left_anti")), "differing-buckets") for t, c in ((self, own), (source, others))
+        ]
         changed = written(changed_ranges(old, new, by), "changed-ranges")
         touched = own.select("bucket").union(others.select("bucket")).distinct().join(alike, "bucket", "left_anti")
         if not changed.isEmpty():

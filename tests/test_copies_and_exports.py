@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from adresnik import jobs
@@ -70,6 +71,16 @@ def test_a_copy_is_updated_by_its_differing_buckets(spark):
     assert copy.bring_up_to_date(source, ["town", "street"]).count() == 0 and copy.newest() == 2
 
 
+def test_a_write_does_not_open_its_many_files_again(spark, monkeypatch):
+    table = BucketTable(spark, new_run_folder(spark, "test-writes"), spark.range(0).schema, "id", width=1)
+    rows, opened = spark.range(20), []
+    read = DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths, **kw: opened.extend(paths) or read(self, *paths, **kw))
+    table.replace(0, rows.select(table.bucket().alias("bucket")), rows)
+    assert not [p for p in opened if "/data/" in p]
+    assert {(r.bucket, r.n_rows) for r in table.contents().collect()} == {(i, 1) for i in range(20)}
+
+
 def test_a_write_based_on_an_older_version_fails(spark):
     table = BucketTable(spark, new_run_folder(spark, "test-race"), spark.range(0).schema, "id", width=10)
     rows = spark.range(5)
