@@ -22,7 +22,6 @@ from adresnik.operators import normalize as N
 from adresnik.operators.quality import count_snapshot_tables, count_tables, quarantine_bad_lines
 from adresnik.plans.store import Store
 from adresnik.schemas import DRIFT_REPORT, GATED_TABLES, SNAPSHOT_TABLES, SYNC_STEPS
-from adresnik.session import written
 from adresnik.sources.landing import csv_member_counts, select_deliveries, target_versions, utc_date
 
 SKIPPED, MISSING, EMPTY, REJECTED, PUBLISHED = "skipped", "missing", "empty", "rejected", "published"
@@ -206,29 +205,33 @@ def snapshot_counts(store: Store, generation: str | None) -> dict[str, int]:
     return {t: store.count_table(generation, t) for t in GATED_TABLES}
 
 
+def _rebuild(store: Store, lines: DataFrame, published) -> None:
+    """Store the snapshot of a log row that predates the store anew, if ``lines`` has its delivery.
+
+    The generation that the log names stands for the new folder once that is complete.
+    """
+    version = published["version"]
+    if not lines.filter(F.col("delivery") == F.lit(version)).isEmpty():
+        store.mark_complete(published["generation"], stage_snapshot(store, lines, version))
+
+
 def _prepare_sync(store: Store, lines: DataFrame, versions: set[str]):
-    """The live version, the gate's counts for it and for ``versions``, and the step that publishes one."""
+    """The live version, the gate's counts for it and for ``versions``, and the step that publishes one.
+
+    The gate needs only the few columns that make up the tables' keys. A delivery's other fields are read and
+    converted when it is staged, so a rejected one costs little.
+    """
     live = store.live()
     live_version = live["version"] if live else None
-    live_in_store = live is not None and store.has_table(live["generation"], "adresa")
-    needed = set(versions)
-    if live_version is not None and not live_in_store:
-        needed.add(live_version)
-    # Every candidate is deduplicated once, written to the shared checkpoint folder, and both
-    # counted for the gate and staged from there.
-    wanted = lines.filter(F.col("delivery").isin(sorted(needed))) if needed else lines.filter(F.lit(False))
-    addresses = written(N.dedup_addresses(N.coerce_address_lines(wanted)), "candidates")
-    counts = _counts_from_lines(lines, needed, addresses)
-    if live_in_store:
+    if live is not None and not store.has_table(live["generation"], "adresa"):
+        # Rebuilt, it stays readable as the previous snapshot after a publish.
+        _rebuild(store, lines, live)
+    counts = _counts_from_lines(lines, versions - {live_version})
+    if live is not None:
         counts[live_version] = snapshot_counts(store, live["generation"])
-    elif live is not None and counts.get(live_version):
-        # The live snapshot predates this store but its delivery is at hand: rebuild it in a new
-        # folder, and let the generation the log names stand for it once it is complete. It then
-        # stays readable as the previous snapshot after a publish.
-        store.mark_complete(live["generation"], stage_snapshot(store, lines, live_version, addresses))
 
     def publish(cand):
-        generation = stage_snapshot(store, lines, cand.version, addresses)
+        generation = stage_snapshot(store, lines, cand.version)
         staged = snapshot_counts(store, generation)
         expected = {t: counts.get(cand.version, {}).get(t, 0) for t in GATED_TABLES}
         if staged != expected:
@@ -297,7 +300,5 @@ def roll_back(store: Store, lines: DataFrame) -> int | None:
     """
     rows = store.log_rows()
     if len(rows) > 1 and store.folder_of(rows[-2]["generation"]) is None:
-        version = rows[-2]["version"]
-        if not lines.filter(F.col("delivery") == F.lit(version)).isEmpty():
-            store.mark_complete(rows[-2]["generation"], stage_snapshot(store, lines, version))
+        _rebuild(store, lines, rows[-2])
     return store.rollback()

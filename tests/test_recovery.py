@@ -7,7 +7,8 @@ import shutil
 import pytest
 
 from adresnik import jobs
-from adresnik.plans.address_sync import run_address_sync, stage_snapshot
+from adresnik.operators import normalize
+from adresnik.plans.address_sync import PUBLISHED, REJECTED, plan_address_sync, run_address_sync, stage_snapshot
 from adresnik.plans.pipelines import last_months_version
 from adresnik.plans.store import Store
 from adresnik.schemas import SNAPSHOT_TABLES
@@ -39,6 +40,28 @@ def test_gate_stays_on_after_an_interrupted_rebuild(spark, sf0001, tmp_path, mon
     assert run_address_sync(Store(spark, f"{tmp_path}/cut", SNAPSHOT_TABLES), *tables).steps == expected
 
 
+def test_only_deliveries_that_are_stored_are_converted_in_full(spark, sf0001, monkeypatch):
+    converted, dedup = set(), normalize.dedup_addresses
+
+    def spy(typed, columns=None):
+        if columns is None:
+            converted.update(r["delivery"] for r in typed.select("delivery").distinct().collect())
+        return dedup(typed, columns)
+
+    monkeypatch.setattr(normalize, "dedup_addresses", spy)
+    _, outcome = jobs._run_sync(spark, sf0001)
+    versions = {status: {s[1] for s in outcome.steps if s[3] == status} for status in (PUBLISHED, REJECTED)}
+    assert versions[PUBLISHED] and versions[PUBLISHED] <= converted
+    assert versions[REJECTED] and not versions[REJECTED] & converted
+
+
+def test_stored_live_snapshot_counts_like_its_lines(spark, odd, tmp_path):
+    tables = [jobs.table(spark, odd, t) for t in ("address_lines", "archive_members", "publish_log")]
+    planned = plan_address_sync(*tables)
+    outcome = run_address_sync(Store(spark, str(tmp_path), SNAPSHOT_TABLES), *tables)
+    assert planned.drift and (outcome.steps, outcome.drift) == (planned.steps, planned.drift)
+
+
 def test_missing_table_of_a_complete_generation_is_an_error(spark, sf0001, tmp_path):
     store = Store(spark, str(tmp_path), SNAPSHOT_TABLES)
     generation = stage_snapshot(store, jobs.table(spark, sf0001, "address_lines"), "20260331")
