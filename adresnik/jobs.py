municipality_summary: take all parts of the summary from one row per street

Symptom: municipality_summary shuffled 213 MB and read 408 MB of shuffled data for 0.03 GB of tables.
Evidence: the address lines were converted and deduplicated twice with all 19 fields, since the joins filter only one side's lines for missing keys; four aggregations then each read all deduplicated addresses.
Fix: only the eight fields that the summary's tables are made of are read. The addresses are grouped once into one row per street with its lowest address and their number; municipalities, neighbourhoods, streets and counts come from these rows, which are written once.
Effect: at 1 GB of input CPU 1318 -> 417 s, shuffle 3.36 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.14 GB, longest task 46 -> 17 s, peak JVM execution memory of a task 503 -> 419 MB; at 6 GB of input CPU 6248 -> 1472 s, shuffle 23.41 -> 11.38 GB, spill 6.49 -> 0.00 GB, read 3.69 -> 0.90 GB, longest task 103 -> 30 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 1153 -> 520 s, shuffle 3.33 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.20 GB, longest task 45 -> 18 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -600,14 +600,16 @@ def orphan_flat_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def municipality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One overview row per municipality and delivery."""
-    addresses = _addresses(spark, tables_dir)
-    published = N.normalize_addresses(addresses)
+    """One overview row per municipality and delivery.
+
+    All its parts come from one row per street, written once, so the lines are read and deduplicated once.
+    """
+    per_street = written(N.lowest_per_street(_addresses(spark, tables_dir, *N.DIMENSION_COLUMNS)), "streets")
     return P.municipality_summary(
-        N.derive_municipalities(addresses),
-        published,
-        N.derive_neighbourhoods(addresses),
-        N.derive_streets(published),
+        N.derive_municipalities(per_street),
+        per_street,
+        N.derive_neighbourhoods(per_street),
+        N.derive_streets(N.normalize_addresses(per_street)),
     )
 
 

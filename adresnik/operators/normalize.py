@@ -103,6 +103,21 @@ def normalize_addresses(addresses: DataFrame) -> DataFrame:
     return addresses.select("delivery", *cols)
 
 
+#: What the municipality, neighbourhood and street tables are made of.
+DIMENSION_COLUMNS = ["obec_kod", "nazev_obce", "cobce_kod", "nazev_cobce", "nazev_momc", "nazev_mop", "ulice_kod", "nazev_ulice"]
+
+
+def lowest_per_street(addresses: DataFrame) -> DataFrame:
+    """One row per street of a neighbourhood, with its lowest address and how many addresses it has.
+
+    Addresses stand together where all of ``DIMENSION_COLUMNS`` agree. Municipalities, neighbourhoods and streets
+    are each described by their lowest address, so these few rows give the same three tables as all addresses.
+    """
+    return addresses.groupBy("delivery", *DIMENSION_COLUMNS).agg(
+        F.min("adresa_kod").alias("adresa_kod"), F.count(F.lit(1)).alias("n_addresses")
+    )
+
+
 def derive_municipalities(addresses: DataFrame) -> DataFrame:
     """One row per (delivery, obec_kod), named after its lowest address."""
     out = _first_per_key(addresses, ["delivery", "obec_kod"], ["adresa_kod"], ["nazev_obce"])

@@ -13,12 +13,16 @@ from adresnik.functions.versions import version_date
 
 
 def municipality_summary(
-    municipalities: DataFrame, published: DataFrame, neighbourhoods: DataFrame, streets: DataFrame
+    municipalities: DataFrame, per_street: DataFrame, neighbourhoods: DataFrame, streets: DataFrame
 ) -> DataFrame:
-    """Per (delivery, municipality): name, addresses, neighbourhoods, street rows, addresses without street."""
+    """Per (delivery, municipality): name, addresses, neighbourhoods, street rows, addresses without street.
+
+    ``per_street`` has the number of addresses, ``n_addresses``, of each street code.
+    """
     keys = ["delivery", "obec_kod"]
-    addresses = published.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_addresses"), F.count_if(F.col("ulice_kod") == 0).alias("n_without_street")
+    addresses = per_street.groupBy(*keys).agg(
+        F.sum("n_addresses").alias("n_addresses"),
+        F.sum(F.when(F.col("ulice_kod") == 0, F.col("n_addresses"))).alias("n_without_street"),
     )
     hoods = neighbourhoods.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_neighbourhoods"))
     street_rows = streets.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_street_rows"))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from adresnik import jobs
 from adresnik.functions.streets import normal_form
 from adresnik.operators import hulls
+from adresnik.operators import normalize as N
+from adresnik.schemas import ADDRESS_COLUMNS
 from adresnik.streaming.arrival import ArchiveMatches
 
 
@@ -158,3 +160,35 @@ def test_matches_are_reported_once_over_several_runs(spark, sf0001, tmp_path):
     assert len(rows) == len(set(rows))
     found = ArchiveMatches(spark, f"{tmp_path}/matches").reported().collect()
     assert Counter(map(tuple, found)) == Counter(map(tuple, jobs.matched_deliveries(spark, sf0001).collect()))
+
+
+def test_one_row_per_street_gives_the_tables_of_all_addresses(spark, odd):
+    addresses = jobs.dedup_addresses(spark, odd).cache()
+    per_street = N.lowest_per_street(addresses)
+    assert per_street.count() < addresses.count()
+    for derive in (N.derive_municipalities, N.derive_neighbourhoods, lambda a: N.derive_streets(N.normalize_addresses(a))):
+        assert sorted(map(str, derive(per_street).collect())) == sorted(map(str, derive(addresses).collect()))
+    addresses.unpersist()
+
+
+def test_municipality_summary_takes_all_its_parts_from_one_pass(spark, tmp_path):
+    # Made up for the test: a repeated address code, fields that are null or empty, and a line without a delivery.
+    fields = ["delivery", "line_no", "adresa_kod", "obec_kod", "nazev_obce", "cobce_kod", "nazev_cobce", "ulice_kod", "nazev_ulice"]
+    rows = [
+        ("20260331", 1, "3", "7", "Ves", "70", "Horní", "5", "Dlouhá"),
+        ("20260331", 2, "3", "8", "Jiná", "80", "Jiná", "6", "Jiná"),
+        ("20260331", 3, "4", "7", "Ves II", "70", "Horní", "5", ""),
+        ("20260331", 4, "5", "7", "Ves", "71", "Dolní", "0", None),
+        ("20260331", 5, "2", None, "", None, None, None, None),
+        (None, 6, "9", "7", "Ves", "70", "Horní", "5", "Dlouhá"),
+    ]
+    lines = spark.createDataFrame(rows, ", ".join(f"{c} {'bigint' if c == 'line_no' else 'string'}" for c in fields))
+    missing = {c: F.lit(None).cast("string") for c in ADDRESS_COLUMNS if c not in fields}
+    lines.withColumns({"file_name": F.lit("a.csv"), **missing}).write.parquet(f"{tmp_path}/address_lines.parquet")
+    summary = jobs.municipality_summary(spark, str(tmp_path))
+    assert sorted(map(tuple, summary.collect()), key=str) == [
+        ("20260331", 0, "", 1, 1, 0, 1),
+        ("20260331", 7, "Ves", 3, 2, 2, 1),
+        (None, 7, "Ves", 0, 0, 0, 0),
+    ]
+    assert not any("address_lines" in name for name in summary.inputFiles())
