@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from adresnik.functions.versions import DRIFT_LIMIT_BP, target_version
@@ -182,37 +182,54 @@ def stage_snapshot(
     is lost, Spark recomputes the missing blocks from their lineage. A caller that already holds
     the deduplicated addresses of several versions passes them in.
     """
+    return _stage_counted(store, lines, version, deduplicated)[0]
+
+
+def _stage_counted(
+    store: Store, lines: DataFrame, version: str, deduplicated: DataFrame | None = None
+) -> tuple[str, dict[str, int]]:
+    """Stage a version (see ``stage_snapshot``): its generation, and the rows of each gated table counted as they are written."""
     own = lines.filter(F.col("delivery") == F.lit(version))
     source = N.dedup_addresses(N.coerce_address_lines(own)) if deduplicated is None else deduplicated
     addresses = source.filter(F.col("delivery") == F.lit(version)).persist()
+    generation = store.new_generation()
+    counts = {}
+
+    def write(table: str, df: DataFrame) -> None:
+        rows = Observation()
+        store.write_table(generation, table, df.observe(rows, F.count(F.lit(1)).alias("n_rows")))
+        counts[table] = rows.get["n_rows"]
+
     try:
-        generation = store.new_generation()
         published = N.normalize_addresses(addresses)
-        store.write_table(generation, "adresa", cluster_for_lookup(published.drop("delivery"), ADDRESS_LAYOUT))
-        store.write_table(generation, "obec", N.derive_municipalities(addresses))
-        store.write_table(generation, "cobce", N.derive_neighbourhoods(addresses))
-        store.write_table(generation, "ulice", cluster_for_lookup(N.derive_streets(published), STREET_LAYOUT))
+        write("adresa", cluster_for_lookup(published.drop("delivery"), ADDRESS_LAYOUT))
+        write("obec", N.derive_municipalities(addresses))
+        write("cobce", N.derive_neighbourhoods(addresses))
+        write("ulice", cluster_for_lookup(N.derive_streets(published), STREET_LAYOUT))
         stamp = store.spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("importedAt"))
         store.write_table(generation, "version", stamp)
     finally:
         addresses.unpersist()
     quarantine_bad_lines(own).write.mode("errorifexists").parquet(store.generation_path(generation, "_quarantine"))
     store.mark_complete(generation)
-    return generation
+    return generation, counts
 
 
 def snapshot_counts(store: Store, generation: str | None) -> dict[str, int]:
     return {t: store.count_table(generation, t) for t in GATED_TABLES}
 
 
-def _rebuild(store: Store, lines: DataFrame, published) -> None:
-    """Store the snapshot of a log row that predates the store anew, if ``lines`` has its delivery.
+def _rebuild(store: Store, lines: DataFrame, published) -> dict[str, int]:
+    """Store the snapshot of a log row that predates the store anew, if ``lines`` has its delivery; its table counts.
 
     The generation that the log names stands for the new folder once that is complete.
     """
     version = published["version"]
-    if not lines.filter(F.col("delivery") == F.lit(version)).isEmpty():
-        store.mark_complete(published["generation"], stage_snapshot(store, lines, version))
+    if lines.filter(F.col("delivery") == F.lit(version)).isEmpty():
+        return {}
+    generation, counts = _stage_counted(store, lines, version)
+    store.mark_complete(published["generation"], generation)
+    return counts
 
 
 def _prepare_sync(store: Store, lines: DataFrame, versions: set[str]):
@@ -223,16 +240,15 @@ def _prepare_sync(store: Store, lines: DataFrame, versions: set[str]):
     """
     live = store.live()
     live_version = live["version"] if live else None
-    if live is not None and not store.has_table(live["generation"], "adresa"):
-        # Rebuilt, it stays readable as the previous snapshot after a publish.
-        _rebuild(store, lines, live)
     counts = _counts_from_lines(lines, versions - {live_version})
-    if live is not None:
+    if live is not None and store.has_table(live["generation"], "adresa"):
         counts[live_version] = snapshot_counts(store, live["generation"])
+    elif live is not None:
+        # Rebuilt, it stays readable as the previous snapshot after a publish.
+        counts[live_version] = _rebuild(store, lines, live)
 
     def publish(cand):
-        generation = stage_snapshot(store, lines, cand.version)
-        staged = snapshot_counts(store, generation)
+        generation, staged = _stage_counted(store, lines, cand.version)
         expected = {t: counts.get(cand.version, {}).get(t, 0) for t in GATED_TABLES}
         if staged != expected:
             raise RuntimeError(f"staged {cand.version} holds {staged}, the gate counted {expected}")

@@ -62,6 +62,19 @@ def test_stored_live_snapshot_counts_like_its_lines(spark, odd, tmp_path):
     assert planned.drift and (outcome.steps, outcome.drift) == (planned.steps, planned.drift)
 
 
+def test_sync_counts_tables_while_writing_them(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(Store, "count_table", lambda *_: pytest.fail("a table just written was read again"))
+    runs = jobs.sync_scheduled_runs(spark, sf0001).collect()
+    assert PUBLISHED in {r["status"] for r in runs}
+
+
+def test_first_publication_may_have_no_lines(spark, sf0001, tmp_path):
+    lines, listing, log = (jobs.table(spark, sf0001, t) for t in ("address_lines", "archive_members", "publish_log"))
+    store = Store(spark, str(tmp_path), SNAPSHOT_TABLES)
+    outcome = run_address_sync(store, lines.limit(0), listing, log.limit(0))
+    assert PUBLISHED in {s[3] for s in outcome.steps} and store.read_live("adresa").count() == 0
+
+
 def test_missing_table_of_a_complete_generation_is_an_error(spark, sf0001, tmp_path):
     store = Store(spark, str(tmp_path), SNAPSHOT_TABLES)
     generation = stage_snapshot(store, jobs.table(spark, sf0001, "address_lines"), "20260331")
